@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LEAF = "array<string>"
-BLOCK_LEAVES = ("Ville", "Date_End_contrat", "TypeProd", "produit")
+# Leaf tags of a MetaTransaction block, in the order they are written to
+# JSON; every one of them may repeat.
+BLOCK_LEAVES = ("Ville", "Date_End_contrat", "Old_Date_End_contrat", "TypeProd", "produit", "Remarque")
 SINGLE_LEAVES = ("Ville", "Date_End_contrat", "TypeProd")
 _BLOCK = ",".join(f"{leaf}:{_LEAF}" for leaf in BLOCK_LEAVES)
 CLIENT_SCHEMA = (
@@ -161,10 +163,6 @@ def raw_clients(parsed: DataFrame, key: str = "file_id", row_tag: str = "Client"
     ).select(key, (F.col("_pos") + 1).cast("int").alias("position"), "client")
 
 
-def _raw_last_metadata(client: Column) -> Column:
-    return F.try_element_at(client.getField("MetaData"), F.lit(-1)).getField("MetaTransaction")
-
-
 def _raw_metadata_json(client: Column) -> Column:
     md = F.try_element_at(client.getField("MetaData"), F.lit(-1))
     blocks = F.coalesce(md.getField("MetaTransaction"), F.array().cast(f"array<struct<{_BLOCK}>>"))

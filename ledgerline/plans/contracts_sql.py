@@ -11,7 +11,7 @@ _DATE_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-
 _TRIM = r"'^\s+|\s+$', '', 'g'"
 _ENTRY = '{"MetaTransaction":[{"Ville":"VARCHAR","TypeProd":"VARCHAR","produit":"JSON"}]}'
 
-REPORT_STAGES_SQL = f"""
+_STAGES = f"""
 r0 AS (
   SELECT *,
     string_split(HTT_TVA, '|')[1] AS htt_text,
@@ -21,7 +21,7 @@ r0 AS (
          ELSE split_part(substr(MetaData, strpos(MetaData, 'Date_End_contrat":"') + 19), '"', 1)
     END AS end_value,
     coalesce(json_type(CASE WHEN json_valid(MetaData) THEN MetaData END) = 'OBJECT', false) AS is_object
-  FROM contract_records
+  FROM {{source}}
 ),
 r1 AS (
   SELECT *,
@@ -51,6 +51,14 @@ report AS (
 )"""
 
 
+def report_stages(source: str) -> str:
+    """CTEs ending in ``report``: the report columns over relation ``source``."""
+    return _STAGES.replace("{source}", source)
+
+
+REPORT_STAGES_SQL = report_stages("contract_records")
+
+
 def with_report(body: str) -> str:
     """``body`` preceded by the report stages as CTEs."""
     return f"WITH {REPORT_STAGES_SQL}\n{body}"
