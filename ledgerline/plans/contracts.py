@@ -16,6 +16,7 @@ from ledgerline.operators import aggregates as agg
 from ledgerline.operators import approx, checks, linkage, records as rec, report, spelling
 from ledgerline.plans.tables import EXPECTED_VALUES, read_table, records
 from ledgerline.functions import metadata_value
+from ledgerline.deploy import ship_package
 from ledgerline.sources.sinks import write_table
 from ledgerline.workspace import new_work_dir
 
@@ -191,6 +192,7 @@ def metadata_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_type_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ship_package(spark)
     return spelling.product_type_spelling_variants(records(spark, tables_dir))
 
 
