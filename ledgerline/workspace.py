@@ -42,3 +42,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root (not created)."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def version_path(root: str, version: int) -> str:
+    """Folder of one version of a versioned table."""
+    return f"{root.rstrip('/')}/v{int(version):010d}"
+
+
+def latest_complete_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """Highest version under ``root`` whose write completed (``_SUCCESS``), or None.
+
+    Only folder names are listed (through Hadoop's FileSystem, so any
+    shared filesystem works); no data is read.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return None
+    best = None
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("v") and name[1:].isdigit()):
+            continue
+        v = int(name[1:])
+        if below is not None and v >= below:
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")) and (best is None or v > best):
+            best = v
+    return best
