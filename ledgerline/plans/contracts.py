@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF
 from ledgerline.operators import aggregates as agg
-from ledgerline.operators import approx, checks, linkage, records as rec, report, spelling
+from ledgerline.operators import approx, checks, learning, linkage, records as rec, report, spelling
 from ledgerline.plans.tables import EXPECTED_VALUES, read_table, records
 from ledgerline.functions import metadata_value
 from ledgerline.deploy import ship_package
@@ -312,3 +312,19 @@ def approx_ttc_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def client_record_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linkage.client_record_linkage(records(spark, tables_dir))
+
+
+def kmeans_price_segments(spark: SparkSession, tables_dir: str, k: int = 6, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each priced contract with an end date, with its price segment."""
+    return learning.kmeans_price_segments(records(spark, tables_dir), k=k, as_of=as_of)
+
+
+def product_type_classifier(spark: SparkSession, tables_dir: str, split_at: str = "2024-11-01") -> DataFrame:
+    """Held-out accuracy of predicting the product type from products and city."""
+    ship_package(spark)
+    return learning.product_type_classifier(records(spark, tables_dir), split_at)
+
+
+def ttc_anomaly_scores(spark: SparkSession, tables_dir: str, threshold: float = 3.5) -> DataFrame:
+    """Each contract's robust price z-score within its product type, city and rate."""
+    return learning.ttc_anomaly_scores(records(spark, tables_dir), threshold)
