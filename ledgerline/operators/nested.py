@@ -114,12 +114,14 @@ def last_metadata(client: Column) -> Column:
 
 def xml_repeated_tags(rows: DataFrame, key: str = "file_id") -> DataFrame:
     """Per client: MetaTransaction count, joined products and product count."""
-    blocks = F.coalesce(last_metadata(F.col("client")), F.array().cast("array<struct<produit:array<string>>>"))
-    products = F.flatten(F.transform(blocks, lambda b: b.getField("produit")))
+    blocks = last_metadata(F.col("client"))
+    products = F.coalesce(
+        F.flatten(F.transform(blocks, lambda b: b.getField("produit"))), _empty_strings()
+    )
     return rows.select(
         key,
         "position",
-        F.size(blocks).cast("int").alias("entries"),
+        F.when(blocks.isNull(), F.lit(0)).otherwise(F.size(blocks)).cast("int").alias("entries"),
         F.array_join(products, ",").alias("products"),
         F.size(products).cast("int").alias("product_count"),
     )
