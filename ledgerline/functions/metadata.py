@@ -24,10 +24,9 @@ _DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]
 # list in most records and a lone string in others.
 ENTRY_SCHEMA = "Ville string, Date_End_contrat string, TypeProd string, produit string"
 METADATA_SCHEMA = f"MetaTransaction array<struct<{ENTRY_SCHEMA}>>"
-
-
-def _literal_pattern(text: str) -> str:
-    return "\\Q" + text + "\\E"
+_CORRUPT = "_corrupt_record"
+_PARSE_SCHEMA = f"{METADATA_SCHEMA}, {_CORRUPT} string"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
 
 
 def metadata_value(metadata: Column | str = "MetaData", key: str = END_DATE_KEY) -> Column:
@@ -38,8 +37,10 @@ def metadata_value(metadata: Column | str = "MetaData", key: str = END_DATE_KEY)
     a longer key ending in ``key`` matches, and escapes are not decoded.
     """
     m = _col(metadata)
-    after = F.get(F.split(m, _literal_pattern(key + '":"'), 2), 1)
-    return F.when(m.isNotNull(), F.coalesce(F.substring_index(after, '"', 1), F.lit("")))
+    literal = key + '":"'
+    pos = F.instr(m, literal)
+    after = m.substr(pos + F.lit(len(literal)), F.lit(2**31 - 1))
+    return F.when(pos > 0, F.substring_index(after, '"', 1)).when(m.isNotNull(), F.lit(""))
 
 
 def _valid_date_time(value: Column) -> Column:
@@ -78,9 +79,17 @@ def is_json_object(metadata: Column | str = "MetaData") -> Column:
 
 
 def parsed_metadata(metadata: Column | str = "MetaData") -> Column:
-    """``MetaTransaction`` entries of a JSON object, NULL for other text."""
+    """``MetaTransaction`` entries of a JSON object, NULL for other text.
+
+    One parse per row: text that is not a JSON object (malformed, cut off,
+    an array or a scalar) lands in the corrupt-record field, and text
+    continuing after the object's closing brace is rejected by the suffix
+    check.
+    """
     m = _col(metadata)
-    return F.when(is_json_object(m), F.from_json(m, METADATA_SCHEMA).getField("MetaTransaction"))
+    doc = F.from_json(m, _PARSE_SCHEMA, _PARSE_OPTIONS)
+    ok = doc.isNotNull() & doc.getField(_CORRUPT).isNull() & m.rlike(r"\}\s*$")
+    return F.when(ok, doc.getField("MetaTransaction"))
 
 
 def first_entry_field(entries: Column, field: str) -> Column:

@@ -17,6 +17,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than task slots over all slots.
+
+    Record jobs parse JSON and text per row, which is CPU-bound; a table
+    stored as one large row group would otherwise be processed by a single
+    task. Inputs that already have at least as many partitions as slots
+    (any large table) are returned unchanged, so no shuffle is added at
+    scale. Only the columns a job reads are moved: projections are pushed
+    below the repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed contract records."""
-    return read_table(spark, tables_dir, RECORDS)
+    return spread(read_table(spark, tables_dir, RECORDS))

@@ -5,18 +5,32 @@ from __future__ import annotations
 from ledgerline.operators import aggregates as agg
 from ledgerline.operators import report
 from ledgerline.plans import contracts
-from ledgerline.plans.tables import records
+from ledgerline.plans.tables import records, spread
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _own_exchanges(plan: str) -> list[str]:
+    """Exchange lines other than the round-robin spread of a small input."""
+    return [line for line in plan.splitlines() if "Exchange" in line and "RoundRobinPartitioning" not in line]
+
+
 def test_report_is_one_stage_without_python(spark, sf001):
     plan = _plan(report.contract_report(records(spark, sf001)))
-    assert "Exchange" not in plan
+    assert not _own_exchanges(plan)
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_large_inputs_are_not_spread(spark, sf001, tmp_path):
+    slots = spark.sparkContext.defaultParallelism
+    path = str(tmp_path / "many_files")
+    spark.read.parquet(f"{sf001}/contract_records.parquet").repartition(slots * 2).write.parquet(path)
+    df = spread(spark.read.parquet(path))
+    plan = _plan(report.contract_report(df))
+    assert "Exchange" not in plan
+    assert "*(" in plan
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
@@ -29,7 +43,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
 def test_grouped_reports_combine_map_side(spark, sf001):
     plan = _plan(agg.client_contract_summary(records(spark, sf001)))
     assert "partial_" in plan
-    assert plan.count("Exchange") == 1
+    assert len(_own_exchanges(plan)) == 1
 
 
 def test_monthly_snapshots_do_not_multiply_records(spark, sf001):
