@@ -146,7 +146,9 @@ def product_counts(records: DataFrame) -> DataFrame:
     times the product appears in it, so both counts come from one shuffle.
     """
     products = products_expr(parsed_metadata("MetaData"))
-    per_row = records.select(products.alias("p")).where(F.size("p") > 0)
+    # explode skips rows without products; no filter on the parsed list, so
+    # the parse is not pushed below the input's repartitioning.
+    per_row = records.select(products.alias("p"))
     counted = per_row.select(
         F.explode(
             F.transform(
@@ -198,12 +200,9 @@ def top_clients_by_ttc(records: DataFrame, k: int = 10) -> DataFrame:
 
 def clients_multiple_cities(records: DataFrame) -> DataFrame:
     """Clients whose records name two or more distinct cities."""
-    pairs = (
-        with_city_and_type(records.select("Id_Client", "MetaData"))
-        .where(F.col("city").isNotNull())
-        .select("Id_Client", "city")
-        .distinct()
-    )
+    # NULL cities stay in the distinct pairs and are skipped by collect_list,
+    # so no filter on the parsed city is pushed below the input spread.
+    pairs = with_city_and_type(records.select("Id_Client", "MetaData")).select("Id_Client", "city").distinct()
     return (
         pairs.groupBy("Id_Client")
         .agg(F.array_sort(F.collect_list("city")).alias("cities"))

@@ -60,25 +60,34 @@ def record_versions(records: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     Order within a client: sent_at, received_at, HTT_TVA, MetaData,
     source_file, NULL first. A client may hold a large share of all rows, so
     rows are never windowed per client alone. Each client's timeline is cut
-    into ``bucket_seconds`` slices of ``sent_at`` (the leading sort key):
-    positions are numbered inside each (client, slice), offset by the row
-    counts of the client's earlier slices, and the previous TTC across a
-    slice boundary comes from the last row of the previous slice. Only the
-    small per-slice summary is windowed per client.
+    into ``bucket_seconds`` slices of ``sent_at`` (the leading sort key), and
+    one shuffle on (client, slice) serves three steps: exact repeats are
+    dropped (identical rows sort next to each other), positions are numbered
+    inside each slice, and per-slice counts and last prices are taken. Only
+    that small per-slice summary is windowed per client, to offset the
+    positions and carry the previous price across slice boundaries.
     """
     order = ["sent_at", "received_at", "HTT_TVA", "MetaData", "source_file"]
-    distinct = records.select(*order, "Id_Client").distinct()
-    base = distinct.withColumns(
-        {
-            "TTC": price_incl_tax_expr(),
-            "_slice": F.floor(F.unix_timestamp("sent_at") / int(bucket_seconds)),
-        }
+    all_cols = [*order, "source_kind"]
+    # Non-nullable slice key: both sides of the final join then share the
+    # same (client, slice) shuffle, which Spark reuses instead of redoing.
+    base = records.select("Id_Client", *all_cols).withColumn(
+        "_slice", F.coalesce(F.floor(F.unix_timestamp("sent_at") / int(bucket_seconds)), F.lit(-1))
     )
-    in_slice = Window.partitionBy("Id_Client", "_slice").orderBy(*_nulls_first(order))
-    ranked = base.withColumns(
+    in_slice = Window.partitionBy("Id_Client", "_slice").orderBy(*_nulls_first(all_cols))
+    repeat = F.lit(True)
+    for c in all_cols:
+        repeat = repeat & F.col(c).eqNullSafe(F.lag(c).over(in_slice))
+    distinct = (
+        base.withColumn("_repeat", F.coalesce(repeat, F.lit(False)))
+        .where(~F.col("_repeat"))
+        .drop("_repeat")
+        .withColumn("TTC", price_incl_tax_expr())
+    )
+    ranked = distinct.withColumns(
         {"_pos": F.row_number().over(in_slice), "_prev": F.lag("TTC").over(in_slice)}
     )
-    last_key = F.struct(*[F.col(c) for c in order])
+    last_key = F.struct(*[F.col(c) for c in all_cols])
     slices = ranked.groupBy("Id_Client", "_slice").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max_by("TTC", last_key).alias("_last_ttc"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.nested import flatten_record, parse_documents, raw_clients
 
 CONTRACT_JSON_SCHEMA = "Id_Client string, HTT_TVA string, MetaData string, Canal string"
+CONTRACT_CSV_SCHEMA = "Id_Client string, HTT_TVA string, MetaData string"
 CONTRACT_FIELDS = ["Id_Client", "HTT_TVA", "MetaData"]
 
 
@@ -40,6 +41,10 @@ def read_csv(
     end a line and empty lines are skipped. Quoting is off by default
     (``quote=""``) because landed files never quote, so a value that starts
     with a double quote is kept as written.
+
+    With ``schema`` given, no inference job runs: each file's header is
+    checked against the schema's column names instead (``enforceSchema``
+    off), and a file whose header disagrees is an error.
     """
     reader = spark.read.options(
         sep=delimiter,
@@ -51,7 +56,7 @@ def read_csv(
         ignoreTrailingWhiteSpace="false",
     )
     if schema:
-        reader = reader.schema(schema)
+        reader = reader.schema(schema).option("enforceSchema", "false")
     return _with_file(reader.csv(path), file_column)
 
 
