@@ -45,7 +45,7 @@ def approx_top_products(records: DataFrame, k: int = 10, max_items_tracked: int
     return rows.select(rank.cast("int").alias("rank"), "product", "occurrences_est")
 
 
-def approx_ttc_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_ttc_quantiles(records: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate p50, p90 and p99 of TTC per product type, with exact ``n``.
 
     Rank error is at most ``n / accuracy`` per group.

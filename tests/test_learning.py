@@ -50,3 +50,19 @@ def test_anomaly_scores_match_group_statistics(spark, odd):
             assert r.median_ttc == statistics.median(vals)
         if r.score is not None and r.mad_ttc:
             assert abs(r.score - abs(r.TTC - r.median_ttc) / (1.4826 * r.mad_ttc)) < 1e-9
+
+
+def test_kmeans_assigns_each_point_to_nearest_segment_mean(spark, sf001):
+    import numpy as np
+
+    recs = records(spark, sf001)
+    rows = learning.kmeans_price_segments(recs, k=4, seed=3).collect()
+    x = np.array([[r.TTC, r.tva, r.months_to_expiry] for r in rows])
+    z = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    seg = np.array([r.segment for r in rows])
+    centres = np.array([z[seg == k].mean(axis=0) for k in sorted(set(seg))])
+    labels = sorted(set(seg))
+    nearest = np.array([labels[i] for i in np.argmin(((z[:, None, :] - centres[None]) ** 2).sum(axis=2), axis=1)])
+    assert (nearest == seg).mean() >= 0.99
+    dist = np.sqrt(((z - centres[np.searchsorted(labels, seg)]) ** 2).sum(axis=1))
+    assert np.allclose(dist, [r.distance for r in rows], atol=0.05)

@@ -117,3 +117,14 @@ def test_line_quarantines(spark):
         ("x.json", 4, "[1]"),
         ("x.json", 5, '{"a":1} tail'),
     ]
+
+
+def test_count_non_empty_fails_on_zero_rows(spark):
+    from pyspark.errors import PySparkException
+
+    from ledgerline.operators.checks import count_non_empty
+
+    empty = spark.createDataFrame([], "Id_Client string, HTT_TVA string")
+    with pytest.raises(PySparkException, match=EMPTY_MESSAGE):
+        count_non_empty(empty).collect()
+    assert count_non_empty(spark.createDataFrame([("1", None)], "Id_Client string, HTT_TVA string")).first().row_count == 1
