@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.prices import _col
 
-AsOf = "str | _dt.date | Column | None"
-
-
 def as_of_column(as_of=None) -> Column:
     """The status date as a DATE column; ``None`` means today."""
     if as_of is None:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF
-from ledgerline.functions import price_incl_tax_expr
+from ledgerline.functions import end_date_text, price_incl_tax_expr
 from ledgerline.operators.report import contract_report
 
 RECORD_COLUMNS = [
@@ -150,3 +150,30 @@ def current_contract_report(state: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return contract_report(state, as_of).select(
         "Id_Client", "HTT_TVA", "TTC", "Date_End_contrat", "Contrat_Status", "sent_at", "received_at"
     )
+
+
+def source_file_quality(records: DataFrame) -> DataFrame:
+    """Per delivered batch file: rows, redelivered copies, usable prices and dates.
+
+    Exact copies always share their file, so records are first grouped by
+    all columns (collapsing copies map-side), then by file: two algebraic
+    aggregations, whatever the size of a file.
+    """
+    grouped = records.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = grouped.select(
+        "source_file",
+        "source_kind",
+        "Id_Client",
+        "_n",
+        price_incl_tax_expr().isNotNull().alias("_priced"),
+        end_date_text("MetaData").isNotNull().alias("_dated"),
+    )
+    n = F.col("_n")
+    return flagged.groupBy("source_file", "source_kind").agg(
+        F.sum(n).cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        (F.sum(n) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
+        F.sum(F.when(F.col("_priced"), n).otherwise(0)).cast("long").alias("priced_rows"),
+        F.sum(F.when(F.col("_dated"), n).otherwise(0)).cast("long").alias("dated_rows"),
+        F.count_distinct("Id_Client").alias("clients"),
+    )

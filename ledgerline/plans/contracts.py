@@ -211,6 +211,11 @@ def conflicting_client_records(spark: SparkSession, tables_dir: str) -> DataFram
     return rec.conflicting_client_records(records(spark, tables_dir))
 
 
+def source_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch file: rows, redelivered copies, priced and dated rows, clients."""
+    return rec.source_file_quality(records(spark, tables_dir))
+
+
 def record_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.record_versions(records(spark, tables_dir))
 

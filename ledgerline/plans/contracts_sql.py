@@ -270,6 +270,19 @@ PARTITIONED_REPORT_EXPORT_SQL = with_report(
     "SELECT Id_Client, HTT_TVA, TTC, Date_End_contrat, Contrat_Status, "
     "TRY_CAST(left(Date_End_contrat, 4) AS INTEGER) AS end_year, source_file, received_at FROM report"
 )
+SOURCE_FILE_QUALITY_SQL = with_report(
+    """, grouped AS (
+  SELECT Id_Client, HTT_TVA, MetaData, source_kind, source_file, sent_at, received_at,
+    count(*) AS n, any_value(TTC) IS NOT NULL AS priced, any_value(Date_End_contrat) IS NOT NULL AS dated
+  FROM report GROUP BY ALL
+)
+SELECT source_file, source_kind, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows,
+  CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows,
+  CAST(sum(CASE WHEN priced THEN n ELSE 0 END) AS BIGINT) AS priced_rows,
+  CAST(sum(CASE WHEN dated THEN n ELSE 0 END) AS BIGINT) AS dated_rows,
+  count(DISTINCT Id_Client) AS clients
+FROM grouped GROUP BY source_file, source_kind"""
+)
 PRODUCT_TYPE_SPELLING_VARIANTS_NOTE = (
     "Folding needs Unicode decomposition; checked in tests against Python's unicodedata."
 )
