@@ -132,27 +132,33 @@ def _json_string(text: Column) -> Column:
     return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
 
 
-def _member(name: str, values: Column) -> Column:
+def _member(name: str, values: Column, collapse_singletons: bool) -> Column:
     key = F.lit(f'"{name}":')
     n = F.coalesce(F.size(values), F.lit(0))
+    if not collapse_singletons:
+        return F.when(n > 0, F.concat(key, F.to_json(values)))
     return F.when(n == 1, F.concat(key, _json_string(F.get(values, 0)))).when(
         n > 1, F.concat(key, F.to_json(values))
     )
 
 
-def _raw_block_json(block: Column) -> Column:
-    members = [_member(leaf, block.getField(leaf)) for leaf in BLOCK_LEAVES]
+def _raw_block_json(block: Column, collapse_singletons: bool = True) -> Column:
+    members = [_member(leaf, block.getField(leaf), collapse_singletons) for leaf in BLOCK_LEAVES]
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
-def metadata_json(subtree: Column) -> Column:
+def metadata_json(subtree: Column, collapse_singletons: bool = True) -> Column:
     """Compact JSON text ``{"MetaTransaction":[...]}`` of one MetaData subtree.
 
     Blocks keep document order; a leaf tag seen once in a block is a string,
-    a repeated one an array of strings. ``subtree`` is a list of blocks whose
-    leaves are arrays of texts (the raw parse). NULL in, NULL out.
+    a repeated one an array of strings (with ``collapse_singletons=False``
+    every leaf is an array, which suits readers that parse with an array
+    schema). ``subtree`` is a list of blocks whose leaves are arrays of
+    texts (the raw parse). NULL in, NULL out.
     """
-    blocks = F.array_join(F.transform(subtree, _raw_block_json), ",")
+    blocks = F.array_join(
+        F.transform(subtree, lambda b: _raw_block_json(b, collapse_singletons)), ","
+    )
     return F.when(
         subtree.isNotNull(), F.concat(F.lit('{"MetaTransaction":['), blocks, F.lit("]}"))
     )
@@ -165,15 +171,17 @@ def raw_clients(parsed: DataFrame, key: str = "file_id", row_tag: str = "Client"
     ).select(key, (F.col("_pos") + 1).cast("int").alias("position"), "client")
 
 
-def _raw_metadata_json(client: Column) -> Column:
+def _raw_metadata_json(client: Column, collapse_singletons: bool = True) -> Column:
     md = F.try_element_at(client.getField("MetaData"), F.lit(-1))
     blocks = F.coalesce(md.getField("MetaTransaction"), F.array().cast(f"array<struct<{_BLOCK}>>"))
-    return F.when(md.isNotNull(), metadata_json(blocks))
+    return F.when(md.isNotNull(), metadata_json(blocks, collapse_singletons))
 
 
-def nested_to_json(clients: DataFrame, key: str = "file_id") -> DataFrame:
+def nested_to_json(clients: DataFrame, key: str = "file_id", collapse_singletons: bool = True) -> DataFrame:
     """(key, position, metadata_json) for each client of ``raw_clients``."""
-    return clients.select(key, "position", _raw_metadata_json(F.col("client")).alias("metadata_json"))
+    return clients.select(
+        key, "position", _raw_metadata_json(F.col("client"), collapse_singletons).alias("metadata_json")
+    )
 
 
 def flatten_record(clients: DataFrame, key: str | None = "file_id") -> DataFrame:

@@ -107,10 +107,14 @@ def project_columns(
     return df.drop(*to_drop) if to_drop else df
 
 
-def filter_client(df: DataFrame, client_id: int, column: str = "Id_Client") -> DataFrame:
-    """Rows whose id, trimmed, reads as the whole number ``client_id``.
+def filter_client(df: DataFrame, client_id: int | str, column: str = "Id_Client") -> DataFrame:
+    """Rows of one client.
 
-    ``0010001`` and `` 10001 `` match 10001; ``10001.5``, ``''`` and
-    non-numeric ids never match.
+    A numeric ``client_id`` matches ids that, trimmed, read as that whole
+    number: ``0010001`` and `` 10001 `` match 10001; ``10001.5``, ``''`` and
+    non-numeric ids never match. A text ``client_id`` matches the id text
+    exactly (this form is pushed down to the Parquet scan).
     """
+    if isinstance(client_id, str):
+        return df.where(F.col(column) == client_id)
     return df.where(whole_number_id(column) == F.lit(int(client_id)).cast("decimal(38,0)"))

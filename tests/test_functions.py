@@ -170,3 +170,11 @@ def test_fold_spelling_text():
     assert fold_spelling_text("SURGELÉS") == "surgele"
     assert fold_spelling_text("ss") == "s"
     assert fold_spelling_text(None) is None
+
+
+def test_filter_client_by_text_or_number(spark):
+    from ledgerline.operators.report import filter_client
+
+    df = spark.createDataFrame([("0010001",), (" 10001 ",), ("10001",), ("10001.5",), ("x",)], "Id_Client string")
+    assert sorted(r.Id_Client for r in filter_client(df, 10001).collect()) == [" 10001 ", "0010001", "10001"]
+    assert [r.Id_Client for r in filter_client(df, "10001").collect()] == ["10001"]

@@ -120,3 +120,12 @@ def test_table_jobs_cover_every_client(spark, sf001):
     n = landing_tables.flatten_record(spark, sf001).count()
     expected = sum(len(c or []) for c in _expected(_tables(spark, sf001)).values())
     assert n == expected
+
+
+def test_json_without_collapsing_singletons(spark):
+    df = spark.createDataFrame([EDGE_DOCS[0]], "file_id bigint, body string")
+    clients = nested.raw_clients(nested.parse_documents(df))
+    rows = nested.nested_to_json(clients, collapse_singletons=False).orderBy("position").collect()
+    third = json.loads(rows[2].metadata_json)
+    assert third == {"MetaTransaction": [{"TypeProd": ["T"], "produit": ["solo"]}]}
+    assert rows[1].metadata_json is None
