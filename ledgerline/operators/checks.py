@@ -73,13 +73,14 @@ def expected_values_check(expected: DataFrame, records: DataFrame) -> DataFrame:
 
     One row per expected row (repeats kept). The report is first reduced to
     counts per (Id_Client, TTC, end date), so a client with many records
-    joins as a handful of rows; status is then decided per expected row's
-    own ``as_of``. A client with no report row fails.
+    joins as a handful of rows. The join is an inner join, so adaptive
+    execution may split a hot client on either side (or broadcast the
+    expectations when they are small); expected rows without any report row
+    are added back afterwards with zero counts and fail. Status is decided
+    per expected row's own ``as_of``.
     """
     report = contract_report(records, None).select("Id_Client", "TTC", "Date_End_contrat")
-    summary = report.groupBy("Id_Client", "TTC", "Date_End_contrat").agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    summary = report.groupBy("Id_Client", "TTC", "Date_End_contrat").agg(F.count(F.lit(1)).alias("_n"))
     exp = expected.select(
         F.monotonically_increasing_id().alias("_row"),
         "Id_Client",
@@ -88,19 +89,21 @@ def expected_values_check(expected: DataFrame, records: DataFrame) -> DataFrame:
         F.col("Date_End_contrat").alias("_exp_end"),
         F.col("Contrat_Status").alias("_exp_status"),
     )
-    j = exp.join(summary, "Id_Client", "left")
     end = F.to_date("Date_End_contrat", "yyyy-MM-dd")
     status = F.when(end < F.col("as_of"), F.lit("Expired")).otherwise(F.lit("Active"))
-    n = F.coalesce(F.col("_n"), F.lit(0))
 
     def matches(cond):
-        return F.sum(F.when(cond & F.col("_n").isNotNull(), F.col("_n")).otherwise(0))
+        return F.sum(F.when(cond, F.col("_n")).otherwise(0)).cast("long")
 
-    agg = j.groupBy("_row", "Id_Client", "as_of").agg(
-        F.sum(n).cast("long").alias("matched_rows"),
-        matches(F.col("TTC").eqNullSafe(F.col("_exp_ttc"))).cast("long").alias("ttc_matches"),
-        matches(F.col("Date_End_contrat").eqNullSafe(F.col("_exp_end"))).cast("long").alias("end_matches"),
-        matches(status.eqNullSafe(F.col("_exp_status"))).cast("long").alias("status_matches"),
+    matched = exp.join(summary, "Id_Client", "inner").groupBy("_row").agg(
+        F.sum("_n").cast("long").alias("matched_rows"),
+        matches(F.col("TTC").eqNullSafe(F.col("_exp_ttc"))).alias("ttc_matches"),
+        matches(F.col("Date_End_contrat").eqNullSafe(F.col("_exp_end"))).alias("end_matches"),
+        matches(status.eqNullSafe(F.col("_exp_status"))).alias("status_matches"),
+    )
+    counts = ["matched_rows", "ttc_matches", "end_matches", "status_matches"]
+    out = exp.select("_row", "Id_Client", "as_of").join(matched, "_row", "left").select(
+        "Id_Client", "as_of", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
     )
     passed = (
         (F.col("matched_rows") > 0)
@@ -108,15 +111,7 @@ def expected_values_check(expected: DataFrame, records: DataFrame) -> DataFrame:
         & (F.col("end_matches") == F.col("matched_rows"))
         & (F.col("status_matches") == F.col("matched_rows"))
     )
-    return agg.select(
-        "Id_Client",
-        "as_of",
-        "matched_rows",
-        "ttc_matches",
-        "end_matches",
-        "status_matches",
-        passed.alias("passed"),
-    )
+    return out.withColumn("passed", passed)
 
 
 def stratified_status_sample(

@@ -121,12 +121,14 @@ def product_type_classifier(records: DataFrame, split_at: str = "2024-11-01") ->
 def ttc_anomaly_scores(records: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
     """Robust z-score of each contract's TTC within its (product type, city, tax rate) group.
 
-    score = |TTC - median| / (1.4826 * MAD), with the group median and the
-    median absolute deviation from bounded-memory quantile sketches
-    (``percentile_approx``), so a huge group never has to fit in one task.
-    A group whose MAD is 0 scores 0 for rows at the median and NULL
-    otherwise; rows without TTC score NULL. ``is_anomaly`` flags
-    score > ``threshold``.
+    score = |TTC - median| / (IQR / 1.349), where the interquartile range
+    divided by 1.349 estimates the standard deviation of normal data but
+    ignores outliers. The median and quartiles come from one bounded-memory
+    quantile sketch per group (``percentile_approx``), built map-side, so a
+    huge group never has to fit in one task and the records are read twice
+    (statistics, then scores) rather than once per statistic. A group whose
+    IQR is 0 scores 0 for rows at the median and NULL otherwise; rows
+    without TTC score NULL. ``is_anomaly`` flags score > ``threshold``.
     """
     entries = parsed_metadata("MetaData")
     base = records.select(
@@ -139,18 +141,23 @@ def ttc_anomaly_scores(records: DataFrame, threshold: float = 3.5, accuracy: int
         parse_decimal(rate_text("HTT_TVA")).alias("tva"),
     )
     keys = ["product_type", "city", "tva"]
-    priced = base.where(F.col("TTC").isNotNull())
-    medians = priced.groupBy(*keys).agg(
-        F.percentile_approx("TTC", 0.5, accuracy).alias("median_ttc"), F.count(F.lit(1)).alias("group_rows")
-    )
-    cond = [base[k].eqNullSafe(medians[k]) for k in keys]
-    with_median = base.join(medians, cond, "left").select(base["*"], "median_ttc", "group_rows")
-    deviations = with_median.where(F.col("TTC").isNotNull()).select(
-        *keys, F.abs(F.col("TTC") - F.col("median_ttc")).alias("_dev")
+    stats = (
+        base.groupBy(*keys)
+        .agg(
+            F.percentile_approx("TTC", [0.25, 0.5, 0.75], accuracy).alias("_q"),
+            F.count("TTC").alias("group_rows"),
+        )
+        .select(
+            *keys,
+            F.get("_q", 1).alias("median_ttc"),
+            (F.get("_q", 2) - F.get("_q", 0)).alias("iqr_ttc"),
+            "group_rows",
+        )
     )
-    mads = deviations.groupBy(*keys).agg(F.percentile_approx("_dev", 0.5, accuracy).alias("mad_ttc"))
-    cond2 = [with_median[k].eqNullSafe(mads[k]) for k in keys]
-    joined = with_median.join(mads, cond2, "left").select(with_median["*"], "mad_ttc")
+    cond = [base[k].eqNullSafe(stats[k]) for k in keys]
+    joined = base.join(stats, cond, "left").select(base["*"], "median_ttc", "iqr_ttc", "group_rows")
     dev = F.abs(F.col("TTC") - F.col("median_ttc"))
-    score = F.when(F.col("mad_ttc") > 0, dev / (F.lit(1.4826) * F.col("mad_ttc"))).when(dev == 0, F.lit(0.0))
-    return joined.withColumn("score", score).withColumn("is_anomaly", F.coalesce(F.col("score") > threshold, F.lit(False)))
+    score = F.when(F.col("iqr_ttc") > 0, dev / (F.col("iqr_ttc") / F.lit(1.349))).when(dev == 0, F.lit(0.0))
+    return joined.withColumn("score", score).withColumn(
+        "is_anomaly", F.coalesce(F.col("score") > threshold, F.lit(False))
+    )

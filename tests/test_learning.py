@@ -48,8 +48,19 @@ def test_anomaly_scores_match_group_statistics(spark, odd):
         assert r.median_ttc in vals
         if len(vals) % 2 == 1:
             assert r.median_ttc == statistics.median(vals)
-        if r.score is not None and r.mad_ttc:
-            assert abs(r.score - abs(r.TTC - r.median_ttc) / (1.4826 * r.mad_ttc)) < 1e-9
+        q1, q3 = _rank_value(vals, 0.25), _rank_value(vals, 0.75)
+        assert abs(r.iqr_ttc - (q3 - q1)) < 1e-9
+        if r.score is not None and r.iqr_ttc:
+            assert abs(r.score - abs(r.TTC - r.median_ttc) / (r.iqr_ttc / 1.349)) < 1e-9
+        assert r.is_anomaly == (r.score is not None and r.score > 3.5)
+
+
+def _rank_value(sorted_vals, q):
+    """Smallest value whose rank reaches q * n (the exact answer of percentile_approx)."""
+    import math
+
+    n = len(sorted_vals)
+    return sorted_vals[max(0, math.ceil(q * n) - 1)]
 
 
 def test_kmeans_assigns_each_point_to_nearest_segment_mean(spark, sf001):
