@@ -163,26 +163,80 @@ def daily_sent_counts(changes: DataFrame) -> DataFrame:
 
 
 def start_current_contract_upsert(
-    records: DataFrame, state: str, checkpoint: str, trigger_once: bool = True, interval: str = "1 minute"
+    records: DataFrame,
+    state: str,
+    checkpoint: str,
+    compact_every: int = 10,
+    trigger_once: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Merge each batch into a versioned current-state table keyed by Id_Client.
-
-    Batch ``n`` reads the latest complete version below ``n``, merges the
-    batch into it (a client's row is replaced only by a later record) and
-    writes version ``n``. A replayed batch recomputes the same version, so
-    a restart neither loses nor repeats a batch.
+    """Merge each batch into a current-state table keyed by Id_Client (merge on read).
+
+    The state folder holds a compacted base (``base/v<n>``) and one change
+    set per batch (``changes/batch_id=<n>``: the batch's latest record per
+    client). A batch writes only its own change set, so its cost follows the
+    batch size, not the table size; every ``compact_every`` batches the
+    change sets are folded into a new base. Merging is ``max`` over the
+    record ordering, which is order-independent and idempotent: a replayed
+    batch rewrites the same change set, and re-applying it changes nothing.
+    ``current_contracts`` reads the table.
     """
     spark = records.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_complete_version(spark, state, below=batch_id)
-        current = None if previous is None else spark.read.parquet(version_path(state, previous))
-        write_table(merge_current_contracts(current, batch), version_path(state, batch_id))
+        merge_current_contracts(None, batch).write.mode("overwrite").parquet(
+            f"{state}/changes/batch_id={batch_id}"
+        )
+        if compact_every and (batch_id + 1) % int(compact_every) == 0:
+            compact_current_contracts(spark, state, batch_id)
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _trigger(writer, trigger_once, interval).start()
 
 
+def _current_parts(spark, state: str, upto: int | None) -> list[DataFrame]:
+    """Base and change sets making up the table after batch ``upto`` (None: latest).
+
+    When compacting into version ``upto`` only bases strictly below it are
+    read, so a replayed compaction never reads the folder it overwrites.
+    """
+    base_version = latest_complete_version(spark, f"{state}/base", below=upto)
+    parts = []
+    if base_version is not None:
+        parts.append(spark.read.parquet(version_path(f"{state}/base", base_version)))
+    changes_path = f"{state}/changes"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(changes_path)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        changes = spark.read.option("basePath", changes_path).parquet(changes_path)
+        cond = F.lit(True)
+        if base_version is not None:
+            cond = cond & (F.col("batch_id") > base_version)
+        if upto is not None:
+            cond = cond & (F.col("batch_id") <= upto)
+        parts.append(changes.where(cond).drop("batch_id"))
+    return parts
+
+
+def _fold(parts: list[DataFrame]) -> DataFrame:
+    current = None
+    for part in parts:
+        current = merge_current_contracts(current, part)
+    return current
+
+
+def current_contracts(spark, state: str) -> DataFrame:
+    """The current-state table of ``start_current_contract_upsert``: base plus later changes."""
+    parts = _current_parts(spark, state, None)
+    if not parts:
+        raise ValueError(f"no current-state table under {state}")
+    return _fold(parts)
+
+
+def compact_current_contracts(spark, state: str, upto: int) -> DataFrame:
+    """Fold the base and the change sets up to batch ``upto`` into base version ``upto``."""
+    return write_table(_fold(_current_parts(spark, state, upto)), version_path(f"{state}/base", upto))
+
+
 def start_incremental_report(
     landed: DataFrame, output: str, checkpoint: str, as_of=DEFAULT_AS_OF, trigger_once: bool = True, interval: str = "1 minute"
 ) -> StreamingQuery:

@@ -12,7 +12,6 @@ from ledgerline.operators import records as rec
 from ledgerline.operators.report import contract_report
 from ledgerline.streaming import jobs
 from ledgerline.streaming.sources import RECORD_SCHEMA, record_stream
-from ledgerline.workspace import latest_complete_version, version_path
 
 META = '{{"MetaTransaction":[{{"Ville":"V","Date_End_contrat":"{d} 00:00:00"}},{{"TypeProd":"T","produit":["p"]}}]}}'
 
@@ -87,9 +86,8 @@ def test_daily_sent_counts_stream(spark, feed_table, tmp_path):
 
 def test_current_contract_stream_equals_batch(spark, feed_table, tmp_path):
     state = str(tmp_path / "state")
-    _run(spark, feed_table, str(tmp_path), lambda s, c: jobs.start_current_contract_upsert(s, state, c))
-    latest = latest_complete_version(spark, state)
-    got = rec.current_contract_report(spark.read.parquet(version_path(state, latest)))
+    _run(spark, feed_table, str(tmp_path), lambda s, c: jobs.start_current_contract_upsert(s, state, c, compact_every=2))
+    got = rec.current_contract_report(jobs.current_contracts(spark, state))
     assert _rows(got) == _rows(rec.current_contract_report(rec.merge_current_contracts(None, feed_table)))
 
 

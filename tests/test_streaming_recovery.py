@@ -15,7 +15,6 @@ from ledgerline.operators import aggregates as agg
 from ledgerline.operators import records as rec
 from ledgerline.streaming import jobs
 from ledgerline.streaming.sources import record_stream
-from ledgerline.workspace import latest_complete_version, version_path
 from tests.test_streaming import _feed_rows, _rows
 
 
@@ -77,6 +76,8 @@ def test_daily_counts_recover(spark, table, tmp_path, monkeypatch):
 
 def test_current_contracts_recover(spark, table, tmp_path, monkeypatch):
     state = str(tmp_path / "state")
-    _run_with_crash(spark, table, tmp_path, lambda s, c: jobs.start_current_contract_upsert(s, state, c), monkeypatch)
-    got = rec.current_contract_report(spark.read.parquet(version_path(state, latest_complete_version(spark, state))))
+    _run_with_crash(
+        spark, table, tmp_path, lambda s, c: jobs.start_current_contract_upsert(s, state, c, compact_every=2), monkeypatch
+    )
+    got = rec.current_contract_report(jobs.current_contracts(spark, state))
     assert _rows(got) == _rows(rec.current_contract_report(rec.merge_current_contracts(None, table)))
