@@ -1,4 +1,4 @@
-"""Column expressions on hand-made values, with ANSI mode on and off."""
+"""Column expressions on hand-made values (made up for the tests), with ANSI mode on and off."""
 
 from __future__ import annotations
 
