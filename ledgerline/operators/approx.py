@@ -52,12 +52,19 @@ def approx_ttc_quantiles(records: DataFrame, accuracy: int = 1000) -> DataFrame:
     """
     base = with_city_and_type(records.select("HTT_TVA", "MetaData")).select(
         "product_type", price_incl_tax_expr().alias("TTC")
-    ).where(F.col("TTC").isNotNull())
+    )
+    # NULL prices are skipped by the aggregates themselves (no row filter on
+    # the parsed price, which would be pushed below the input spread).
     q = F.percentile_approx("TTC", [0.5, 0.9, 0.99], accuracy)
-    return base.groupBy("product_type").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "product_type",
-        "n",
-        F.col("q")[0].alias("p50"),
-        F.col("q")[1].alias("p90"),
-        F.col("q")[2].alias("p99"),
+    return (
+        base.groupBy("product_type")
+        .agg(F.count("TTC").alias("n"), q.alias("q"))
+        .where(F.col("n") > 0)
+        .select(
+            "product_type",
+            "n",
+            F.col("q")[0].alias("p50"),
+            F.col("q")[1].alias("p90"),
+            F.col("q")[2].alias("p99"),
+        )
     )

@@ -24,7 +24,7 @@ from ledgerline.functions import (
     rate_text,
     raw_product_type_expr,
 )
-from ledgerline.functions.text import fold_spelling
+from ledgerline.operators.spelling import spelling_folds
 
 
 def pricing_features(records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -84,7 +84,7 @@ def type_training_rows(records: DataFrame) -> DataFrame:
         F.coalesce(city_expr(entries), F.lit("")).alias("city"),
         raw_product_type_expr(entries).alias("raw_type"),
     ).where(F.col("raw_type").isNotNull() & (F.size("products") > 0))
-    folds = base.select("raw_type").distinct().select("raw_type", fold_spelling("raw_type").alias("label_text"))
+    folds = spelling_folds(records).select(F.col("raw").alias("raw_type"), F.col("folded").alias("label_text"))
     return base.join(folds, "raw_type")
 
 

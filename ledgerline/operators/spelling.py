@@ -10,14 +10,14 @@ from ledgerline.functions.text import fold_spelling
 
 
 def raw_type_counts(records: DataFrame) -> DataFrame:
-    """Rows per trimmed raw TypeProd spelling (rows without one skipped)."""
+    """Rows per trimmed raw TypeProd spelling; rows without one form the NULL group.
+
+    The NULL group is kept here and dropped after folding: a filter on the
+    parsed spelling would be pushed down to the scan and parse every row a
+    second time.
+    """
     raw = raw_product_type_expr(parsed_metadata("MetaData"))
-    return (
-        records.select(raw.alias("raw"))
-        .where(F.col("raw").isNotNull())
-        .groupBy("raw")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    return records.select(raw.alias("raw")).groupBy("raw").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def spelling_folds(records: DataFrame) -> DataFrame:
@@ -26,13 +26,18 @@ def spelling_folds(records: DataFrame) -> DataFrame:
     The records are first reduced to distinct spellings, so the Python fold
     runs on a few values, not on every row.
     """
-    return raw_type_counts(records).select("raw", fold_spelling("raw").alias("folded"))
+    folded = raw_type_counts(records).select("raw", fold_spelling("raw").alias("folded"))
+    return folded.where(F.col("folded").isNotNull())
 
 
 def product_type_spelling_variants(records: DataFrame) -> DataFrame:
     """Spellings that differ only by case, accents, padding or a trailing s."""
     counts = raw_type_counts(records).withColumn("folded", fold_spelling("raw"))
-    return counts.groupBy("folded").agg(
-        F.array_sort(F.collect_list("raw")).alias("variants"),
-        F.sum("rows").cast("long").alias("rows"),
+    return (
+        counts.groupBy("folded")
+        .agg(
+            F.array_sort(F.collect_list("raw")).alias("variants"),
+            F.sum("rows").cast("long").alias("rows"),
+        )
+        .where(F.col("folded").isNotNull())
     )
