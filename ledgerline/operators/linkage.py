@@ -69,13 +69,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     spark = nodes.sparkSession
     checkpoint_root(spark)
     current = _canonical(edges).checkpoint()
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = not (
-            nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
-        )
-        current = nxt
-        if not changed:
+        # Both are sets of distinct edges: equal sizes plus an intersection of
+        # that size means equal sets (one join instead of two set differences).
+        nxt_size = nxt.count()
+        same = nxt_size == size and nxt.join(current, ["lo", "hi"]).count() == size
+        current, size = nxt, nxt_size
+        if same:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
@@ -86,6 +88,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     )
 
 
+def record_digest(*cols: str) -> F.Column:
+    """SHA-256 of the JSON encoding of the given text columns (default HTT_TVA, MetaData).
+
+    Grouping by the 32-byte digest instead of the texts (metadata can run to
+    kilobytes) keeps shuffles small; the JSON encoding keeps the pair
+    unambiguous and NULL distinct from ''.
+    """
+    names = cols or ("HTT_TVA", "MetaData")
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in names]), {"ignoreNullFields": "false"}), 256)
+
+
 def client_record_linkage(records: DataFrame) -> DataFrame:
     """(Id_Client, group_id, group_size) for every distinct client id text."""
     ids = records.select(F.col("Id_Client").alias("node")).distinct()
@@ -95,9 +108,9 @@ def client_record_linkage(records: DataFrame) -> DataFrame:
     )
     by_record = star_edges(
         records.where(F.col("HTT_TVA").isNotNull() & F.col("MetaData").isNotNull()).select(
-            "HTT_TVA", "MetaData", F.col("Id_Client").alias("node")
+            record_digest().alias("_r"), F.col("Id_Client").alias("node")
         ),
-        ["HTT_TVA", "MetaData"],
+        ["_r"],
     )
     labels = connected_components(ids, by_id.unionByName(by_record))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF
 from ledgerline.functions import end_date_text, price_incl_tax_expr
+from ledgerline.operators.linkage import record_digest
 from ledgerline.operators.report import contract_report
 
 RECORD_COLUMNS = [
@@ -36,8 +37,12 @@ def exact_duplicate_records(records: DataFrame) -> DataFrame:
 
 
 def conflicting_client_records(records: DataFrame) -> DataFrame:
-    """Clients with two or more distinct (HTT_TVA, MetaData) pairs."""
-    version = F.struct("HTT_TVA", "MetaData")
+    """Clients with two or more distinct (HTT_TVA, MetaData) pairs.
+
+    Pairs are counted by their SHA-256 digest, so the distinct-count shuffle
+    moves 32 bytes per row rather than the metadata text.
+    """
+    version = record_digest()
     return (
         records.groupBy("Id_Client")
         .agg(
