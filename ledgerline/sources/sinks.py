@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
+    """Write ``df`` as Parquet at ``path`` and return the table read back.
+
+    A partitioned write is first rebalanced on the partition columns (Spark's
+    ``REBALANCE`` hint): without it every task would write one small file
+    per partition value it happens to hold; with it, adaptive execution
+    groups each value's rows into files of the advisory size and splits a
+    value that holds a large share of the rows across several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
