@@ -98,7 +98,7 @@ def start_dedup(
     records: DataFrame,
     output: str,
     checkpoint: str,
-    delay: str = "1 hour",
+    delay: str = "1 day",
     trigger_once: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
@@ -107,6 +107,9 @@ def start_dedup(
     Copies carry the same ``received_at`` as their original, so the
     de-duplication key includes it and state is dropped once the watermark
     on ``received_at`` (max seen minus ``delay``) has passed: bounded state.
+    Records must arrive roughly in ``received_at`` order: one more than
+    ``delay`` behind the newest record already seen is treated as late and
+    dropped, so ``delay`` should cover the disorder of the feed.
     """
     event = records.withColumn("_event_time", F.col("received_at").cast("timestamp"))
     deduped = (
