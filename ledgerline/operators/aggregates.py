@@ -318,3 +318,23 @@ def metadata_key_inventory(records: DataFrame, metadata: str = "MetaData") -> Da
     return keyed.select(F.explode("paths").alias("key_path")).groupBy("key_path").agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+def monthly_sent_value(records: DataFrame) -> DataFrame:
+    """Booked value per month sent (``yyyy-MM`` of sent_at) and source kind.
+
+    rows counts records (repeats included), priced those with a TTC,
+    ttc_sum their exact total, clients the distinct client id texts.
+    """
+    base = records.select(
+        F.date_format("sent_at", "yyyy-MM").alias("sent_month"),
+        "source_kind",
+        "Id_Client",
+        price_incl_tax_expr().alias("TTC"),
+    )
+    return base.groupBy("sent_month", "source_kind").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("TTC").alias("priced"),
+        money_sum("TTC").alias("ttc_sum"),
+        F.count_distinct("Id_Client").alias("clients"),
+    )

@@ -133,6 +133,11 @@ def expiry_month_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.expiry_month_histogram(records(spark, tables_dir))
 
 
+def monthly_sent_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, priced records, TTC total and clients per sent month and source kind."""
+    return agg.monthly_sent_value(records(spark, tables_dir))
+
+
 def tax_rate_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.tax_rate_distribution(records(spark, tables_dir))
 

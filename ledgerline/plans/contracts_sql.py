@@ -283,6 +283,10 @@ SELECT source_file, source_kind, CAST(sum(n) AS BIGINT) AS rows, count(*) AS dis
   count(DISTINCT Id_Client) AS clients
 FROM grouped GROUP BY source_file, source_kind"""
 )
+MONTHLY_SENT_VALUE_SQL = with_report(
+    f"SELECT strftime(sent_at, '%Y-%m') AS sent_month, source_kind, count(*) AS rows, count(TTC) AS priced, "
+    f"{_MONEY} AS ttc_sum, count(DISTINCT Id_Client) AS clients FROM report GROUP BY 1, 2"
+)
 PRODUCT_TYPE_SPELLING_VARIANTS_NOTE = (
     "Folding needs Unicode decomposition; checked in tests against Python's unicodedata."
 )
