@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF
-from ledgerline.functions import end_date_text, price_incl_tax_expr
+from ledgerline.functions import as_of_column, end_date_text, price_incl_tax_expr
 from ledgerline.operators.linkage import record_digest
 from ledgerline.operators.report import contract_report
 
@@ -182,3 +182,31 @@ def source_file_quality(records: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("_dated"), n).otherwise(0)).cast("long").alias("dated_rows"),
         F.count_distinct("Id_Client").alias("clients"),
     )
+
+
+def client_renewals(records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Clients whose contract ended before ``as_of`` and was followed by a later one.
+
+    Per client id text, the distinct valid end dates are taken in order; each
+    end date before ``as_of`` that has a later end date after it counts as a
+    renewal. Returns renewals, the first such expired end, the client's last
+    end date and the average gap in days to the next end date. The window
+    runs over distinct (client, end date) pairs, which are bounded by the
+    calendar rather than by a client's number of records.
+    """
+    dates = records.select("Id_Client", end_date_text("MetaData").alias("d")).distinct()
+    w = Window.partitionBy("Id_Client").orderBy(F.col("d").asc_nulls_first())
+    pairs = dates.select(
+        "Id_Client",
+        "d",
+        F.lead("d").over(w).alias("_next"),
+        F.max("d").over(Window.partitionBy("Id_Client")).alias("last_end"),
+    )
+    start = F.to_date("d", "yyyy-MM-dd")
+    renewed = pairs.where((start < as_of_column(as_of)) & F.col("_next").isNotNull())
+    return renewed.groupBy("Id_Client").agg(
+        F.count(F.lit(1)).alias("renewals"),
+        F.min("d").alias("first_expired_end"),
+        F.max("last_end").alias("last_end"),
+        F.avg(F.datediff(F.to_date("_next", "yyyy-MM-dd"), start)).alias("avg_gap_days"),
+    )

@@ -221,6 +221,11 @@ def source_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.source_file_quality(records(spark, tables_dir))
 
 
+def client_renewals(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Clients with an expired contract followed by a later one, with the gap."""
+    return rec.client_renewals(records(spark, tables_dir), as_of)
+
+
 def record_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.record_versions(records(spark, tables_dir))
 

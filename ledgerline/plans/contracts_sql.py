@@ -287,6 +287,18 @@ MONTHLY_SENT_VALUE_SQL = with_report(
     f"SELECT strftime(sent_at, '%Y-%m') AS sent_month, source_kind, count(*) AS rows, count(TTC) AS priced, "
     f"{_MONEY} AS ttc_sum, count(DISTINCT Id_Client) AS clients FROM report GROUP BY 1, 2"
 )
+CLIENT_RENEWALS_SQL = with_report(
+    """, dates AS (SELECT DISTINCT Id_Client, Date_End_contrat AS d FROM report),
+pairs AS (
+  SELECT Id_Client, d,
+    lead(d) OVER (PARTITION BY Id_Client ORDER BY d NULLS FIRST) AS nxt,
+    max(d) OVER (PARTITION BY Id_Client) AS last_end
+  FROM dates
+)
+SELECT Id_Client, count(*) AS renewals, min(d) AS first_expired_end, max(last_end) AS last_end,
+  avg(CAST(nxt AS DATE) - CAST(d AS DATE)) AS avg_gap_days
+FROM pairs WHERE CAST(d AS DATE) < DATE '2025-01-01' AND nxt IS NOT NULL GROUP BY Id_Client"""
+)
 PRODUCT_TYPE_SPELLING_VARIANTS_NOTE = (
     "Folding needs Unicode decomposition; checked in tests against Python's unicodedata."
 )
