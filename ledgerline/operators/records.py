@@ -65,11 +65,11 @@ def record_versions(records: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     Order within a client: sent_at, received_at, HTT_TVA, MetaData,
     source_file, NULL first. A client may hold a large share of all rows, so
     rows are never windowed per client alone. Each client's timeline is cut
-    into ``bucket_seconds`` slices of ``sent_at`` (the leading sort key), and
-    one shuffle on (client, slice) serves three steps: exact repeats are
-    dropped (identical rows sort next to each other), positions are numbered
-    inside each slice, and per-slice counts and last prices are taken. Only
-    that small per-slice summary is windowed per client, to offset the
+    into ``bucket_seconds`` slices of ``sent_at`` (the leading sort key). One
+    shuffle and sort on (client, slice) drops exact repeats (identical rows
+    sort next to each other) and numbers positions inside each slice; the
+    per-slice distinct counts and last prices come from hash aggregates.
+    Only that small per-slice summary is windowed per client, to offset the
     positions and carry the previous price across slice boundaries.
     """
     order = ["sent_at", "received_at", "HTT_TVA", "MetaData", "source_file"]
@@ -92,10 +92,16 @@ def record_versions(records: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     ranked = distinct.withColumns(
         {"_pos": F.row_number().over(in_slice), "_prev": F.lag("TTC").over(in_slice)}
     )
+    # The per-slice summary is taken from the input with hash aggregates
+    # (distinct count, max_by), which repeats neither the sort nor the window.
     last_key = F.struct(*[F.col(c) for c in all_cols])
-    slices = ranked.groupBy("Id_Client", "_slice").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by("TTC", last_key).alias("_last_ttc"),
+    slices = (
+        base.withColumn("TTC", price_incl_tax_expr())
+        .groupBy("Id_Client", "_slice")
+        .agg(
+            F.count_distinct(last_key).alias("_n"),
+            F.max_by("TTC", last_key).alias("_last_ttc"),
+        )
     )
     per_client = Window.partitionBy("Id_Client").orderBy("_slice")
     offsets = slices.select(
