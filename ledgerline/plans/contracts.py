@@ -110,26 +110,32 @@ def preview_rows(spark: SparkSession, tables_dir: str, n: int = 20, as_of=DEFAUL
 
 
 def status_counts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Report rows per status on ``as_of``."""
     return agg.status_counts(records(spark, tables_dir), as_of)
 
 
 def status_by_city(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Report rows per (city, status); NULL city is its own group."""
     return agg.status_by_city(records(spark, tables_dir), as_of)
 
 
 def ttc_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, priced rows, TTC total and average per city."""
     return agg.ttc_by_city(records(spark, tables_dir))
 
 
 def ttc_by_product_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, priced rows, TTC total and average per product type."""
     return agg.ttc_by_product_type(records(spark, tables_dir))
 
 
 def city_product_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and TTC total per (city, product type) pair."""
     return agg.city_product_matrix(records(spark, tables_dir))
 
 
 def expiry_month_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and TTC total per end month (``yyyy-MM``)."""
     return agg.expiry_month_histogram(records(spark, tables_dir))
 
 
@@ -139,64 +145,79 @@ def monthly_sent_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tax_rate_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and priced rows per parsed tax rate."""
     return agg.tax_rate_distribution(records(spark, tables_dir))
 
 
 def price_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per first reason a record has no TTC (or ``ok``)."""
     return agg.price_failure_reasons(records(spark, tables_dir))
 
 
 def date_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per first reason a record has no end date (or ``ok``)."""
     return agg.date_failure_reasons(records(spark, tables_dir))
 
 
 def decimal_separator_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per (source kind, decimal separator style) of the packed price."""
     return agg.decimal_separator_usage(records(spark, tables_dir))
 
 
 def product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings and listing records per product."""
     return agg.product_counts(records(spark, tables_dir))
 
 
 def client_contract_summary(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per client id text: rows, TTC total, status mix, end-date range, last sent."""
     return agg.client_contract_summary(records(spark, tables_dir), as_of)
 
 
 def top_clients_by_ttc(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` clients with the greatest TTC total."""
     return agg.top_clients_by_ttc(records(spark, tables_dir), k)
 
 
 def clients_multiple_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients whose records name two or more cities."""
     return agg.clients_multiple_cities(records(spark, tables_dir))
 
 
 def arrival_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day and source kind: rows, distinct clients, late rows."""
     return agg.arrival_daily_counts(records(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str, threshold_hours: float = 24.0) -> DataFrame:
+    """Records received more than ``threshold_hours`` after they were sent."""
     return agg.late_arrivals(records(spark, tables_dir), threshold_hours)
 
 
 def expiring_contracts_window(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """Report rows active on ``as_of`` that end within ``days`` days."""
     return agg.expiring_contracts_window(records(spark, tables_dir), as_of, days)
 
 
 def status_change_between_dates(
     spark: SparkSession, tables_dir: str, date_from=DEFAULT_AS_OF, date_to="2026-01-01"
 ) -> DataFrame:
+    """Rows whose status flips from Active to Expired between two dates."""
     return agg.status_change_between_dates(records(spark, tables_dir), date_from, date_to)
 
 
 def monthly_status_snapshots(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
+    """Active and Expired counts on the first day of each month of ``year``."""
     return agg.monthly_status_snapshots(records(spark, tables_dir), year)
 
 
 def metadata_key_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per key path of the metadata JSON; NULL for unparsable text."""
     return agg.metadata_key_inventory(records(spark, tables_dir))
 
 
 def product_type_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product-type spellings grouped by their folded form (case, accents, padding, trailing s)."""
     ship_package(spark)
     return spelling.product_type_spelling_variants(records(spark, tables_dir))
 
@@ -205,14 +226,17 @@ def product_type_spelling_variants(spark: SparkSession, tables_dir: str) -> Data
 
 
 def dedup_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct record."""
     return rec.dedup_records(records(spark, tables_dir))
 
 
 def exact_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each set of identical records with two or more copies."""
     return rec.exact_duplicate_records(records(spark, tables_dir))
 
 
 def conflicting_client_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients with two or more distinct (HTT_TVA, MetaData) pairs."""
     return rec.conflicting_client_records(records(spark, tables_dir))
 
 
@@ -227,6 +251,7 @@ def client_renewals(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -
 
 
 def record_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each client's distinct records numbered in time order, with the previous TTC."""
     return rec.record_versions(records(spark, tables_dir))
 
 
@@ -289,6 +314,7 @@ def contract_validation_quarantine(
 
 
 def expected_values_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected TTC, end date and status per client compared with the report."""
     expected = read_table(spark, tables_dir, EXPECTED_VALUES)
     return checks.expected_values_check(expected, records(spark, tables_dir))
 
@@ -296,6 +322,7 @@ def expected_values_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stratified_status_sample(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
+    """Bernoulli sample of report rows with the same fraction per status."""
     return checks.stratified_status_sample(records(spark, tables_dir), fraction, seed, as_of)
 
 
@@ -314,18 +341,22 @@ def partitioned_report_export(
 
 
 def approx_distinct_clients_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct client ids per city (HLL sketch)."""
     return approx.approx_distinct_clients_by_city(records(spark, tables_dir))
 
 
 def approx_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most listed products from a frequent-items sketch."""
     return approx.approx_top_products(records(spark, tables_dir), k)
 
 
 def approx_ttc_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p90, p99 of TTC per product type, with exact counts."""
     return approx.approx_ttc_quantiles(records(spark, tables_dir))
 
 
 def client_record_linkage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of client ids linked by normalised id or shared records."""
     return linkage.client_record_linkage(records(spark, tables_dir))
 
 
