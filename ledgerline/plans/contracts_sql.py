@@ -229,9 +229,9 @@ RECORD_VERSIONS_SQL = with_report(
 v AS (
   SELECT Id_Client, sent_at, received_at, HTT_TVA, TTC,
     row_number() OVER w AS version, lag(TTC) OVER w AS previous_ttc
-  FROM (SELECT DISTINCT Id_Client, sent_at, received_at, HTT_TVA, MetaData, source_file, TTC FROM d)
+  FROM d
   WINDOW w AS (PARTITION BY Id_Client ORDER BY sent_at NULLS FIRST, received_at NULLS FIRST,
-               HTT_TVA NULLS FIRST, MetaData NULLS FIRST, source_file NULLS FIRST)
+               HTT_TVA NULLS FIRST, MetaData NULLS FIRST, source_file NULLS FIRST, source_kind NULLS FIRST)
 )
 SELECT Id_Client, CAST(version AS INTEGER) AS version, sent_at, received_at, HTT_TVA, TTC, previous_ttc FROM v"""
 )
