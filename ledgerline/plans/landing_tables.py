@@ -13,24 +13,24 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import nested
 from ledgerline.plans import landing
-from ledgerline.plans.tables import CSV_LANDING, JSON_LANDING, XML_LANDING, read_table
+from ledgerline.plans.tables import CSV_LANDING, JSON_LANDING, XML_LANDING, read_table, spread
 
 
 def csv_short_row_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """CSV data lines with fewer fields than their header, written as a table."""
-    return landing.csv_short_row_quarantine(read_table(spark, tables_dir, CSV_LANDING), output)
+    return landing.csv_short_row_quarantine(spread(read_table(spark, tables_dir, CSV_LANDING)), output)
 
 
 def json_corrupt_line_quarantine(
     spark: SparkSession, tables_dir: str, folder: str = "landing/json/lines", output: str | None = None
 ) -> DataFrame:
     """Lines of JSON Lines files in ``folder`` that are not complete objects."""
-    files = read_table(spark, tables_dir, JSON_LANDING).where(F.col("folder") == folder)
+    files = spread(read_table(spark, tables_dir, JSON_LANDING).where(F.col("folder") == folder))
     return landing.json_corrupt_line_quarantine(files, output)
 
 
 def _xml(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, XML_LANDING).select("file_id", "body")
+    return spread(read_table(spark, tables_dir, XML_LANDING).select("file_id", "body"))
 
 
 def xml_parse_column(spark: SparkSession, tables_dir: str) -> DataFrame:
