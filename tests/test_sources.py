@@ -128,3 +128,24 @@ def test_count_non_empty_fails_on_zero_rows(spark):
     with pytest.raises(PySparkException, match=EMPTY_MESSAGE):
         count_non_empty(empty).collect()
     assert count_non_empty(spark.createDataFrame([("1", None)], "Id_Client string, HTT_TVA string")).first().row_count == 1
+
+
+def test_descriptor_run_lists_failures(spark, landing):
+    from ledgerline.plans import landing as jobs
+
+    configs = [
+        ("csv_ok", "csv", '{"path": "csv", "delimiter": "#"}'),
+        ("lines", "json", '{"path": "json_lines", "multiline": false}'),
+        ("upper", "CSV", '{"path": "csv"}'),
+        ("parquet", "parquet", '{"path": "x"}'),
+        ("no_path", "csv", '{"delimiter": "#"}'),
+        ("missing_folder", "json", '{"path": "nowhere"}'),
+    ]
+    rows, failures = jobs.scan_from_config(spark, configs, landing)
+    got = {r.config_name for r in rows.select("config_name").distinct().collect()}
+    assert got == {"csv_ok", "lines"}
+    errors = {r.config_name: r.error for r in failures.collect()}
+    assert set(errors) == {"upper", "parquet", "no_path", "missing_folder"}
+    for name in ("upper", "parquet", "no_path"):
+        assert "csv, json and xml" in errors[name]
+    assert rows.where("config_name = 'csv_ok'").count() == 4
