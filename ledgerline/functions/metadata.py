@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions.prices import _col
 
 END_DATE_KEY = "Date_End_contrat"
-END_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # yyyy-MM-dd HH:mm:ss with two-digit fields and a 24-hour clock.
 _DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
 
@@ -93,7 +92,7 @@ def parsed_metadata(metadata: Column | str = "MetaData") -> Column:
 
 
 def first_entry_field(entries: Column, field: str) -> Column:
-    """``field`` of the first entry that has it, trimmed."""
+    """``field`` of the first entry that has it (not NULL), white space trimmed."""
     holding = F.filter(entries, lambda e: e.getField(field).isNotNull())
     return _trim_space(F.get(holding, 0).getField(field))
 
@@ -104,16 +103,12 @@ def _trim_space(c: Column) -> Column:
 
 def city_expr(entries: Column | str = "entries") -> Column:
     """Ville of the first entry holding one, trimmed and lower-cased."""
-    e = _col(entries)
-    holding = F.filter(e, lambda x: x.getField("Ville").isNotNull())
-    return F.lower(_trim_space(F.get(holding, 0).getField("Ville")))
+    return F.lower(first_entry_field(_col(entries), "Ville"))
 
 
 def raw_product_type_expr(entries: Column | str = "entries") -> Column:
     """TypeProd of the first entry holding one, trimmed."""
-    e = _col(entries)
-    holding = F.filter(e, lambda x: x.getField("TypeProd").isNotNull())
-    return _trim_space(F.get(holding, 0).getField("TypeProd"))
+    return first_entry_field(_col(entries), "TypeProd")
 
 
 def product_type_expr(entries: Column | str = "entries") -> Column:
