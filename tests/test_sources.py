@@ -149,3 +149,16 @@ def test_descriptor_run_lists_failures(spark, landing):
     for name in ("upper", "parquet", "no_path"):
         assert "csv, json and xml" in errors[name]
     assert rows.where("config_name = 'csv_ok'").count() == 4
+
+
+def test_command_line_run(spark, landing, tmp_path):
+    from ledgerline import run
+
+    descriptor = tmp_path / "reader_csv.json"
+    descriptor.write_text('{"path": "csv", "delimiter": "#", "header": true}', encoding="utf-8")
+    out = str(tmp_path / "report")
+    run.main(["-rt", "csv", "-rc", str(descriptor), "--output", out, "--as-of", "2023-12-23", "--root", landing])
+    rows = {r.Id_Client: (r.TTC, r.Contrat_Status) for r in spark.read.parquet(out).collect()}
+    assert rows["1"] == (119.6, "Expired") and rows["4"] == (6.38, "Active")
+    with pytest.raises(ConfigError, match="csv, json and xml"):
+        run.main(["-rt", "CSV", "-rc", str(descriptor), "--output", out])
