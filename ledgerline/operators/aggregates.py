@@ -338,3 +338,23 @@ def monthly_sent_value(records: DataFrame) -> DataFrame:
         money_sum("TTC").alias("ttc_sum"),
         F.count_distinct("Id_Client").alias("clients"),
     )
+
+
+def value_at_risk_by_city(records: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """Value of contracts still active on ``as_of`` that end within ``days`` days.
+
+    Per (city, product type), NULL groups included: rows counts such
+    records (repeats included), ttc_sum their exact TTC total (NULL when
+    none is priced) and clients the distinct client id texts.
+    """
+    start = as_of_column(as_of)
+    end = F.to_date(end_date_text("MetaData"), "yyyy-MM-dd")
+    base = with_city_and_type(records.select("Id_Client", "HTT_TVA", "MetaData")).select(
+        "city", "product_type", "Id_Client", price_incl_tax_expr().alias("TTC"), end.alias("_end")
+    )
+    ending = base.where((F.col("_end") >= start) & (F.col("_end") < F.date_add(start, int(days))))
+    return ending.groupBy("city", "product_type").agg(
+        F.count(F.lit(1)).alias("rows"),
+        money_sum("TTC").alias("ttc_sum"),
+        F.count_distinct("Id_Client").alias("clients"),
+    )

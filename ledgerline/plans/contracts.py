@@ -199,6 +199,11 @@ def expiring_contracts_window(spark: SparkSession, tables_dir: str, as_of=DEFAUL
     return agg.expiring_contracts_window(records(spark, tables_dir), as_of, days)
 
 
+def value_at_risk_by_city(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """TTC value of active contracts ending within ``days`` days, per city and product type."""
+    return agg.value_at_risk_by_city(records(spark, tables_dir), as_of, days)
+
+
 def status_change_between_dates(
     spark: SparkSession, tables_dir: str, date_from=DEFAULT_AS_OF, date_to="2026-01-01"
 ) -> DataFrame:

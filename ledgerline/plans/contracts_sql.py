@@ -299,6 +299,11 @@ SELECT Id_Client, count(*) AS renewals, min(d) AS first_expired_end, max(last_en
   avg(CAST(nxt AS DATE) - CAST(d AS DATE)) AS avg_gap_days
 FROM pairs WHERE CAST(d AS DATE) < DATE '2025-01-01' AND nxt IS NOT NULL GROUP BY Id_Client"""
 )
+VALUE_AT_RISK_BY_CITY_SQL = with_report(
+    f"SELECT city, product_type, count(*) AS rows, {_MONEY} AS ttc_sum, count(DISTINCT Id_Client) AS clients "
+    "FROM report WHERE CAST(Date_End_contrat AS DATE) >= DATE '2025-01-01' "
+    "AND CAST(Date_End_contrat AS DATE) < DATE '2025-01-01' + INTERVAL 90 DAY GROUP BY 1, 2"
+)
 PRODUCT_TYPE_SPELLING_VARIANTS_NOTE = (
     "Folding needs Unicode decomposition; checked in tests against Python's unicodedata."
 )
