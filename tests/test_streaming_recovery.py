@@ -81,3 +81,55 @@ def test_current_contracts_recover(spark, table, tmp_path, monkeypatch):
     )
     got = rec.current_contract_report(jobs.current_contracts(spark, state))
     assert _rows(got) == _rows(rec.current_contract_report(rec.merge_current_contracts(None, table)))
+
+
+def _failing_filter(marker: str, after):
+    """A filter that passes every row but raises, while ``marker`` exists, for rows received after ``after``."""
+    from pyspark.sql import types as T
+
+    @F.udf(T.BooleanType())
+    def check(received_at):
+        import os
+
+        if os.path.exists(marker) and received_at is not None and received_at > after:
+            raise RuntimeError("simulated executor failure inside a micro-batch")
+        return True
+
+    return check
+
+
+@pytest.mark.parametrize("job", ["report", "dedup"])
+def test_file_sinks_recover_from_a_failed_batch(spark, table, tmp_path, job):
+    from ledgerline.operators.report import contract_report
+
+    feed, checkpoint, out = str(tmp_path / "feed"), str(tmp_path / "checkpoint"), str(tmp_path / "out")
+    marker = tmp_path / "fail"
+    marker.write_text("made up for the test")
+    arrivals = sorted(r.received_at for r in table.select("received_at").collect())
+    cutoff = arrivals[len(arrivals) // 2]
+    # The feed lands in arrival order, one file after another (the stream
+    # reads records in received_at order).
+    bounds = [arrivals[0], arrivals[len(arrivals) // 3], arrivals[2 * len(arrivals) // 3], None]
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        cond = F.col("received_at") >= F.lit(lo)
+        if hi is not None:
+            cond = cond & (F.col("received_at") < F.lit(hi))
+        table.where(cond).coalesce(1).write.mode("append").parquet(feed)
+    check = _failing_filter(str(marker), cutoff)
+
+    def start():
+        stream = record_stream(spark, feed, max_files_per_trigger=1)
+        stream = stream.where(check(F.col("received_at")))
+        if job == "report":
+            return jobs.start_contract_report(stream, out, checkpoint)
+        return jobs.start_dedup(stream, out, checkpoint)
+
+    query = start()
+    with pytest.raises(Exception):
+        query.awaitTermination()
+    marker.unlink()
+    query = start()
+    query.awaitTermination()
+    assert query.exception() is None
+    want = contract_report(table).select(*jobs.REPORT_COLUMNS) if job == "report" else rec.dedup_records(table)
+    assert _rows(spark.read.parquet(out)) == _rows(want)
