@@ -172,8 +172,10 @@ def client_contract_summary(records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFram
         money_sum("TTC").alias("ttc_sum"),
         F.count(F.when(F.col("Contrat_Status") == "Active", 1)).alias("active_rows"),
         F.count(F.when(F.col("Contrat_Status") == "Expired", 1)).alias("expired_rows"),
-        F.min("Date_End_contrat").alias("first_end"),
-        F.max("Date_End_contrat").alias("last_end"),
+        # min/max over DATE values (fixed width) keep this a hash aggregate;
+        # over the text they would force a sort-based one.
+        F.date_format(F.min(F.to_date("Date_End_contrat", "yyyy-MM-dd")), "yyyy-MM-dd").alias("first_end"),
+        F.date_format(F.max(F.to_date("Date_End_contrat", "yyyy-MM-dd")), "yyyy-MM-dd").alias("last_end"),
         F.max("sent_at").alias("last_sent"),
     )
 

@@ -200,19 +200,20 @@ def client_renewals(records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     runs over distinct (client, end date) pairs, which are bounded by the
     calendar rather than by a client's number of records.
     """
-    dates = records.select("Id_Client", end_date_text("MetaData").alias("d")).distinct()
+    end = F.to_date(end_date_text("MetaData"), "yyyy-MM-dd")
+    dates = records.select("Id_Client", end.alias("d")).distinct()
     w = Window.partitionBy("Id_Client").orderBy(F.col("d").asc_nulls_first())
     pairs = dates.select(
         "Id_Client",
         "d",
         F.lead("d").over(w).alias("_next"),
-        F.max("d").over(Window.partitionBy("Id_Client")).alias("last_end"),
+        F.max("d").over(Window.partitionBy("Id_Client")).alias("_last"),
     )
-    start = F.to_date("d", "yyyy-MM-dd")
-    renewed = pairs.where((start < as_of_column(as_of)) & F.col("_next").isNotNull())
+    renewed = pairs.where((F.col("d") < as_of_column(as_of)) & F.col("_next").isNotNull())
+    # Dates, not text, in the aggregate buffers: a hash aggregate, no sort.
     return renewed.groupBy("Id_Client").agg(
         F.count(F.lit(1)).alias("renewals"),
-        F.min("d").alias("first_expired_end"),
-        F.max("last_end").alias("last_end"),
-        F.avg(F.datediff(F.to_date("_next", "yyyy-MM-dd"), start)).alias("avg_gap_days"),
+        F.date_format(F.min("d"), "yyyy-MM-dd").alias("first_expired_end"),
+        F.date_format(F.max("_last"), "yyyy-MM-dd").alias("last_end"),
+        F.avg(F.datediff("_next", "d")).alias("avg_gap_days"),
     )

@@ -44,6 +44,7 @@ def test_grouped_reports_combine_map_side(spark, sf001):
     plan = _plan(agg.client_contract_summary(records(spark, sf001)))
     assert "partial_" in plan
     assert len(_own_exchanges(plan)) == 1
+    assert "SortAggregate" not in plan
 
 
 def test_monthly_snapshots_do_not_multiply_records(spark, sf001):
