@@ -8,6 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,27 +96,35 @@ def product_type_classifier(records: DataFrame, split_at: str = "2024-11-01") ->
     multinomial naive Bayes (one pass over the data to count, then a
     broadcast model), trained and scored on the executors.
     """
-    rows = type_training_rows(records)
-    cut = F.col("received_at") < F.lit(split_at).cast("timestamp_ntz")
-    train, test = rows.where(cut), rows.where(~cut)
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
-            CountVectorizer(inputCol="products", outputCol="_products", minDF=1.0),
-            StringIndexer(inputCol="city", outputCol="_city_ix", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["_city_ix"], outputCols=["_city"], handleInvalid="keep"),
-            VectorAssembler(inputCols=["_products", "_city"], outputCol="_features"),
-            NaiveBayes(featuresCol="_features", labelCol="label", modelType="multinomial", smoothing=1.0),
-        ]
-    )
-    model = pipeline.fit(train)
-    predicted = model.transform(test)
-    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
-    accuracy = evaluator.evaluate(predicted)
-    counts = rows.agg(
-        F.count(F.when(cut, 1)).alias("train_rows"), F.count(F.when(~cut, 1)).alias("test_rows")
+    spark = records.sparkSession
+    # Each pipeline stage fits in its own pass; the parsed rows are kept
+    # (memory, then disk) for those passes instead of re-parsing the JSON
+    # every time. A lost executor's share is recomputed from the lineage.
+    rows = type_training_rows(records).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cut = F.col("received_at") < F.lit(split_at).cast("timestamp_ntz")
+        train, test = rows.where(cut), rows.where(~cut)
+        pipeline = Pipeline(
+            stages=[
+                StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
+                CountVectorizer(inputCol="products", outputCol="_products", minDF=1.0),
+                StringIndexer(inputCol="city", outputCol="_city_ix", handleInvalid="keep"),
+                OneHotEncoder(inputCols=["_city_ix"], outputCols=["_city"], handleInvalid="keep"),
+                VectorAssembler(inputCols=["_products", "_city"], outputCol="_features"),
+                NaiveBayes(featuresCol="_features", labelCol="label", modelType="multinomial", smoothing=1.0),
+            ]
+        )
+        model = pipeline.fit(train)
+        evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="accuracy")
+        accuracy = float(evaluator.evaluate(model.transform(test)))
+        counts = rows.agg(
+            F.count(F.when(cut, 1)).alias("train_rows"), F.count(F.when(~cut, 1)).alias("test_rows")
+        ).first()
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(
+        [(counts.train_rows, counts.test_rows, accuracy)], "train_rows bigint, test_rows bigint, accuracy double"
     )
-    return counts.select("train_rows", "test_rows", F.lit(float(accuracy)).alias("accuracy"))
 
 
 def ttc_anomaly_scores(records: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
