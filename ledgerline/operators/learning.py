@@ -54,7 +54,13 @@ def kmeans_price_segments(records: DataFrame, k: int = 6, seed: int = 7, as_of=D
     assembler = VectorAssembler(inputCols=["TTC", "tva", "months_to_expiry"], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="segment")
-    model = Pipeline(stages=[assembler, scaler, kmeans]).fit(base)
+    # The fit makes one pass per iteration; the parsed features are kept for
+    # those passes (memory, then disk) and released before the lazy scoring.
+    base.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = Pipeline(stages=[assembler, scaler, kmeans]).fit(base)
+    finally:
+        base.unpersist()
     centres = model.stages[-1].clusterCenters()
     scored = model.transform(base)
     centre_arr = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
