@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.deploy import ship_package
-from ledgerline.llm import decontaminate, exact_dedup, packing
+from ledgerline.llm import decontaminate, exact_dedup, jaccard_join, packing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +42,8 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of those whose texts are equal but for white space."""
     return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by links of 80 per cent equal five-word shingles."""
+    return jaccard_join.jaccard_components(_table(spark, folder, "documents"))
