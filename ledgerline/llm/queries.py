@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.deploy import ship_package
-from ledgerline.llm import decontaminate, exact_dedup, jaccard_join, packing
+from ledgerline.llm import decontaminate, exact_dedup, jaccard_join, language, line_dedup, packing
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,16 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by links of 80 per cent equal five-word shingles."""
     return jaccard_join.jaccard_components(_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the runs of lines that occur earlier."""
+    return line_dedup.without_repeated_lines(_table(spark, folder, "documents"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = language.remainder("doc_id", 4) == 2
+    found = language.identify(docs, language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

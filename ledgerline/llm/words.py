@@ -184,3 +184,13 @@ def distinct_per_row(hashes: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray
 def list_array(values: np.ndarray, begins: np.ndarray) -> pa.ListArray:
     """An Arrow list per text from flat values."""
     return pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(values))
+
+
+def group_hashes(hashes: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A hash of each group of consecutive words; ``begins`` has where groups begin, and none is empty."""
+    if not len(begins):
+        return np.zeros(0, np.uint64)
+    sizes = np.diff(np.append(begins, len(hashes)))
+    place = np.arange(len(hashes)) - np.repeat(begins, sizes)
+    powers, _ = _power_tables(int(sizes.max()))
+    return mix(np.add.reduceat(hashes * powers[place], begins) + sizes.astype(np.uint64))
