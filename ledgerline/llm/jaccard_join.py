@@ -150,7 +150,7 @@ def _rare_shingles(tokens: DataFrame) -> DataFrame:
     )
 
 
-def _id_filter(ids: DataFrame, bits: int) -> np.ndarray:
+def id_filter(ids: DataFrame, bits: int) -> np.ndarray:
     """A bitmap of fixed size that has the hash of every id."""
     bit = F.pmod(F.xxhash64("set"), F.lit(bits))
     rows = (
@@ -287,7 +287,7 @@ def jaccard_components(
         F.explode("sample").alias("token"),
     )
     likely = _rare_shingles(samples).select("set", "n").distinct().checkpoint()
-    wanted = spark.sparkContext.broadcast(_id_filter(likely, filter_bits))
+    wanted = spark.sparkContext.broadcast(id_filter(likely, filter_bits))
     bit = F.pmod(F.xxhash64("id"), F.lit(filter_bits)).alias("bit")
     whole = (
         texts.select("id", "text", bit)

@@ -104,7 +104,7 @@ def _extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _delete(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (id, text, n_lines, n_deleted) without the lines of the given runs."""
+    """Rows (id, text, n_lines, n_deleted, carried) without the lines of the given runs."""
     for batch in batches:
         texts, counts, deleted = [], [], []
         for text, runs in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist(), strict=True):
@@ -121,6 +121,7 @@ def _delete(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "text": pa.array(texts, pa.string()),
                 "n_lines": pa.array(counts, pa.int32()),
                 "n_deleted": pa.array(deleted, pa.int32()),
+                "carried": batch.column("carried"),
             }
         )
 
@@ -132,8 +133,9 @@ def without_repeated_lines(
     gram: int = 2,
     window: int = 2,
     long_line: int = 10,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """For each document: (id, text without repeated runs, n_lines, n_deleted).
+    """For each document: (id, text without repeated runs, n_lines, n_deleted), and the columns ``carry``.
 
     Lines are equal if they have the same words, whatever their case (A-Z) and
     white space; lines without words are passed over, and go only with a run
@@ -149,9 +151,11 @@ def without_repeated_lines(
     checkpoint_root(docs.sparkSession)
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
     text = F.col(text_col)
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("version"))
+    carried = F.struct(*carry) if carry else F.struct(F.lit(0).alias("none"))
+    carried_type = docs.select(carried.alias("c")).schema[0].dataType.simpleString()
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("version"), carried.alias("carried"))
     columns = f"id {id_type}, version long, lines array<long>, numbers array<int>, prints array<long>, places array<int>"
-    found = texts.mapInArrow(_fingerprints(gram, window, long_line), columns).checkpoint()
+    found = texts.drop("carried").mapInArrow(_fingerprints(gram, window, long_line), columns).checkpoint()
     key = ["id", "version"]
     prints = (
         found.where("id is not null")
@@ -183,7 +187,7 @@ def without_repeated_lines(
     )
     return (
         texts.join(runs, key, "left")
-        .select("id", "text", "runs")
-        .mapInArrow(_delete, f"id {id_type}, text string, n_lines int, n_deleted int")
-        .withColumnRenamed("id", id_col)
+        .select("id", "text", "runs", "carried")
+        .mapInArrow(_delete, f"id {id_type}, text string, n_lines int, n_deleted int, carried {carried_type}")
+        .select(F.col("id").alias(id_col), F.col("text").alias(text_col), "n_lines", "n_deleted", *(F.col(f"carried.{c}") for c in carry))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.deploy import ship_package
-from ledgerline.llm import decontaminate, exact_dedup, jaccard_join, language, line_dedup, packing
+from ledgerline.llm import decontaminate, exact_dedup, jaccard_join, language, lattice, line_dedup, packing, passages, quality, url_rules
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,31 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = language.remainder("doc_id", 4) == 2
     found = language.identify(docs, language.fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labels."""
+    docs = _table(spark, folder, "documents")
+    held_out = language.remainder("doc_id", 5) == 0
+    machine = quality.fit(docs, _table(spark, folder, "labels").where(~held_out))
+    return quality.score(docs, machine).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return url_rules.judge_urls(_table(spark, folder, "pages"))
+
+
+def text_probabilities(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Probability of every document, by a model learned from six sevenths of them."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    held_out = language.remainder("doc_id", 7) == 2
+    found = lattice.text_probabilities(_table(spark, folder, "documents"), ~held_out, tokenizer)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with earlier ones."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
