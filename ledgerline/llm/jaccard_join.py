@@ -29,6 +29,8 @@ from ledgerline.workspace import checkpoint_root
 
 #: Least shingles of a set that the first filter looks at.
 _SAMPLE = 48
+#: Bits of the parity map that bounds how many shingles two sets can share.
+_PARITY = 256
 
 
 def shingle_sets(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +167,11 @@ def id_filter(ids: DataFrame, bits: int) -> np.ndarray:
 
 
 def _whole_sets(k: int, wanted) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (set, shingles) of the documents whose id the bitmap has."""
+    """Rows (set, shingles, parity) of the documents whose id the bitmap has.
+
+    Each shingle flips one bit of the parity map, so two sets differ in at
+    least as many shingles as their maps do in bits.
+    """
 
     def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,8 +179,12 @@ def _whole_sets(k: int, wanted) -> Callable[[Iterable[pa.RecordBatch]], Iterator
             on = (wanted.value[bit // 32] >> (bit % 32).astype(np.uint32)) & np.uint32(1)
             for piece in w.pieces(batch.filter(pa.array(on.astype(bool))), "text"):
                 hashes, begins = shingle_sets(piece.column("text"), k)
+                bit = np.repeat(np.arange(piece.num_rows) * _PARITY, np.diff(begins)) + (hashes % np.uint64(_PARITY)).astype(np.int64)
+                odd = np.bincount(bit, minlength=piece.num_rows * _PARITY) & 1
+                parity = np.packbits(odd.astype(np.uint8)).view(np.int64)
+                lists = [(hashes.view(np.int64), begins), (parity, np.arange(piece.num_rows + 1) * (_PARITY // 64))]
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("id"), w.list_array(hashes.view(np.int64), begins)], names=["set", "shingles"]
+                    [piece.column("id"), *(w.list_array(*x) for x in lists)], names=["set", "shingles", "parity"]
                 )
 
     return whole
@@ -201,22 +211,28 @@ def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     # What is still apart: members outside a list's largest component, with all of the list that is not in theirs.
     labels = connected_components(lists.select(F.col("set").alias("node")).distinct(), near)
-    labelled = lists.join(labels.withColumnRenamed("node", "set"), "set").checkpoint()
+    labelled = lists.join(labels.withColumnRenamed("node", "set"), "set")
     largest = (
         labelled.groupBy("token", "component")
         .count()
         .groupBy("token")
         .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count(F.lit(1)).alias("components"))
         .where("components > 1")
+        .drop("components")
     )
-    outside = labelled.join(largest, "token").where("component != largest").drop("largest", "components")
-    others = labelled.select(
-        "token", *(F.col(c).alias(f"other{x}") for c, x in (("set", ""), ("n", "_n"), ("rank", "_rank"), ("component", "_component")))
+    mixed = labelled.join(largest, "token").join(sets.select("set", "parity"), "set").checkpoint()
+    outside = mixed.where("component != largest")
+    others = mixed.select("token", *(F.col(c).alias(f"other_{c}") for c in ("n", "rank", "component", "parity")), F.col("set").alias("other"))
+    share = F.ceil(percent * (F.col("n") + F.col("other_n")) / (100 + percent))
+    bits = lambda i: F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("other_parity")[i]))
+    possible = (
+        (F.col("component") != F.col("other_component"))
+        # At the first shingle two sets share, all before it are in one of them only.
+        & (F.col("n") - F.col("rank") + 1 >= share)
+        & (F.col("other_n") - F.col("other_rank") + 1 >= share)
+        & (sum(bits(i) for i in range(_PARITY // 64)) <= F.col("n") + F.col("other_n") - 2 * share)
     )
-    # At the first shingle two similar sets share, the ones before it are in one of them only.
-    may_differ = F.col("n") + F.col("other_n") - 2 * F.ceil(percent * (F.col("n") + F.col("other_n")) / (100 + percent))
-    apart = (F.col("component") != F.col("other_component")) & (F.col("rank") + F.col("other_rank") - 2 <= may_differ)
-    rest = outside.join(others, "token").where(apart & nearly).select(*ordered).distinct().join(tried, ["a", "b"], "left_anti")
+    rest = outside.join(others, "token").where(possible & nearly).select(*ordered).distinct().join(tried, ["a", "b"], "left_anti")
     return near.unionByName(_similar(rest, sets, percent))
 
 
@@ -250,7 +266,7 @@ def jaccard_components(
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     keys = ["n", "key_a", "key_b"]
-    summaries = texts.mapInArrow(_summaries(k), f"id {id_type}, n long, key_a long, key_b long, sample array<long>").checkpoint()
+    summaries = texts.mapInArrow(_summaries(k), f"id {id_type}, n long, key_a long, key_b long, sample array<long>")
     sets = (
         summaries.where("n > 0 and id is not null")
         .groupBy(*keys)
@@ -291,7 +307,7 @@ def jaccard_components(
     bit = F.pmod(F.xxhash64("id"), F.lit(filter_bits)).alias("bit")
     whole = (
         texts.select("id", "text", bit)
-        .mapInArrow(_whole_sets(k, wanted), f"set {id_type}, shingles array<long>")
+        .mapInArrow(_whole_sets(k, wanted), f"set {id_type}, shingles array<long>, parity array<long>")
         .join(likely, "set")
         .where(F.size("shingles") == F.col("n"))
         .checkpoint()
@@ -299,10 +315,10 @@ def jaccard_components(
     tokens = whole.select("set", "n", F.col("n").alias("m"), need.alias("need"), F.explode("shingles").alias("token"))
     lists = _rare_shingles(tokens).checkpoint()
 
-    members = summaries.select("id", *keys).join(sets.select("set", *keys), keys, "left")
+    members = summaries.select("id", *keys).join(sets.select("set", *keys), keys, "left").checkpoint()
     repeated = members.groupBy("id").agg(F.min("set").alias("b"), F.max("set").alias("top")).where("b < top")
     one_id = members.join(repeated, "id").select(F.col("set").alias("a"), "b")
-    links = small.unionByName(_links(lists, whole.select("set", "shingles"), percent)).unionByName(one_id)
+    links = small.unionByName(_links(lists, whole, percent)).unionByName(one_id)
     linked = connected_components(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), links)
     return members.join(linked.withColumnRenamed("node", "set"), "set", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "set", "id").alias("component_id")
