@@ -17,7 +17,7 @@ from ledgerline.functions.prices import _col
 
 END_DATE_KEY = "Date_End_contrat"
 # yyyy-MM-dd HH:mm:ss with two-digit fields and a 24-hour clock.
-_DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 # Each MetaTransaction entry; ``produit`` stays raw text because it is a
 # list in most records and a lone string in others.
@@ -69,11 +69,17 @@ def date_failure_reason(metadata: Column | str = "MetaData") -> Column:
     )
 
 
+def _ends_once(m: Column) -> Column:
+    """Whether the text ends with a closing brace, and is no chain of several objects."""
+    chained = m.rlike(r"\}\s*\{") & (F.size(F.from_json(F.concat(F.lit("["), m, F.lit("]")), "array<string>")) != 1)
+    return m.rlike(r"\}\s*$") & ~F.coalesce(chained, F.lit(True))
+
+
 def is_json_object(metadata: Column | str = "MetaData") -> Column:
     """True when the text is one complete JSON object."""
     m = _col(metadata)
     return F.coalesce(
-        F.json_object_keys(m).isNotNull() & m.rlike(r"\}\s*$"), F.lit(False)
+        F.json_object_keys(m).isNotNull() & _ends_once(m), F.lit(False)
     )
 
 
@@ -87,7 +93,7 @@ def parsed_metadata(metadata: Column | str = "MetaData") -> Column:
     """
     m = _col(metadata)
     doc = F.from_json(m, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    ok = doc.isNotNull() & doc.getField(_CORRUPT).isNull() & m.rlike(r"\}\s*$")
+    ok = doc.isNotNull() & doc.getField(_CORRUPT).isNull() & _ends_once(m)
     return F.when(ok, doc.getField("MetaTransaction"))
 
 
@@ -125,9 +131,8 @@ def products_expr(entries: Column | str = "entries") -> Column:
 
     def items(entry: Column) -> Column:
         raw = entry.getField("produit")
-        return F.when(raw.startswith("["), F.from_json(raw, "array<string>")).otherwise(
-            F.array(raw)
-        )
+        listed = F.when(raw.startswith("["), F.from_json(raw, "array<string>"))
+        return F.coalesce(listed, F.array(raw))
 
     flat = F.flatten(F.transform(e, items))
     trimmed = F.transform(flat, _trim_space)

@@ -35,9 +35,15 @@ from ledgerline.operators.report import contract_report
 
 
 def money_sum(c: Column | str) -> Column:
-    """Exact sum of two-decimal amounts, returned as a double; NULL when none."""
+    """Sum of two-decimal amounts as a double; NULL when none.
+
+    Exact but for amounts of 1e36 and more, which are added as doubles.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.try_cast("decimal(38,2)")).cast("double")
+    amount = col.try_cast("decimal(38,2)")
+    exact = F.sum(amount).cast("double")
+    huge = F.sum(F.when(amount.isNull(), col))
+    return F.coalesce(exact + huge, exact, huge)
 
 
 def with_city_and_type(df: DataFrame, metadata: str = "MetaData") -> DataFrame:
@@ -203,7 +209,7 @@ def top_clients_by_ttc(records: DataFrame, k: int = 10) -> DataFrame:
 def clients_multiple_cities(records: DataFrame) -> DataFrame:
     """Clients whose records name two or more distinct cities."""
     # NULL cities stay in the distinct pairs and are skipped by collect_list,
-    # so no filter on the parsed city is pushed below the input spread.
+    # so no filter on the parsed city makes the scan parse twice.
     pairs = with_city_and_type(records.select("Id_Client", "MetaData")).select("Id_Client", "city").distinct()
     return (
         pairs.groupBy("Id_Client")
@@ -216,7 +222,7 @@ def clients_multiple_cities(records: DataFrame) -> DataFrame:
 
 def arrival_daily_counts(records: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
     """Per arrival day and source kind: rows, distinct clients, late rows."""
-    late = (F.unix_timestamp("received_at") - F.unix_timestamp("sent_at")) > late_after_hours * 3600
+    late = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("received_at")) > late_after_hours * 3_600_000_000
     return records.groupBy(F.to_date("received_at").alias("day"), "source_kind").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("Id_Client").alias("clients"),
@@ -226,7 +232,7 @@ def arrival_daily_counts(records: DataFrame, late_after_hours: float = 24.0) ->
 
 def late_arrivals(records: DataFrame, threshold_hours: float = 24.0) -> DataFrame:
     """Records received more than ``threshold_hours`` after they were sent."""
-    delay = (F.unix_timestamp("received_at") - F.unix_timestamp("sent_at")).cast("double") / 3600.0
+    delay = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("received_at")) / 1e6 / 3600.0
     return (
         records.select("Id_Client", "source_file", "sent_at", "received_at")
         .withColumn("delay_hours", delay)

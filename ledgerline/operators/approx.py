@@ -54,7 +54,7 @@ def approx_ttc_quantiles(records: DataFrame, accuracy: int = 1000) -> DataFrame:
         "product_type", price_incl_tax_expr().alias("TTC")
     )
     # NULL prices are skipped by the aggregates themselves (no row filter on
-    # the parsed price, which would be pushed below the input spread).
+    # the parsed price, which would run the parse twice).
     q = F.percentile_approx("TTC", [0.5, 0.9, 0.99], accuracy)
     return (
         base.groupBy("product_type")

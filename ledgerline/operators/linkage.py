@@ -61,7 +61,7 @@ def star_edges(members: DataFrame, key_cols: list[str], node: str = "node") -> D
     return pairs.join(least, key_cols).select(F.col(node).alias("a"), F.col("_root").alias("b"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node (column ``node``) with the least node of its component.
 
     ``edges`` has columns ``a`` and ``b``. Returns (node, component).
@@ -70,7 +70,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     checkpoint_root(spark)
     current = _canonical(edges).checkpoint()
     size = current.count()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         # Both are sets of distinct edges: equal sizes plus an intersection of
         # that size means equal sets (one join instead of two set differences).
@@ -79,8 +79,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         current, size = nxt, nxt_size
         if same:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # At convergence each component is a star centred on its least node.
     roots = current.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component"))
     return nodes.select("node").join(roots, "node", "left").select(

@@ -5,75 +5,96 @@ record. Each client has leaves ``Id_Client`` and ``HTT_TVA`` and one or more
 ``MetaData`` subtrees of ``MetaTransaction`` blocks with leaves ``Ville``,
 ``Date_End_contrat``, ``TypeProd`` and repeated ``produit``.
 
-Parsing uses Spark's ``from_xml`` with an explicit schema in which every
-leaf is an array of strings: repeated tags are gathered in document order,
-leaf text is trimmed, attributes, namespace prefixes and text between child
-tags are ignored, and a document that is not well formed is flagged
-instead of failing the job.
+Documents are parsed whole with a strict parser, in batches of an Arrow UDF:
+Spark's own XML functions keep only the tags of a given schema, lose the order
+of different tags, and accept text after the root. Here every leaf tag of a
+block is kept, in document order, and a document that is not well formed is
+flagged instead of failing the job. Leaf text is trimmed; attributes, namespace
+prefixes and text between child tags are ignored.
 """
 
 from __future__ import annotations
 
+import json
+from xml.parsers import expat
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LEAF = "array<string>"
-# Leaf tags of a MetaTransaction block, in the order they are written to
-# JSON; every one of them may repeat.
-BLOCK_LEAVES = ("Ville", "Date_End_contrat", "Old_Date_End_contrat", "TypeProd", "produit", "Remarque")
-SINGLE_LEAVES = ("Ville", "Date_End_contrat", "TypeProd")
-_BLOCK = ",".join(f"{leaf}:{_LEAF}" for leaf in BLOCK_LEAVES)
-CLIENT_SCHEMA = (
-    f"struct<Id_Client:{_LEAF},HTT_TVA:{_LEAF},"
-    f"MetaData:array<struct<MetaTransaction:array<struct<{_BLOCK}>>>>>"
-)
-_CORRUPT = "_corrupt_record"
-XML_OPTIONS = {
-    "excludeAttribute": "true",
-    "ignoreNamespace": "true",
-    "ignoreSurroundingSpaces": "true",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-}
-
-
-def document_schema(row_tag: str = "Client") -> str:
-    """from_xml schema of a whole document: the root's ``row_tag`` children."""
-    return f"{row_tag} array<{CLIENT_SCHEMA}>, {_CORRUPT} string"
+from ledgerline.deploy import ship_package
 
+_BLOCK = "struct<Ville:string,Date_End_contrat:string,TypeProd:string,produit:array<string>>"
+_CLIENT = f"struct<Id_Client:array<string>,HTT_TVA:array<string>,MetaData:array<array<{_BLOCK}>>>"
+_PARSED = f"array<struct<client:{_CLIENT},metadata_json:string,metadata_lists:string>>"
 
-def parse_documents(df: DataFrame, body: str = "body", row_tag: str = "Client") -> DataFrame:
-    """Add ``_doc`` (parsed document) and ``parsed_ok`` for an XML text column."""
-    doc = F.from_xml(F.col(body), document_schema(row_tag), XML_OPTIONS)
-    return df.withColumn("_doc", doc).withColumn(
-        "parsed_ok", F.col("_doc").isNotNull() & F.col(f"_doc.{_CORRUPT}").isNull()
-    )
 
+def _tree(body: str) -> tuple[str, list, list[str]]:
+    """The root element as (local name, child elements, texts); an ``ExpatError`` if not well formed."""
+    top: tuple[str, list, list[str]] = ("", [], [])
+    path = [top]
 
-def _empty_strings() -> Column:
-    return F.array().cast("array<string>")
+    def start(name: str, _attributes: dict) -> None:
+        element = (name.rpartition(":")[2], [], [])
+        path[-1][1].append(element)
+        path.append(element)
 
+    parser = expat.ParserCreate(encoding="utf-8")
+    parser.StartElementHandler = start
+    parser.EndElementHandler = lambda _name: path.pop()
+    parser.CharacterDataHandler = lambda text: path[-1][2].append(text)
+    parser.Parse(body.encode(), True)
+    return top[1][0]
 
-def _block_struct(block: Column) -> Column:
-    fields = [F.get(block.getField(leaf), 0).alias(leaf) for leaf in SINGLE_LEAVES]
-    fields.append(F.coalesce(block.getField("produit"), _empty_strings()).alias("produit"))
-    return F.struct(*fields)
 
+def _leaves(element: tuple) -> dict[str, list[str]]:
+    """Trimmed texts of the element's children by tag, tags in order of their first occurrence."""
+    out: dict[str, list[str]] = {}
+    for name, _children, texts in element[1]:
+        out.setdefault(name, []).append("".join(texts).strip())
+    return out
+
+
+def _client(element: tuple) -> dict:
+    texts = _leaves(element)
+    subtrees = [
+        [_leaves(block) for block in child[1] if block[0] == "MetaTransaction"] for child in element[1] if child[0] == "MetaData"
+    ]
+    first = lambda block, tag: block.get(tag, [None])[0]
+    blocks = [
+        [{t: first(b, t) for t in ("Ville", "Date_End_contrat", "TypeProd")} | {"produit": b.get("produit", [])} for b in subtree]
+        for subtree in subtrees
+    ]
+    lists = single = None
+    if subtrees:
+        text = lambda blocks: json.dumps({"MetaTransaction": blocks}, ensure_ascii=False, separators=(",", ":"))
+        lists = text(subtrees[-1])
+        single = text([{tag: v[0] if len(v) == 1 else v for tag, v in block.items()} for block in subtrees[-1]])
+    client = {"Id_Client": texts.get("Id_Client", []), "HTT_TVA": texts.get("HTT_TVA", []), "MetaData": blocks}
+    return {"client": client, "metadata_json": single, "metadata_lists": lists}
 
-def client_struct(client: Column) -> Column:
-    """Client as arrays of leaf texts and an array of MetaData block lists."""
-    metadata = F.transform(
-        F.coalesce(client.getField("MetaData"), F.array().cast(f"array<struct<MetaTransaction:array<struct<{_BLOCK}>>>>")),
-        lambda md: F.transform(
-            F.coalesce(md.getField("MetaTransaction"), F.array().cast(f"array<struct<{_BLOCK}>>")),
-            _block_struct,
-        ),
-    )
-    return F.struct(
-        F.coalesce(client.getField("Id_Client"), _empty_strings()).alias("Id_Client"),
-        F.coalesce(client.getField("HTT_TVA"), _empty_strings()).alias("HTT_TVA"),
-        metadata.alias("MetaData"),
-    )
+
+def _parser(row_tag: str):
+    def parse(bodies: pd.Series) -> pd.Series:
+        out = []
+        for body in bodies:
+            try:
+                out.append(None if body is None else [_client(x) for x in _tree(body)[1] if x[0] == row_tag])
+            except expat.ExpatError:
+                out.append(None)
+        return pd.Series(out, dtype=object)
+
+    return F.pandas_udf(parse, _PARSED).asNondeterministic()  # so that no filter runs the parser again
+
+
+def parse_documents(df: DataFrame, body: str = "body", row_tag: str = "Client") -> DataFrame:
+    """Add ``_doc`` (the root's ``row_tag`` children) and ``parsed_ok`` for an XML text column."""
+    ship_package(df.sparkSession)
+    return df.withColumn("_doc", _parser(row_tag)(F.col(body))).withColumn("parsed_ok", F.col("_doc").isNotNull())
+
+
+def _empty_strings() -> Column:
+    return F.array().cast("array<string>")
 
 
 def xml_parse_column(df: DataFrame, body: str = "body", key: str = "file_id", row_tag: str = "Client") -> DataFrame:
@@ -82,11 +103,7 @@ def xml_parse_column(df: DataFrame, body: str = "body", key: str = "file_id", ro
     ``clients`` is NULL when the document is not well formed, and empty for
     an empty root.
     """
-    parsed = parse_documents(df, body, row_tag)
-    clients = F.transform(
-        F.coalesce(F.col(f"_doc.{row_tag}"), F.array().cast(f"array<{CLIENT_SCHEMA}>")), client_struct
-    )
-    return parsed.select(key, "parsed_ok", F.when(F.col("parsed_ok"), clients).alias("clients"))
+    return parse_documents(df, body, row_tag).select(key, "parsed_ok", F.col("_doc.client").alias("clients"))
 
 
 def xml_explode_records(parsed: DataFrame, key: str = "file_id") -> DataFrame:
@@ -127,70 +144,34 @@ def xml_repeated_tags(rows: DataFrame, key: str = "file_id") -> DataFrame:
     )
 
 
-def _json_string(text: Column) -> Column:
-    """``text`` as a JSON string literal (quoted and escaped)."""
-    return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
-
-
-def _member(name: str, values: Column, collapse_singletons: bool) -> Column:
-    key = F.lit(f'"{name}":')
-    n = F.coalesce(F.size(values), F.lit(0))
-    if not collapse_singletons:
-        return F.when(n > 0, F.concat(key, F.to_json(values)))
-    return F.when(n == 1, F.concat(key, _json_string(F.get(values, 0)))).when(
-        n > 1, F.concat(key, F.to_json(values))
+def raw_clients(parsed: DataFrame, key: str = "file_id") -> DataFrame:
+    """(key, position, client, metadata_json, metadata_lists) for each client of well-formed documents."""
+    return (
+        parsed.where("parsed_ok")
+        .select(key, F.posexplode("_doc").alias("_pos", "_record"))
+        .select(key, (F.col("_pos") + 1).cast("int").alias("position"), "_record.*")
     )
 
 
-def _raw_block_json(block: Column, collapse_singletons: bool = True) -> Column:
-    members = [_member(leaf, block.getField(leaf), collapse_singletons) for leaf in BLOCK_LEAVES]
-    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
-
-
-def metadata_json(subtree: Column, collapse_singletons: bool = True) -> Column:
-    """Compact JSON text ``{"MetaTransaction":[...]}`` of one MetaData subtree.
+def nested_to_json(clients: DataFrame, key: str = "file_id", collapse_singletons: bool = True) -> DataFrame:
+    """(key, position, metadata_json) for each client of ``raw_clients``.
 
-    Blocks keep document order; a leaf tag seen once in a block is a string,
-    a repeated one an array of strings (with ``collapse_singletons=False``
-    every leaf is an array, which suits readers that parse with an array
-    schema). ``subtree`` is a list of blocks whose leaves are arrays of
-    texts (the raw parse). NULL in, NULL out.
+    The compact JSON text ``{"MetaTransaction":[...]}`` of the last MetaData
+    subtree, NULL when there is none. Blocks keep document order and have all
+    their leaf tags; one seen once in a block is a string, a repeated one an
+    array of strings (with ``collapse_singletons=False`` every leaf is an
+    array, which suits readers that parse with an array schema).
     """
-    blocks = F.array_join(
-        F.transform(subtree, lambda b: _raw_block_json(b, collapse_singletons)), ","
-    )
-    return F.when(
-        subtree.isNotNull(), F.concat(F.lit('{"MetaTransaction":['), blocks, F.lit("]}"))
-    )
-
-
-def raw_clients(parsed: DataFrame, key: str = "file_id", row_tag: str = "Client") -> DataFrame:
-    """(key, position, client) from the raw parse, leaves still arrays."""
-    return parsed.where("parsed_ok").select(
-        key, F.posexplode(F.col(f"_doc.{row_tag}")).alias("_pos", "client")
-    ).select(key, (F.col("_pos") + 1).cast("int").alias("position"), "client")
-
-
-def _raw_metadata_json(client: Column, collapse_singletons: bool = True) -> Column:
-    md = F.try_element_at(client.getField("MetaData"), F.lit(-1))
-    blocks = F.coalesce(md.getField("MetaTransaction"), F.array().cast(f"array<struct<{_BLOCK}>>"))
-    return F.when(md.isNotNull(), metadata_json(blocks, collapse_singletons))
-
-
-def nested_to_json(clients: DataFrame, key: str = "file_id", collapse_singletons: bool = True) -> DataFrame:
-    """(key, position, metadata_json) for each client of ``raw_clients``."""
-    return clients.select(
-        key, "position", _raw_metadata_json(F.col("client"), collapse_singletons).alias("metadata_json")
-    )
+    text = "metadata_json" if collapse_singletons else "metadata_lists"
+    return clients.select(key, "position", F.col(text).alias("metadata_json"))
 
 
 def flatten_record(clients: DataFrame, key: str | None = "file_id") -> DataFrame:
     """One text per field: first Id_Client and HTT_TVA, JSON of the last MetaData."""
-    c = F.col("client")
-    cols = [
-        F.get(c.getField("Id_Client"), 0).alias("Id_Client"),
-        F.get(c.getField("HTT_TVA"), 0).alias("HTT_TVA"),
-        _raw_metadata_json(c).alias("MetaData"),
-    ]
     keep = [key, "position"] if key else []
-    return clients.select(*keep, *cols)
+    return clients.select(
+        *keep,
+        F.get("client.Id_Client", 0).alias("Id_Client"),
+        F.get("client.HTT_TVA", 0).alias("HTT_TVA"),
+        F.col("metadata_json").alias("MetaData"),
+    )

@@ -98,14 +98,14 @@ def read_xml_documents(spark: SparkSession, path: str, row_tag: str = "Client")
     return parse_documents(read_whole_files(spark, path), "body", row_tag).drop("body")
 
 
-def xml_records(parsed: DataFrame, row_tag: str = "Client", key: str = "file_name") -> DataFrame:
+def xml_records(parsed: DataFrame, key: str = "file_name") -> DataFrame:
     """Flat client records of well-formed parsed documents.
 
     (key, position, Id_Client, HTT_TVA, MetaData): the first text of each
     leaf ('' when empty, NULL when absent) and the JSON text of the last
     MetaData subtree.
     """
-    return flatten_record(raw_clients(parsed, key, row_tag), key)
+    return flatten_record(raw_clients(parsed, key), key)
 
 
 def read_xml(
@@ -118,7 +118,7 @@ def read_xml(
     second result as (file_name, file_path).
     """
     parsed = read_xml_documents(spark, path, row_tag)
-    records = xml_records(parsed, row_tag, "file_name")
+    records = xml_records(parsed, "file_name")
     cols = CONTRACT_FIELDS if not file_column else [*CONTRACT_FIELDS, F.col("file_name").alias(file_column)]
     bad = parsed.where(~F.col("parsed_ok")).select("file_name", "file_path")
     return records.select(*cols), bad

@@ -25,7 +25,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Replace the whole folder, whatever the session's overwrite mode.
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.parquet(path)
     reader = df.sparkSession.read
     if partition_by:

@@ -46,7 +46,7 @@ def _source_stream(spark: SparkSession, cfg: SourceConfig, root: str | None, max
         files = reader.text(path, wholetext=True).select(
             F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body")
         )
-        df = flatten_record(raw_clients(parse_documents(files, "body", cfg.row_tag), "file_name", cfg.row_tag), "file_name")
+        df = flatten_record(raw_clients(parse_documents(files, "body", cfg.row_tag), "file_name"), "file_name")
     return df.select(F.lit(cfg.kind).alias("source_kind"), "file_name", "Id_Client", "HTT_TVA", "MetaData")
 
 

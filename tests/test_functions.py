@@ -178,3 +178,20 @@ def test_filter_client_by_text_or_number(spark):
     df = spark.createDataFrame([("0010001",), (" 10001 ",), ("10001",), ("10001.5",), ("x",)], "Id_Client string")
     assert sorted(r.Id_Client for r in filter_client(df, 10001).collect()) == [" 10001 ", "0010001", "10001"]
     assert [r.Id_Client for r in filter_client(df, "10001").collect()] == ["10001"]
+
+
+def test_text_that_only_looks_right(spark):
+    """Made-up metadata: chained objects, a product that starts like a list, a date followed by a line feed."""
+    from ledgerline.functions.metadata import end_date_text, is_json_object, parsed_metadata, products_expr
+
+    rows = [
+        (1, '{"a":1}{"b":2}'),
+        (2, '{"MetaTransaction":[{"produit":"[promo] lait"},{"produit":["a","}{"]}]}'),
+        (3, '{"Date_End_contrat":"2025-01-01 00:00:00\n"}'),
+    ]
+    df = spark.createDataFrame(rows, "id int, MetaData string")
+    out = df.select("id", is_json_object().alias("ok"), products_expr(parsed_metadata()).alias("p"), end_date_text().alias("d"))
+    found = {r.id: r for r in out.collect()}
+    assert not found[1].ok and found[2].ok
+    assert found[2].p == ["[promo] lait", "a", "}{"]
+    assert found[3].d is None

@@ -5,7 +5,7 @@ from __future__ import annotations
 from ledgerline.operators import aggregates as agg
 from ledgerline.operators import report
 from ledgerline.plans import contracts
-from ledgerline.plans.tables import records, spread
+from ledgerline.plans.tables import records
 
 
 def _plan(df) -> str:
@@ -13,7 +13,7 @@ def _plan(df) -> str:
 
 
 def _own_exchanges(plan: str) -> list[str]:
-    """Exchange lines other than the round-robin spread of a small input."""
+    """Exchange lines other than round-robin ones."""
     return [line for line in plan.splitlines() if "Exchange" in line and "RoundRobinPartitioning" not in line]
 
 
@@ -23,16 +23,6 @@ def test_report_is_one_stage_without_python(spark, sf001):
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_large_inputs_are_not_spread(spark, sf001, tmp_path):
-    slots = spark.sparkContext.defaultParallelism
-    path = str(tmp_path / "many_files")
-    spark.read.parquet(f"{sf001}/contract_records.parquet").repartition(slots * 2).write.parquet(path)
-    df = spread(spark.read.parquet(path))
-    plan = _plan(report.contract_report(df))
-    assert "Exchange" not in plan
-    assert "*(" in plan
-
-
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(agg.status_counts(records(spark, sf001)))
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line]

@@ -34,6 +34,13 @@ EDGE_DOCS = [
     (2, "<Clients>\n</Clients>"),
     (3, "<Clients><Client><Id_Client>1</Id_Client></Clients>"),
     (4, "<Clients><Client><Id_Client>1</Id_Client></Client><Client><Id_Client>2</Id_Client>"),
+    (
+        5,
+        "<Clients><Client><MetaData><MetaTransaction><Old_Date_End_contrat>2019-01-01 00:00:00</Old_Date_End_contrat>"
+        "<Segment>gold</Segment><Date_End_contrat>2030-01-01 00:00:00</Date_End_contrat></MetaTransaction></MetaData></Client></Clients>",
+    ),
+    (6, "<Clients><Client/></Clients> text after the root"),
+    (7, "<Clients><Client/></Clients><Clients><Client/></Clients>"),
 ]
 
 
@@ -129,3 +136,11 @@ def test_json_without_collapsing_singletons(spark):
     third = json.loads(rows[2].metadata_json)
     assert third == {"MetaTransaction": [{"TypeProd": ["T"], "produit": ["solo"]}]}
     assert rows[1].metadata_json is None
+
+
+def test_every_leaf_tag_in_document_order(spark):
+    df = spark.createDataFrame([d for d in EDGE_DOCS if d[0] > 4], "file_id bigint, body string")
+    parsed = nested.parse_documents(df)
+    assert {r.file_id: r.parsed_ok for r in parsed.collect()} == {5: True, 6: False, 7: False}
+    text = nested.flatten_record(nested.raw_clients(parsed)).first().MetaData
+    assert list(json.loads(text)["MetaTransaction"][0]) == ["Old_Date_End_contrat", "Segment", "Date_End_contrat"]
