@@ -18,7 +18,7 @@ from ledgerline.plans.tables import EXPECTED_VALUES, read_table, records
 from ledgerline.functions import metadata_value
 from ledgerline.deploy import ship_package
 from ledgerline.sources.sinks import write_table
-from ledgerline.workspace import new_work_dir
+from ledgerline.workspace import latest_complete_version, new_work_dir, version_path
 
 REPORT_COLUMNS = [
     "Id_Client",
@@ -261,38 +261,21 @@ def record_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_contract_upsert(
-    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, state: str | None = None, batches: int = 2
+    spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, state: str | None = None
 ) -> DataFrame:
     """Merge the records into a current-state table keyed by Id_Client.
 
-    The records are merged in ``batches`` slices of arrival time, each
-    slice producing a new version of the state table (inserting new
-    clients, replacing a client's row only with a later record). Returns
-    the report columns of the final state.
+    ``state`` is the table's folder, by default a new one. Each call reads its
+    latest complete version and writes the next: new clients are inserted, and
+    a client's row is replaced only by a later record, so merging the same
+    records again changes nothing. Returns the report columns of the new state.
     """
-    state_root = _out(spark, state, "current_contracts")
-    recs = records(spark, tables_dir)
-    arrival = F.unix_micros(F.col("received_at").cast("timestamp"))
-    current = None
-    for version, (lo, hi) in enumerate(_cuts(recs, arrival, batches)):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (arrival >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (arrival < F.lit(hi))
-        merged = rec.merge_current_contracts(current, recs.where(cond))
-        current = write_table(merged, f"{state_root}/v{version:05d}")
-    return rec.current_contract_report(current, as_of)
-
-
-def _cuts(df: DataFrame, key, batches: int):
-    """``batches`` half-open ranges of ``key`` that together cover every row."""
-    if batches <= 1:
-        return [(None, None)]
-    qs = [i / batches for i in range(1, batches)]
-    edges = sorted({int(e) for e in df.select(key.alias("_k")).approxQuantile("_k", qs, 0.01)})
-    points = [None, *edges, None]
-    return list(zip(points[:-1], points[1:]))
+    root = _out(spark, state, "current_contracts")
+    version = latest_complete_version(spark, root)
+    current = None if version is None else spark.read.parquet(version_path(root, version))
+    merged = rec.merge_current_contracts(current, records(spark, tables_dir))
+    written = write_table(merged, version_path(root, 0 if version is None else version + 1))
+    return rec.current_contract_report(written, as_of)
 
 
 # --- checks --------------------------------------------------------------------------
