@@ -119,11 +119,14 @@ def stratified_status_sample(
 ) -> DataFrame:
     """Bernoulli sample of report rows with the same fraction per status.
 
-    Uses Spark's stratified ``sampleBy``: each row is kept independently with
-    probability ``fraction``; the same seed and input give the same rows.
+    ``records`` are read from Parquet files. Each row is drawn by a hash of
+    the seed, its file and its place there, so the same seed and files give
+    the same rows however the files are split into tasks. The draw comes
+    before the report, which is then computed for the drawn rows only.
     """
-    report = contract_report(records, as_of)
-    sample = report.sampleBy("Contrat_Status", {"Active": fraction, "Expired": fraction}, seed)
-    return sample.select(
+    steps = 1 << 40
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    drawn = records.where(F.pmod(place, F.lit(steps)) < int(fraction * steps))
+    return contract_report(drawn, as_of).select(
         "Id_Client", "HTT_TVA", "TTC", "Date_End_contrat", "Contrat_Status", "source_file", "received_at"
     )

@@ -133,7 +133,9 @@ def product_type_classifier(records: DataFrame, split_at: str = "2024-11-01") ->
     )
 
 
-def ttc_anomaly_scores(records: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
+def ttc_anomaly_scores(
+    records: DataFrame, threshold: float = 3.5, accuracy: int = 10000, least_spread: float = 0.01
+) -> DataFrame:
     """Robust z-score of each contract's TTC within its (product type, city, tax rate) group.
 
     score = |TTC - median| / (IQR / 1.349), where the interquartile range
@@ -141,9 +143,11 @@ def ttc_anomaly_scores(records: DataFrame, threshold: float = 3.5, accuracy: int
     ignores outliers. The median and quartiles come from one bounded-memory
     quantile sketch per group (``percentile_approx``), built map-side, so a
     huge group never has to fit in one task and the records are read twice
-    (statistics, then scores) rather than once per statistic. A group whose
-    IQR is 0 scores 0 for rows at the median and NULL otherwise; rows
-    without TTC score NULL. ``is_anomaly`` flags score > ``threshold``.
+    (statistics, then scores) rather than once per statistic. The
+    estimated deviation is at least ``least_spread`` of the median, and at
+    least one cent, so a price that departs from a group with one common price
+    still gets a score. Rows without TTC score NULL. ``is_anomaly`` flags
+    score > ``threshold``.
     """
     entries = parsed_metadata("MetaData")
     base = records.select(
@@ -172,7 +176,7 @@ def ttc_anomaly_scores(records: DataFrame, threshold: float = 3.5, accuracy: int
     cond = [base[k].eqNullSafe(stats[k]) for k in keys]
     joined = base.join(stats, cond, "left").select(base["*"], "median_ttc", "iqr_ttc", "group_rows")
     dev = F.abs(F.col("TTC") - F.col("median_ttc"))
-    score = F.when(F.col("iqr_ttc") > 0, dev / (F.col("iqr_ttc") / F.lit(1.349))).when(dev == 0, F.lit(0.0))
-    return joined.withColumn("score", score).withColumn(
+    spread = F.greatest(F.col("iqr_ttc") / 1.349, F.abs("median_ttc") * least_spread, F.lit(0.01))
+    return joined.withColumn("score", dev / spread).withColumn(
         "is_anomaly", F.coalesce(F.col("score") > threshold, F.lit(False))
     )

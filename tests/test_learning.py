@@ -50,9 +50,19 @@ def test_anomaly_scores_match_group_statistics(spark, odd):
             assert r.median_ttc == statistics.median(vals)
         q1, q3 = _rank_value(vals, 0.25), _rank_value(vals, 0.75)
         assert abs(r.iqr_ttc - (q3 - q1)) < 1e-9
-        if r.score is not None and r.iqr_ttc:
-            assert abs(r.score - abs(r.TTC - r.median_ttc) / (r.iqr_ttc / 1.349)) < 1e-9
-        assert r.is_anomaly == (r.score is not None and r.score > 3.5)
+        spread = max(r.iqr_ttc / 1.349, 0.01 * abs(r.median_ttc), 0.01)
+        assert abs(r.score - abs(r.TTC - r.median_ttc) / spread) < 1e-9
+        assert r.is_anomaly == (r.score > 3.5)
+
+
+def test_departure_from_a_group_with_one_price_is_an_anomaly(spark):
+    # Records made up for the test.
+    rows = [(str(i), "100|0.2", "{}", "f") for i in range(9)] + [("9", "10000|0.2", "{}", "f")]
+    scored = learning.ttc_anomaly_scores(spark.createDataFrame(rows, "Id_Client string, HTT_TVA string, MetaData string, source_file string"))
+    assert {r.Id_Client: (round(r.score), r.is_anomaly) for r in scored.collect()} == {
+        **{str(i): (0, False) for i in range(9)},
+        "9": (9900, True),
+    }
 
 
 def _rank_value(sorted_vals, q):

@@ -157,6 +157,41 @@ def test_stratified_sample(spark, sf001):
         assert abs(got[status] - n * 0.05) <= 4 * math.sqrt(n * 0.05) + 1
 
 
+def test_sample_does_not_depend_on_how_files_are_split(spark, sf001, tmp_path):
+    path = str(tmp_path / "records")
+    records(spark, sf001).limit(5000).repartition(2).write.option("parquet.block.size", 1 << 16).parquet(path)
+    drawn = []
+    for size in ("128m", "64k"):
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        recs = spark.read.parquet(path)
+        drawn.append((recs.rdd.getNumPartitions(), _rows(checks.stratified_status_sample(recs, 0.1, seed=5))))
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert drawn[0][0] < drawn[1][0]
+    assert drawn[0][1] == drawn[1][1] != []
+
+
+def test_upsert_continues_from_the_stored_table(spark, tmp_path):
+    # Records made up for the test: (client, price, day sent).
+    state = str(tmp_path / "state")
+    deliveries = [
+        [("A", "1|0", 2), ("B", "2|0", 2)],
+        [("C", "3|0", 1), ("A", "4|0", 1), ("B", "5|0", 3)],  # A's is older than the stored one
+        [("C", "3|0", 1), ("A", "4|0", 1), ("B", "5|0", 3)],
+    ]
+    found = []
+    for i, rows in enumerate(deliveries):
+        folder = str(tmp_path / f"delivery{i}")
+        day = "make_timestamp_ntz(2024, 1, day, 0, 0, 0)"
+        spark.createDataFrame(rows, "Id_Client string, HTT_TVA string, day int").selectExpr(
+            "Id_Client", "HTT_TVA", "'{}' MetaData", f"{day} sent_at", f"{day} received_at"
+        ).write.parquet(f"{folder}/contract_records.parquet")
+        current = contracts.current_contract_upsert(spark, folder, state=state)
+        found.append({r.Id_Client: r.HTT_TVA for r in current.collect()})
+    merged = {"A": "1|0", "B": "5|0", "C": "3|0"}
+    assert found == [{"A": "1|0", "B": "2|0"}, merged, merged]
+
+
 def test_current_contract_merge_is_order_independent(spark, odd):
     recs = records(spark, odd)
     one = rec.merge_current_contracts(None, recs)
