@@ -241,7 +241,7 @@ def text_probabilities(
     tokenizer_file: str,
     id_col: str = "doc_id",
     text_col: str = "text",
-    rounds: int = 3,
+    rounds: int = 6,
     most_shared_words: int = 2_000_000,
 ) -> DataFrame:
     """For each document: (id, n_tokens, n_known, train_tokens, base_score, score).
