@@ -1,4 +1,4 @@
-"""Readers on small hand-made delivered files (all values made up for the tests)."""
+"""Readers on small hand-made delivered files (made up for the tests, but for the sample client 1)."""
 
 from __future__ import annotations
 
@@ -93,7 +93,7 @@ def test_config_defaults_and_errors(spark, landing):
     assert scan(spark, cfg, landing).count() == 2
     assert parse_descriptor("csv", {"path": "csv"}).delimiter == ","
     for kind, desc in (("CSV", {"path": "x"}), ("parquet", {"path": "x"})):
-        with pytest.raises(ConfigError, match="csv, json and xml"):
+        with pytest.raises(ConfigError, match="csv, json or xml"):
             parse_descriptor(kind, desc)
     with pytest.raises(ConfigError, match="path"):
         parse_descriptor("csv", {"delimiter": "#"})
@@ -147,7 +147,7 @@ def test_descriptor_run_lists_failures(spark, landing):
     errors = {r.config_name: r.error for r in failures.collect()}
     assert set(errors) == {"upper", "parquet", "no_path", "missing_folder"}
     for name in ("upper", "parquet", "no_path"):
-        assert "csv, json and xml" in errors[name]
+        assert "csv, json or xml" in errors[name]
     assert rows.where("config_name = 'csv_ok'").count() == 4
 
 
@@ -160,5 +160,30 @@ def test_command_line_run(spark, landing, tmp_path):
     run.main(["-rt", "csv", "-rc", str(descriptor), "--output", out, "--as-of", "2023-12-23", "--root", landing])
     rows = {r.Id_Client: (r.TTC, r.Contrat_Status) for r in spark.read.parquet(out).collect()}
     assert rows["1"] == (119.6, "Expired") and rows["4"] == (6.38, "Active")
-    with pytest.raises(ConfigError, match="csv, json and xml"):
+    with pytest.raises(ConfigError, match="csv, json or xml"):
         run.main(["-rt", "CSV", "-rc", str(descriptor), "--output", out])
+
+
+def test_failing_descriptors_do_not_stop_the_others(spark, tmp_path):
+    from ledgerline.plans import landing
+
+    # Files made up for the test.
+    for folder in ("a", "b"):
+        os.makedirs(tmp_path / folder)
+        (tmp_path / folder / "x.xml").write_text(f"<r><Client><Id_Client>{folder}</Id_Client><HTT_TVA>1|0</HTT_TVA></Client></r>")
+    os.makedirs(tmp_path / "csv")
+    (tmp_path / "csv" / "x.csv").write_text("Id_Client,HTT_TVA,MetaData\n7,2|0,{}\n")
+    bad = [
+        ("no header", "csv", json.dumps({"path": "csv", "delimiter": ",", "header": False})),
+        ("no path", "json", "{}"),
+        ("same export", "xml", json.dumps({"path": "b", "testPath": "out"})),
+    ]
+    good = [
+        ("table", "csv", json.dumps({"path": "csv", "delimiter": ","})),
+        ("export", "xml", json.dumps({"path": "a", "testPath": "out"})),
+    ]
+    report, failures = landing.config_contract_report(spark, good + bad, str(tmp_path), output=str(tmp_path / "report"))
+    assert {(r.config_name, r.Id_Client, r.TTC) for r in report.collect()} == {("table", "7", 2.0), ("export", "a", 1.0)}
+    assert {r.config_name for r in failures.collect()} == {name for name, _, _ in bad}
+    report, failures = landing.config_contract_report(spark, bad[:2], str(tmp_path), output=str(tmp_path / "none"))
+    assert report.count() == 0 and failures.count() == 2
