@@ -7,7 +7,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,7 +98,7 @@ def type_training_rows(records: DataFrame) -> DataFrame:
 def product_type_classifier(records: DataFrame, split_at: str = "2024-11-01") -> DataFrame:
     """Train on rows received before ``split_at``, test on the rest; report accuracy.
 
-    Features: bag of listed products plus the one-hot city. Model:
+    Features: hashed bag of listed products plus the one-hot city. Model:
     multinomial naive Bayes (one pass over the data to count, then a
     broadcast model), trained and scored on the executors.
     """
@@ -113,7 +113,7 @@ def product_type_classifier(records: DataFrame, split_at: str = "2024-11-01") ->
         pipeline = Pipeline(
             stages=[
                 StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="keep"),
-                CountVectorizer(inputCol="products", outputCol="_products", minDF=1.0),
+                HashingTF(inputCol="products", outputCol="_products", numFeatures=1 << 18),
                 StringIndexer(inputCol="city", outputCol="_city_ix", handleInvalid="keep"),
                 OneHotEncoder(inputCols=["_city_ix"], outputCols=["_city"], handleInvalid="keep"),
                 VectorAssembler(inputCols=["_products", "_city"], outputCol="_features"),
