@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,15 +77,7 @@ class Lattice(NamedTuple):
         return out
 
 
-def _add_logs(x: np.ndarray) -> np.ndarray:
-    """log(sum(exp(x))) over the last axis, -inf where all are."""
-    top = x.max(axis=-1)
-    top = np.where(np.isfinite(top), top, 0)
-    with np.errstate(divide="ignore"):
-        return top + np.log(np.exp(x - top[..., None]).sum(axis=-1))
-
-
-def _blocks(words: list[bytes], most: int = 100_000) -> Iterator[np.ndarray]:
+def blocks(words: list[bytes], most: int = 100_000) -> Iterator[np.ndarray]:
     """Numbers of words of similar length, in blocks of bounded padded size."""
     size = np.array([len(x) for x in words])
     order = np.argsort(size, kind="stable")
@@ -98,64 +91,77 @@ def _blocks(words: list[bytes], most: int = 100_000) -> Iterator[np.ndarray]:
         at = end
 
 
-def _edges(lattice: Lattice, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Word lengths, and the piece number (or -1) by word, end and length of every subword."""
+class Cuts(NamedTuple):
+    """Lengths of a block of words, and their subwords that are pieces: word, first byte, end and piece number of each."""
+
+    size: np.ndarray
+    row: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    piece: np.ndarray
+
+
+def cuts(lattice: Lattice, words: list[bytes]) -> Cuts:
+    """All subwords of the words that are pieces, by their ends and words."""
     size = np.array([len(x) for x in words])
-    longest = min(lattice.longest, int(size.max()))
     data = np.frombuffer(b"".join(words), np.uint8)
-    first = np.cumsum(size) - size
-    pieces = np.full((len(words), int(size.max()) + 1, longest), -1, np.int64)
     row = np.repeat(np.arange(len(words)), size)
-    place = np.arange(len(data)) - first[row]
-    for n in range(1, longest + 1):
-        ok = np.flatnonzero(place + n <= size[row])
-        if not len(ok):
-            break
-        spans = w.Words(data, ok, ok + n, np.zeros(1, np.int64))
-        last = np.where(place[ok] + n == size[row[ok]], _LAST, np.uint64(0))
-        pieces[row[ok], place[ok] + n, n - 1] = lattice.find(w.word_hashes(spans) ^ last)
-    return size, pieces
-
-
-def _forward(scores: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of every prefix, and the scores of the edges."""
-    rows, steps, longest = pieces.shape
-    edge = np.where(pieces >= 0, scores[pieces], -np.inf)
-    prefix = np.full((rows, steps + longest - 1), -np.inf)  # padded in front, for subwords longer than the prefix
-    prefix[:, longest - 1] = 0
-    for end in range(1, steps):
-        before = prefix[:, end - 1 : end + longest - 1][:, ::-1]
-        prefix[:, end + longest - 1] = _add_logs(before + edge[:, end])
-    return prefix[:, longest - 1 :], edge
+    start = np.arange(len(data)) - (np.cumsum(size) - size)[row]
+    left = size[row] - start
+    parts = []
+    for n in range(1, min(lattice.longest, int(size.max())) + 1):
+        at = np.flatnonzero(left >= n)
+        last = np.where(left[at] == n, _LAST, np.uint64(0))
+        piece = lattice.find(w.word_hashes(w.Words(data, at, at + n, np.zeros(1, np.int64))) ^ last)
+        found = piece >= 0
+        at = at[found]
+        parts.append((row[at], start[at], start[at] + n, piece[found]))
+    row, start, end, piece = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(end * len(words) + row, kind="stable")
+    return Cuts(*(x.astype(np.int32) for x in (size, row[order], start[order], end[order], piece[order])))
+
+
+def _reach(scores: np.ndarray, row: np.ndarray, source: np.ndarray, target: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Log probability of getting from place 0 of each word to every place, over all ways; ``target``, then ``row`` ascend."""
+    places = int(size.max()) + 1
+    out = np.full((len(size), places), -np.inf)
+    out[:, 0] = 0
+    steps = np.searchsorted(target, np.arange(places + 1))
+    for place in range(1, places):
+        now = slice(steps[place], steps[place + 1])
+        if now.start == now.stop:
+            continue
+        ways = out[row[now], source[now]] + scores[now]
+        new = np.concatenate([[True], np.diff(row[now]) > 0])
+        first = np.flatnonzero(new)
+        top = np.maximum.reduceat(ways, first)
+        top = np.where(np.isfinite(top), top, 0)
+        with np.errstate(divide="ignore"):
+            out[row[now][first], place] = top + np.log(np.add.reduceat(np.exp(ways - top[np.cumsum(new) - 1]), first))
+    return out
 
 
 def word_scores(lattice: Lattice, words: list[bytes]) -> np.ndarray:
     """Natural log probability of each word, over all its segmentations."""
     out = np.zeros(len(words))
-    for block in _blocks(words):
-        size, pieces = _edges(lattice, [words[i] for i in block])
-        prefix, _ = _forward(lattice.scores, pieces)
-        out[block] = prefix[np.arange(len(block)), size]
+    for block in blocks(words):
+        c = cuts(lattice, [words[i] for i in block])
+        out[block] = _reach(lattice.scores[c.piece], c.row, c.start, c.end, c.size)[np.arange(len(block)), c.size]
     return out
 
 
-def expected_pieces(lattice: Lattice, words: list[bytes], counts: np.ndarray) -> np.ndarray:
-    """How often each piece is used, over all segmentations of words that occur so often."""
-    out = np.zeros(len(lattice.scores))
-    for block in _blocks(words):
-        size, pieces = _edges(lattice, [words[i] for i in block])
-        prefix, edge = _forward(lattice.scores, pieces)
-        rows, steps, longest = pieces.shape
-        rest = np.full((rows, steps + longest), -np.inf)  # log probability of what follows each place
-        rest[np.arange(rows), size] = 0
-        for start in range(steps - 2, -1, -1):
-            ends = np.arange(start + 1, min(start + longest, steps - 1) + 1)
-            after = _add_logs(edge[:, ends, ends - start - 1] + rest[:, ends])
-            rest[:, start] = np.where(start < size, after, rest[:, start])
-        row, end, n = np.nonzero(pieces >= 0)
-        weight = np.exp(prefix[row, end - n - 1] + edge[row, end, n] + rest[row, end] - prefix[row, size[row]])
-        out += np.bincount(pieces[row, end, n], weight * counts[block][row], minlength=len(out))
-    return out
+def expected_pieces(scores: np.ndarray, c: Cuts) -> np.ndarray:
+    """How often each piece is used, over all segmentations of words that occur once each."""
+    edge = scores[c.piece]
+    before = _reach(edge, c.row, c.start, c.end, c.size)
+    # What follows a place is reached from the end of the word backwards.
+    to_start, to_end = c.size[c.row] - c.start, c.size[c.row] - c.end
+    order = np.argsort(to_start.astype(np.int64) * len(c.size) + c.row, kind="stable")
+    after = _reach(edge[order], c.row[order], to_end[order], to_start[order], c.size)
+    whole = before[c.row, c.size[c.row]]
+    used = np.flatnonzero(np.isfinite(whole))
+    ways = (before[c.row, c.start] + edge + after[c.row, to_end])[used]
+    return np.bincount(c.piece[used], np.exp(ways - whole[used]), minlength=len(scores))
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,11 +182,25 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _expect(shared) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _cut_words(shared) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each block of words, with the bytes of its arrays."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("word").to_pylist()
+            for block in blocks(words):
+                found = cuts(shared.value, [words[i] for i in block])
+                yield pa.RecordBatch.from_pydict({k: pa.array([x.tobytes()], pa.binary()) for k, x in found._asdict().items()})
+
+    return cut
+
+
+def _expect(scores) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value.scores))
+        total = np.zeros(len(scores.value))
         for batch in batches:
-            total += expected_pieces(shared.value, batch.column("word").to_pylist(), batch.column("n").to_numpy())
+            for row in zip(*(batch.column(k) for k in Cuts._fields), strict=True):
+                total += expected_pieces(scores.value, Cuts(*(np.frombuffer(x.as_buffer(), np.int32) for x in row)))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"piece": pa.array(used), "n": pa.array(total[used])})
 
@@ -280,14 +300,22 @@ def text_probabilities(
     # The lattice stands for words that are new or rare, so each known word counts once in fitting it.
     pieces = vocabulary_pieces(tokenizer_file)
     weight = 1 / (np.arange(len(pieces)) + 10.0)
+    scores = np.log(weight / weight.sum())
+    # Where pieces occur in words stays the same in all rounds; it is too much for memory.
+    known = (
+        words.where("n > 0")
+        .select("word")
+        .mapInArrow(_cut_words(spark.sparkContext.broadcast(Lattice.of(pieces, scores))), ", ".join(f"{k} binary" for k in Cuts._fields))
+        .persist(StorageLevel.DISK_ONLY)
+    )
     for _ in range(rounds):
-        lattice = spark.sparkContext.broadcast(Lattice.of(pieces, np.log(weight / weight.sum())))
-        known = words.where("n > 0").select("word", F.lit(1).alias("n"))
-        used = known.mapInArrow(_expect(lattice), "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n"))
+        used = known.mapInArrow(_expect(spark.sparkContext.broadcast(scores)), "piece long, n double").groupBy("piece").agg(F.sum("n").alias("n"))
         found = used.toArrow()  # at most one row for each piece
         weight = np.full(len(pieces), 0.01)
         weight[found["piece"].to_numpy()] += found["n"].to_numpy()
-    lattice = spark.sparkContext.broadcast(Lattice.of(pieces, np.log(weight / weight.sum())))
+        scores = np.log(weight / weight.sum())
+    known.unpersist()
+    lattice = spark.sparkContext.broadcast(Lattice.of(pieces, scores))
     discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
     kept = 1 / max(train_tokens, 1)
     lattice_share = discount * distinct * kept if train_tokens else 0.5

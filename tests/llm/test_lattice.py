@@ -45,13 +45,12 @@ def test_all_segmentations(vocabulary):
     all_ways = [list(segmentations(x, scores)) for x in words]
     totals = [math.log(sum(math.exp(p) for p, _ in ways)) for ways in all_ways]
     assert np.allclose(lattice.word_scores(model, words), totals)
-    counts = np.arange(1, len(words) + 1)
     expected = Counter()
-    for n, total, ways in zip(counts, totals, all_ways, strict=True):
+    for total, ways in zip(totals, all_ways, strict=True):
         for p, used in ways:
             for piece in used:
-                expected[piece] += n * math.exp(p - total)
-    found = lattice.expected_pieces(model, words, counts)
+                expected[piece] += math.exp(p - total)
+    found = sum(lattice.expected_pieces(values, lattice.cuts(model, [words[i] for i in block])) for block in lattice.blocks(words))
     assert np.allclose(found, [expected[p] for p in pieces])
 
 
