@@ -2,19 +2,22 @@
 
 Every reader takes a folder, glob or file path that Spark can read (local,
 HDFS, object store) and returns a lazy DataFrame of text columns, plus the
-name of the file each row came from. CSV and JSON Lines split within a file;
-one-document-per-file JSON and XML scale by file count.
+name of the file each row came from. JSON Lines, and CSV read with a schema or
+without header lines, split within a file; other CSV, one-document-per-file
+JSON and XML scale by file count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.landing import csv_header_names, csv_records
 from ledgerline.operators.nested import flatten_record, parse_documents, raw_clients
 
 CONTRACT_JSON_SCHEMA = "Id_Client string, HTT_TVA string, MetaData string, Canal string"
-CONTRACT_CSV_SCHEMA = "Id_Client string, HTT_TVA string, MetaData string"
 CONTRACT_FIELDS = ["Id_Client", "HTT_TVA", "MetaData"]
 
 
@@ -32,20 +35,30 @@ def read_csv(
     schema: str | None = None,
     quote: str = "",
     file_column: str | None = None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Delimited text files as an all-text table.
 
-    Column names come from each file's header line (``header=True``); every
-    value stays text. Empty fields and fields missing from short rows are
-    NULL; other values are kept exactly, spaces included. CR LF and LF both
-    end a line and empty lines are skipped. Quoting is off by default
-    (``quote=""``) because landed files never quote, so a value that starts
-    with a double quote is kept as written.
-
-    With ``schema`` given, no inference job runs: each file's header is
-    checked against the schema's column names instead (``enforceSchema``
-    off), and a file whose header disagrees is an error.
+    Values bind by each file's own header line (``header=True``), whatever the
+    order of its columns. The table has ``columns``, or else every column that
+    a header names, which takes a job over the files to find. Every value
+    stays text. Empty fields and fields missing from short rows are NULL;
+    other values are kept exactly, spaces included. CR LF and LF both end a
+    line and empty lines are skipped. Quoting is off by default (``quote=""``)
+    because landed files never quote, so a value that starts with a double
+    quote is kept as written.
+
+    A file is read whole by one task. For files too large for that, or with
+    quotes, give a ``schema``: they are then split, each file's header must
+    name the schema's columns in its order or is an error, and lines of
+    delimiters and white space only are skipped.
     """
+    if header and not schema and not quote:
+        name = [F.col("file_name").alias(file_column)] if file_column else []
+        files = read_whole_files(spark, path)
+        names = list(columns) if columns else csv_header_names(files, delimiter)
+        records = csv_records(files.select(*name, "body"), names, delimiter)
+        return records.select(*names, *([file_column] if file_column else []))
     reader = spark.read.options(
         sep=delimiter,
         header=str(bool(header)).lower(),

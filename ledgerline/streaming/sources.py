@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.operators.landing import csv_records
 from ledgerline.operators.nested import parse_documents, raw_clients, flatten_record
 from ledgerline.sources.config import SourceConfig, resolve
-from ledgerline.sources.files import CONTRACT_JSON_SCHEMA
+from ledgerline.sources.files import CONTRACT_FIELDS, CONTRACT_JSON_SCHEMA
 
 RECORD_SCHEMA = (
     "Id_Client string, HTT_TVA string, MetaData string, source_kind string, "
@@ -32,9 +33,12 @@ def _source_stream(spark: SparkSession, cfg: SourceConfig, root: str | None, max
     reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    if cfg.kind == "csv":
+    if cfg.kind == "csv" and cfg.header:
+        files = reader.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+        df = csv_records(files, CONTRACT_FIELDS, cfg.delimiter)
+    elif cfg.kind == "csv":
         df = reader.schema(CSV_SCHEMA).options(
-            sep=cfg.delimiter, header=str(cfg.header).lower(), quote="", mode="PERMISSIVE"
+            sep=cfg.delimiter, header="false", quote="", mode="PERMISSIVE"
         ).csv(path)
         df = df.withColumn("file_name", F.col("_metadata.file_name"))
     elif cfg.kind == "json":

@@ -53,6 +53,18 @@ def test_csv_reader(spark, landing):
     assert by_id["1"][2].startswith('{"MetaTransaction"')
 
 
+def test_csv_binds_by_each_files_header(spark, tmp_path):
+    _write(f"{tmp_path}/csv", "a.csv", "Id_Client\tHTT_TVA\tMetaData\n1\t2|0\t{}\n\t\t\n")
+    _write(f"{tmp_path}/csv", "b.csv", "\r\nMetaData\tCanal\tid_client\r\n{}\tweb\t5\r\n\t\r\n")
+    contract = read_csv(spark, f"{tmp_path}/csv", "\t", columns=["Id_Client", "HTT_TVA", "MetaData"], file_column="file")
+    assert sorted(map(tuple, contract.collect()), key=str) == [
+        ("1", "2|0", "{}", "a.csv"), ("5", None, "{}", "b.csv"), (None, None, None, "a.csv"), (None, None, None, "b.csv"),
+    ]
+    every = read_csv(spark, f"{tmp_path}/csv", "\t")
+    assert every.columns == ["Id_Client", "HTT_TVA", "MetaData", "Canal"]
+    assert every.where("Canal = 'web'").count() == 1
+
+
 def test_csv_report_flagship_values(spark, landing):
     out = {r.Id_Client: r for r in contract_report(read_csv(spark, f"{landing}/csv", "#"), "2023-12-23").collect()}
     assert out["1"].TTC == 119.6 and out["1"].Date_End_contrat == "2020-12-23" and out["1"].Contrat_Status == "Expired"
