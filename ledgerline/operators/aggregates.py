@@ -69,6 +69,24 @@ def status_by_city(records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def client_churn_by_city(records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per city, clients active a year before ``as_of`` and how many of them no longer are.
+
+    A client counts in each city where it had an active contract, and has
+    churned when none of its contracts, in any city, is active on ``as_of``.
+    """
+    now = as_of_column(as_of)
+    active = lambda day: F.bool_or(status_expr(end_date_text("MetaData"), day) == "Active")
+    clients = with_city_and_type(records.select("Id_Client", "MetaData")).groupBy("Id_Client", "city").agg(
+        active(F.add_months(now, -12)).alias("_before"), active(now).alias("_now")
+    )
+    stays = F.bool_or("_now").over(Window.partitionBy("Id_Client"))  # over a client's cities, not its records
+    counts = clients.withColumn("_stays", stays).where("_before").groupBy("city").agg(
+        F.count(F.lit(1)).alias("active_before"), F.count_if(~F.col("_stays")).alias("churned")
+    )
+    return counts.withColumn("churn_share", F.col("churned") / F.col("active_before"))
+
+
 def _ttc_stats(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),

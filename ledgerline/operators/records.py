@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF
-from ledgerline.functions import as_of_column, end_date_text, price_incl_tax_expr
+from ledgerline.functions import as_of_column, end_date_text, price_incl_tax_expr, status_expr
 from ledgerline.operators.linkage import record_digest
 from ledgerline.operators.report import contract_report
 
@@ -163,6 +163,34 @@ def current_contract_report(state: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
+def contract_changes(records: DataFrame, since: str, until: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How clients' current contracts differ between two arrival times.
+
+    The states compared are each client's latest record among those received
+    before ``since`` and before ``until``. A client without an old state is an
+    ``insert``, one whose price text, TTC, end date or status differs an
+    ``update``; others give no row. Both states come from one aggregation.
+    """
+    fields = ["HTT_TVA", "TTC", "Date_End_contrat", "Contrat_Status"]
+    since, until = (F.lit(x).cast("timestamp_ntz") for x in (since, until))
+    latest = lambda before: F.max(F.when(F.col("received_at") < before, latest_record_key()))
+    states = records.where(F.col("received_at") < until).groupBy("Id_Client").agg(latest(since).alias("_old"), latest(until).alias("_new"))
+
+    def report(state: str) -> Column:
+        end = end_date_text(F.col(f"{state}.MetaData"))
+        values = [F.col(f"{state}.HTT_TVA"), price_incl_tax_expr(F.col(f"{state}.HTT_TVA")), end, status_expr(end, as_of)]
+        return F.struct(*(v.alias(c) for v, c in zip(values, fields, strict=True)))
+
+    new = F.col("_old").isNull()
+    both = states.select("Id_Client", new.alias("_insert"), F.when(~new, report("_old")).alias("_old"), report("_new").alias("_new"))
+    return both.where(F.col("_insert") | ~F.col("_old").eqNullSafe(F.col("_new"))).select(
+        "Id_Client",
+        F.when(F.col("_insert"), "insert").otherwise("update").alias("change"),
+        "_new.*",
+        *(F.col(f"_old.{c}").alias(f"old_{c}") for c in fields),
+    )
+
+
 def source_file_quality(records: DataFrame) -> DataFrame:
     """Per delivered batch file: rows, redelivered copies, usable prices and dates.
 

@@ -204,6 +204,11 @@ def value_at_risk_by_city(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
     return agg.value_at_risk_by_city(records(spark, tables_dir), as_of, days)
 
 
+def client_churn_by_city(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of clients active a year before a date that have no active contract on it, per city."""
+    return agg.client_churn_by_city(records(spark, tables_dir), as_of)
+
+
 def status_change_between_dates(
     spark: SparkSession, tables_dir: str, date_from=DEFAULT_AS_OF, date_to="2026-01-01"
 ) -> DataFrame:
@@ -278,6 +283,19 @@ def current_contract_upsert(
     return rec.current_contract_report(written, as_of)
 
 
+def contract_change_feed(
+    spark: SparkSession,
+    tables_dir: str,
+    since: str = "2024-10-01 00:00:00",
+    until: str = "2024-11-01 00:00:00",
+    as_of=DEFAULT_AS_OF,
+    output: str | None = None,
+) -> DataFrame:
+    """Changes of clients' current contracts between two arrival times, written as a table to load elsewhere."""
+    changes = rec.contract_changes(records(spark, tables_dir), since, until, as_of)
+    return write_table(changes, _out(spark, output, "contract_changes"))
+
+
 # --- checks --------------------------------------------------------------------------
 
 

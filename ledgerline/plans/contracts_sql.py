@@ -304,6 +304,28 @@ VALUE_AT_RISK_BY_CITY_SQL = with_report(
     "FROM report WHERE CAST(Date_End_contrat AS DATE) >= DATE '2025-01-01' "
     "AND CAST(Date_End_contrat AS DATE) < DATE '2025-01-01' + INTERVAL 90 DAY GROUP BY 1, 2"
 )
+CLIENT_CHURN_BY_CITY_SQL = with_report(
+    """, kept AS (SELECT DISTINCT Id_Client FROM report WHERE Contrat_Status = 'Active'),
+before AS (
+  SELECT DISTINCT city, Id_Client FROM report
+  WHERE Date_End_contrat IS NULL OR CAST(Date_End_contrat AS DATE) >= DATE '2024-01-01'
+)
+SELECT city, count(*) AS active_before, count(*) FILTER (kept.Id_Client IS NULL) AS churned,
+  count(*) FILTER (kept.Id_Client IS NULL) / count(*) AS churn_share
+FROM before LEFT JOIN kept ON kept.Id_Client = before.Id_Client GROUP BY city"""
+)
+_LATEST = """SELECT * FROM report WHERE received_at < TIMESTAMP '{before}'
+  QUALIFY row_number() OVER (PARTITION BY Id_Client ORDER BY sent_at DESC, received_at DESC,
+    HTT_TVA DESC NULLS LAST, MetaData DESC NULLS LAST) = 1"""
+CONTRACT_CHANGE_FEED_SQL = with_report(
+    f""", old AS ({_LATEST.format(before="2024-10-01")}), new AS ({_LATEST.format(before="2024-11-01")})
+SELECT new.Id_Client, CASE WHEN old.Id_Client IS NULL THEN 'insert' ELSE 'update' END AS change,
+  new.HTT_TVA, new.TTC, new.Date_End_contrat, new.Contrat_Status, old.HTT_TVA AS old_HTT_TVA, old.TTC AS old_TTC,
+  old.Date_End_contrat AS old_Date_End_contrat, old.Contrat_Status AS old_Contrat_Status
+FROM new LEFT JOIN old ON old.Id_Client = new.Id_Client
+WHERE old.Id_Client IS NULL OR (new.HTT_TVA, new.TTC, new.Date_End_contrat, new.Contrat_Status)
+  IS DISTINCT FROM (old.HTT_TVA, old.TTC, old.Date_End_contrat, old.Contrat_Status)"""
+)
 PRODUCT_TYPE_SPELLING_VARIANTS_NOTE = (
     "Folding needs Unicode decomposition; checked in tests against Python's unicodedata."
 )
