@@ -91,7 +91,7 @@ def _cut(body, size: int, last: int) -> Callable[[Iterable[pa.RecordBatch]], Ite
         if key not in _tokenizers:
             _tokenizers[key] = WordTokenizer(body.value)
         for batch in batches:
-            for part in w.pieces(batch, "text", 8 << 20):
+            for part in w.pieces(batch, "text", 2 << 20):
                 ids, begins = _tokenizers[key].encode(part.column("text"), last)
                 counts = -(-np.diff(begins) // size)
                 row = np.repeat(np.arange(part.num_rows), counts)
