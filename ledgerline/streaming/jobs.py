@@ -95,29 +95,27 @@ def start_status_counts(
 
 
 def start_dedup(
-    records: DataFrame,
-    output: str,
-    checkpoint: str,
-    delay: str = "1 day",
-    trigger_once: bool = True,
-    interval: str = "1 minute",
+    records: DataFrame, output: str, checkpoint: str, trigger_once: bool = True, interval: str = "1 minute"
 ) -> StreamingQuery:
     """Pass each record unless an identical one was already passed.
 
-    Copies carry the same ``received_at`` as their original, so the
-    de-duplication key includes it and state is dropped once the watermark
-    on ``received_at`` (max seen minus ``delay``) has passed: bounded state.
-    Records must arrive roughly in ``received_at`` order: one more than
-    ``delay`` behind the newest record already seen is treated as late and
-    dropped, so ``delay`` should cover the disorder of the feed.
+    Each batch is compared with the records at ``output``, so records may
+    arrive in any order and however late. A batch replayed after a failure
+    adds only what it had not written yet.
     """
-    event = records.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-    deduped = (
-        event.withWatermark("_event_time", delay)
-        .dropDuplicates([*RECORD_COLUMNS, "_event_time"])
-        .select(*RECORD_COLUMNS)
-    )
-    return _append_files(deduped, output, checkpoint, trigger_once, interval)
+    spark = records.sparkSession
+
+    def add_new(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.select(*RECORD_COLUMNS).dropDuplicates()
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(output)
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            passed = spark.read.schema(fresh.schema).parquet(output).toDF(*(f"_passed_{c}" for c in RECORD_COLUMNS))
+            same = [F.col(c).eqNullSafe(F.col(f"_passed_{c}")) for c in RECORD_COLUMNS]
+            fresh = fresh.join(passed, same, "left_anti")
+        fresh.write.mode("append").parquet(output)
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_new)
+    return _trigger(writer, trigger_once, interval).start()
 
 
 def start_daily_sent_counts(

@@ -68,6 +68,16 @@ def test_dedup_stream_equals_distinct(spark, feed_table, tmp_path):
     assert _rows(spark.read.parquet(out)) == _rows(rec.dedup_records(feed_table))
 
 
+def test_dedup_stream_keeps_late_records(spark, feed_table, tmp_path):
+    """The newest records arrive first, the others weeks behind them."""
+    feed, out, checkpoint = (str(tmp_path / x) for x in ("feed", "dedup", "checkpoint"))
+    newest = F.col("received_at") >= F.lit(dt.datetime(2024, 3, 20)).cast("timestamp_ntz")
+    for part in (newest, ~newest, newest):
+        feed_table.where(part).coalesce(1).write.mode("append").parquet(feed)
+        jobs.start_dedup(record_stream(spark, feed, max_files_per_trigger=1), out, checkpoint).awaitTermination()
+    assert _rows(spark.read.parquet(out)) == _rows(rec.dedup_records(feed_table))
+
+
 def test_status_counts_stream(spark, feed_table, tmp_path):
     out = str(tmp_path / "counts")
     _run(spark, feed_table, str(tmp_path), lambda s, c: jobs.start_status_counts(s, out, c))
