@@ -10,6 +10,8 @@ Two kinds of access, both as in the source system:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,24 +24,21 @@ _DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]
 # Each MetaTransaction entry; ``produit`` stays raw text because it is a
 # list in most records and a lone string in others.
 ENTRY_SCHEMA = "Ville string, Date_End_contrat string, TypeProd string, produit string"
-METADATA_SCHEMA = f"MetaTransaction array<struct<{ENTRY_SCHEMA}>>"
-_CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = f"{METADATA_SCHEMA}, {_CORRUPT} string"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+METADATA_SCHEMA = f"MetaTransaction:array<struct<{ENTRY_SCHEMA}>>"
+#: Follows the text in a two-element array, so that a parser must reach it.
+_END = "_end"
+_END_TEXT = f',{{"{_END}":"1"}}]'
 
 
 def metadata_value(metadata: Column | str = "MetaData", key: str = END_DATE_KEY) -> Column:
-    """Text after the first ``key":"`` up to the next double quote.
+    """Text between the first ``key":"`` and the next double quote on its line.
 
-    ``''`` when the literal does not occur, NULL when the text is NULL. The
-    match is plain text: case matters, a space after the colon defeats it,
-    a longer key ending in ``key`` matches, and escapes are not decoded.
+    An occurrence without such a quote is passed over. ``''`` when there is
+    none, NULL when the text is NULL. The match is plain text: case matters, a
+    space after the colon defeats it, a longer key ending in ``key`` matches,
+    and escapes are not decoded.
     """
-    m = _col(metadata)
-    literal = key + '":"'
-    pos = F.instr(m, literal)
-    after = m.substr(pos + F.lit(len(literal)), F.lit(2**31 - 1))
-    return F.when(pos > 0, F.substring_index(after, '"', 1)).when(m.isNotNull(), F.lit(""))
+    return F.regexp_extract(_col(metadata), re.escape(key) + '":"(.*?)"', 1)
 
 
 def _valid_date_time(value: Column) -> Column:
@@ -69,32 +68,29 @@ def date_failure_reason(metadata: Column | str = "MetaData") -> Column:
     )
 
 
-def _ends_once(m: Column) -> Column:
-    """Whether the text ends with a closing brace, and is no chain of several objects."""
-    chained = m.rlike(r"\}\s*\{") & (F.size(F.from_json(F.concat(F.lit("["), m, F.lit("]")), "array<string>")) != 1)
-    return m.rlike(r"\}\s*$") & ~F.coalesce(chained, F.lit(True))
+def _alone(m: Column, fields: str = "") -> Column:
+    """The text parsed as the first of two elements, NULL unless it is one complete JSON value.
+
+    Text that goes on after the value, or holds several, ends the array early
+    or lengthens it.
+    """
+    both = F.from_json(F.concat(F.lit("["), m, F.lit(_END_TEXT)), f"array<struct<{fields}{_END}:string>>")
+    return F.when((F.size(both) == 2) & F.get(both, 1).getField(_END).isNotNull(), F.get(both, 0))
 
 
 def is_json_object(metadata: Column | str = "MetaData") -> Column:
     """True when the text is one complete JSON object."""
     m = _col(metadata)
-    return F.coalesce(
-        F.json_object_keys(m).isNotNull() & _ends_once(m), F.lit(False)
-    )
+    return F.json_object_keys(m).isNotNull() & _alone(m).isNotNull()
 
 
 def parsed_metadata(metadata: Column | str = "MetaData") -> Column:
     """``MetaTransaction`` entries of a JSON object, NULL for other text.
 
-    One parse per row: text that is not a JSON object (malformed, cut off,
-    an array or a scalar) lands in the corrupt-record field, and text
-    continuing after the object's closing brace is rejected by the suffix
-    check.
+    One parse per row rejects text that is malformed, cut off, no object, or
+    goes on after the object's closing brace.
     """
-    m = _col(metadata)
-    doc = F.from_json(m, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    ok = doc.isNotNull() & doc.getField(_CORRUPT).isNull() & _ends_once(m)
-    return F.when(ok, doc.getField("MetaTransaction"))
+    return _alone(_col(metadata), f"{METADATA_SCHEMA},").getField("MetaTransaction")
 
 
 def first_entry_field(entries: Column, field: str) -> Column:

@@ -9,6 +9,7 @@ input tables. Tests run both and compare the results.
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _DATE_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _TRIM = r"'^\s+|\s+$', '', 'g'"
+_LINE_ENDS = r"\n\r\x{0085}\x{2028}\x{2029}"
 _ENTRY = '{"MetaTransaction":[{"Ville":"VARCHAR","TypeProd":"VARCHAR","produit":"JSON"}]}'
 
 _STAGES = f"""
@@ -16,10 +17,7 @@ r0 AS (
   SELECT *,
     string_split(HTT_TVA, '|')[1] AS htt_text,
     string_split(HTT_TVA, '|')[2] AS tva_text,
-    CASE WHEN MetaData IS NULL THEN NULL
-         WHEN strpos(MetaData, 'Date_End_contrat":"') = 0 THEN ''
-         ELSE split_part(substr(MetaData, strpos(MetaData, 'Date_End_contrat":"') + 19), '"', 1)
-    END AS end_value,
+    regexp_extract(MetaData, 'Date_End_contrat":"([^"{_LINE_ENDS}]*)"', 1) AS end_value,
     coalesce(json_type(CASE WHEN json_valid(MetaData) THEN MetaData END) = 'OBJECT', false) AS is_object
   FROM {{source}}
 ),

@@ -110,6 +110,10 @@ def test_metadata_value_is_plain_text(spark):
         ('{"Ville": "Paris"}', "Ville", ""),
         ('{"Ville":"a\\"b"}', "Ville", "a\\"),
         (None, "Ville", None),
+        ('{"Ville":"Par', "Ville", ""),
+        ('{"Ville":"Par\n","x":1}', "Ville", ""),
+        ('{"Ville":"Par\u2028","Ville":"Lyon"}', "Ville", "Lyon"),
+        ('{"A.b":"x","AXb":"y"}', "A.b", "x"),
     ]
     df = spark.createDataFrame(rows, "m string, k string, e string")
     for r in df.collect():
@@ -188,10 +192,14 @@ def test_text_that_only_looks_right(spark):
         (1, '{"a":1}{"b":2}'),
         (2, '{"MetaTransaction":[{"produit":"[promo] lait"},{"produit":["a","}{"]}]}'),
         (3, '{"Date_End_contrat":"2025-01-01 00:00:00\n"}'),
+        (4, '{"a":1},{"b":2}'),
+        (5, '{"a":1}}'),
+        (6, '{"a":1} x {"b":2}'),
+        (7, '{"a":1}],[{"b":2}'),
     ]
     df = spark.createDataFrame(rows, "id int, MetaData string")
     out = df.select("id", is_json_object().alias("ok"), products_expr(parsed_metadata()).alias("p"), end_date_text().alias("d"))
     found = {r.id: r for r in out.collect()}
-    assert not found[1].ok and found[2].ok
+    assert [i for i in found if found[i].ok] == [2]
     assert found[2].p == ["[promo] lait", "a", "}{"]
     assert found[3].d is None
