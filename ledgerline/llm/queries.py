@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.deploy import ship_package
-from ledgerline.llm import decontaminate, exact_dedup, jaccard_join, language, lattice, line_dedup, packing, passages, quality, url_rules
+from ledgerline.llm import decontaminate, exact_dedup, jaccard_join, language, lattice, line_dedup, packing, passages, quality, url_rules, vector_codes
+from ledgerline.workspace import checkpoint_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +89,17 @@ def text_probabilities(spark: SparkSession, folder: str, tokenizer_dir: str | No
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share with earlier ones."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def compact_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as sixteen small numbers, with the error of its code and that of its label's vectors."""
+    table = _table(spark, folder, "embeddings")
+    books = vector_codes.fit_codebooks(table)
+    checkpoint_root(spark)
+    coded = vector_codes.encode(table, books, {"vec_id": "vec_id", "label": "label"}).checkpoint()
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")).checkpoint()
+    if totals.count() <= 1_000_000:
+        totals = F.broadcast(totals)
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256")
+    )
