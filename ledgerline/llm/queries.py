@@ -12,7 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.deploy import ship_package
-from ledgerline.llm import decontaminate, exact_dedup, jaccard_join, language, lattice, line_dedup, packing, passages, quality, url_rules, vector_codes
+from ledgerline.llm import (
+    decontaminate,
+    exact_dedup,
+    jaccard_join,
+    language,
+    lattice,
+    line_dedup,
+    packing,
+    passages,
+    quality,
+    url_rules,
+    vector_codes,
+)
+from ledgerline.llm import near_copies as sketches
 from ledgerline.workspace import checkpoint_root
 
 
@@ -103,3 +116,8 @@ def compact_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
         "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256")
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by links of 80 per cent equal four-word shingles, one of each group being kept."""
+    return sketches.near_copies(_table(spark, folder, "documents"))

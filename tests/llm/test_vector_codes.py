@@ -62,8 +62,8 @@ def test_few_and_no_vectors(spark):
     schema = "vec_id long, embedding array<float>, label int"
     few = spark.createDataFrame([(None, [9.0, 9.0], 1), (2, [1.0, -1.0], None), (2, [1.0, -1.0], None), (3, [1.0], 1), (4, [0.0, 1e30], 1)], schema)
     books = fit_codebooks(few, parts=2, entries=2)
-    # Both entries start equal; the first takes all parts, the second stays as it was.
-    assert books.tolist() == [[[938], [256]], [[597], [-256]]]
+    # Both entries start equal: the first takes all parts in one round, and loses the equal ones to the second in the next.
+    assert books.tolist() == [[[2304], [256]], [[2304], [-256]]]
     codes = [(r.vec_id, r.code) for r in encode(few, books, {"vec_id": "vec_id"}).collect()]
     assert sorted(codes, key=str) == [(2, "0101"), (2, "0101"), (None, "0000")]
     empty = few.limit(0)
