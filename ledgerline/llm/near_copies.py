@@ -31,6 +31,8 @@ from ledgerline.operators.linkage import connected_components
 from ledgerline.workspace import checkpoint_root
 
 _FIRST_BIT = np.uint64(1 << 63)
+#: Bits that a set's shingles flip, one each.
+_FLIPS = 256
 
 
 def _ordered(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -46,7 +48,11 @@ def _ordered(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, pa.Array]
 
 
 def _sketches(k: int, size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (id, n, key, sketch) of all texts."""
+    """Rows (id, n, key, sketch, flips) of all texts.
+
+    ``flips`` are bits, each shingle having flipped one of them: two sets differ
+    in at least as many shingles as their ``flips`` do in bits.
+    """
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,8 +61,12 @@ def _sketches(k: int, size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterato
                 taken = np.minimum(np.diff(begins), size)
                 ends = np.concatenate([[0], np.cumsum(taken)])
                 at = np.repeat(begins[:-1] - ends[:-1], taken) + np.arange(ends[-1])
+                bit = (hashes % _FLIPS) + np.repeat(np.arange(piece.num_rows) * _FLIPS, np.diff(begins))
+                odd = (np.bincount(bit, minlength=piece.num_rows * _FLIPS) & 1).astype(np.uint8)
+                flips = w.list_array(np.packbits(odd).view(np.int64), np.arange(piece.num_rows + 1) * (_FLIPS // 64))
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("id"), pa.array(np.diff(begins)), keys, w.list_array(hashes[at], ends)], names=["id", "n", "key", "sketch"]
+                    [piece.column("id"), pa.array(np.diff(begins)), keys, w.list_array(hashes[at], ends), flips],
+                    names=["id", "n", "key", "sketch", "flips"],
                 )
 
     return sketch
@@ -103,10 +113,13 @@ def inverted_lists(sets: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int, also: Column | None = None) -> DataFrame:
-    """Distinct pairs (a, b) of sets in the same lists whose sizes allow them to be similar."""
-    other = right.withColumnsRenamed({"key": "other", "n": "other_n", "component": "other_component"})
+    """Distinct pairs (a, b) of sets in the same lists whose sizes and ``flips`` allow them to be similar."""
+    other = right.withColumnsRenamed({"key": "other", "n": "other_n", "flips": "other_flips", "component": "other_component"})
     sizes = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
-    met = left.join(other, "value").where(sizes & (F.col("key") != F.col("other")))
+    both = F.col("n") + F.col("other_n")
+    differ = sum(F.bit_count(F.col("flips")[i].bitwiseXOR(F.col("other_flips")[i])) for i in range(_FLIPS // 64))
+    close = differ <= both - 2 * F.ceil(both * percent / (100 + percent))
+    met = left.join(other, "value").where(sizes & (F.col("key") != F.col("other")) & close)
     return (met if also is None else met.where(also)).select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
 
 
@@ -163,15 +176,16 @@ def near_copies(
     checkpoint_root(spark)
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = texts.mapInArrow(_sketches(k, size), f"id {id_type}, n long, key binary, sketch array<long>").checkpoint()
-    sets = rows.where("n > 0").groupBy("key", "n").agg(F.min("id").alias("first"), F.any_value("sketch").alias("sketch")).checkpoint()
+    rows = texts.mapInArrow(_sketches(k, size), f"id {id_type}, n long, key binary, sketch array<long>, flips array<long>").checkpoint()
+    sets = rows.where("n > 0").groupBy("key", "n").agg(F.min("id").alias("first"), *(F.any_value(c).alias(c) for c in ("sketch", "flips"))).checkpoint()
     similar = lambda pairs: _similar(pairs, sets, texts, k, size, percent, filter_bits)
 
-    lists = inverted_lists(sets, size, percent).checkpoint()
-    # One order for all lists, so that near copies meet the same member in each of theirs.
-    leader = F.min(F.struct(F.xxhash64("key"), "key", "n")).alias("leader")
+    flips = sets.select("key", "flips")
+    lists = inverted_lists(sets, size, percent).join(flips, "key").checkpoint()
+    # Another member in each list, so that a set which differs too much from one of its copies meets others.
+    leader = F.min(F.struct(F.xxhash64("key", "value"), "key", "n", "flips")).alias("leader")
     leaders = lists.groupBy("value").agg(leader, F.count(F.lit(1)).alias("many")).where("many > 1")
-    links = similar(_pairs(lists, leaders.select("value", "leader.key", "leader.n").checkpoint(), percent))
+    links = similar(_pairs(lists, leaders.select("value", "leader.key", "leader.n", "leader.flips").checkpoint(), percent))
 
     nodes = lists.select(F.col("key").alias("node")).distinct()
     groups = connected_components(nodes, links).withColumnRenamed("node", "key").checkpoint()
