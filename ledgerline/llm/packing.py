@@ -43,27 +43,17 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)  # hashes of the words, ascending
-        self.number = np.zeros(0, np.int32)  # where each one's ids are
+        self.known = w.Numbering()
         self.ids = np.zeros(1 << 16, np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self.begins = np.zeros(1, np.int32)
 
-    def unknown(self, hashes: np.ndarray) -> np.ndarray:
-        """Places of the hashes, given in ascending order, that are not known yet."""
-        at = np.searchsorted(self.known, hashes)
-        there = at < len(self.known)
-        there[there] = self.known[at[there]] == hashes[there]
-        return np.flatnonzero(~there)
-
     def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         encoded = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         begins = self.begins[-1] + np.cumsum([len(x) for x in encoded], dtype=np.int32)
         if begins[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), begins[-1]), self.ids.dtype)])
         self.ids[self.begins[-1] : begins[-1]] = np.fromiter((i for x in encoded for i in x), self.ids.dtype)
-        at = np.searchsorted(self.known, hashes)
-        self.known = np.insert(self.known, at, hashes)
-        self.number = np.insert(self.number, at, np.arange(len(texts), dtype=np.int32) + np.int32(len(self.begins) - 1))
+        self.known.add(hashes)
         self.begins = np.concatenate([self.begins, begins])
 
     def encode(self, texts: pa.Array, last: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +62,12 @@ class WordTokenizer:
         distinct, at, inverse = np.unique(w.word_hashes(units), return_index=True, return_inverse=True)
         if len(self.known) > self.most:
             self.forget()
-        new = self.unknown(distinct)
+        new = self.known.missing(distinct)
         if len(new):
             body = units.data.tobytes()
             spans = zip(units.starts[at[new]].tolist(), units.ends[at[new]].tolist(), strict=True)
             self.learn(distinct[new], [body[a:b].decode() for a, b in spans])
-        number = self.number[np.searchsorted(self.known, distinct)][inverse]
+        number = self.known.of(distinct)[inverse]
         begin, size = self.begins[number], self.begins[number + 1] - self.begins[number]
         before = np.concatenate([[0], np.cumsum(size)])
         rows = len(units.first) - 1

@@ -22,6 +22,7 @@ from ledgerline.llm import (
     packing,
     passages,
     quality,
+    token_alignment,
     url_rules,
     vector_codes,
 )
@@ -121,3 +122,11 @@ def compact_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by links of 80 per cent equal four-word shingles, one of each group being kept."""
     return sketches.near_copies(_table(spark, folder, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two public tokenizers cut each document, and how usual the links between their tokens are."""
+    files = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(
+        _table(spark, folder, "documents"), os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model")
+    )

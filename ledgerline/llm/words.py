@@ -89,6 +89,34 @@ def pieces(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Ite
     release_memory()
 
 
+class Numbering:
+    """Numbers words by their hashes in the order in which they are added, in flat arrays."""
+
+    def __init__(self):
+        self.hashes = np.zeros(0, np.uint64)  # ascending
+        self.numbers = np.zeros(0, np.int32)
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """Places of the hashes, given in ascending order, that have no number yet."""
+        at = np.searchsorted(self.hashes, hashes)
+        there = at < len(self.hashes)
+        there[there] = self.hashes[at[there]] == hashes[there]
+        return np.flatnonzero(~there)
+
+    def add(self, hashes: np.ndarray) -> None:
+        """Number these missing hashes, given in ascending order."""
+        at = np.searchsorted(self.hashes, hashes)
+        self.numbers = np.insert(self.numbers, at, np.arange(len(hashes), dtype=np.int32) + np.int32(len(self)))
+        self.hashes = np.insert(self.hashes, at, hashes)
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """Numbers of known hashes."""
+        return self.numbers[np.searchsorted(self.hashes, hashes)]
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts and the offsets where each begins; null counts as empty."""
     texts = texts.fill_null("").cast(pa.large_string())
