@@ -87,6 +87,47 @@ def _parser(row_tag: str):
     return F.pandas_udf(parse, _PARSED).asNondeterministic()  # so that no filter runs the parser again
 
 
+def _value(element: tuple):
+    """Trimmed text of a leaf, else the children by tag, those of a repeated tag in a list."""
+    if not element[1]:
+        return "".join(element[2]).strip()
+    out: dict[str, list] = {}
+    for child in element[1]:
+        out.setdefault(child[0], []).append(_value(child))
+    return {tag: v[0] if len(v) == 1 else v for tag, v in out.items()}
+
+
+def _named_fields(element: tuple) -> list[dict]:
+    """The record's fields as (name, value): the first of each tag, and the last MetaData as in ``nested_to_json``."""
+    fields: dict[str, str] = {}
+    for child in element[1]:
+        if child[0].lower() == "metadata":
+            fields[child[0]] = _client(("", [("MetaData", *child[1:])], []))["metadata_json"]
+        elif child[0] not in fields:
+            value = _value(child)
+            fields[child[0]] = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+    return [{"name": name, "value": value} for name, value in fields.items()]
+
+
+def xml_named_fields(body: Column) -> Column:
+    """Every element under the root as a list of (name, value) fields, NULL for a text that is not well formed.
+
+    A leaf's value is its trimmed text, that of an element with children their
+    JSON text.
+    """
+
+    def parse(bodies: pd.Series) -> pd.Series:
+        out = []
+        for text in bodies:
+            try:
+                out.append(None if text is None else [_named_fields(x) for x in _tree(text)[1]])
+            except expat.ExpatError:
+                out.append(None)
+        return pd.Series(out, dtype=object)
+
+    return F.pandas_udf(parse, "array<array<struct<name:string,value:string>>>").asNondeterministic()(body)
+
+
 def parse_documents(df: DataFrame, body: str = "body", row_tag: str = "Client") -> DataFrame:
     """Add ``_doc`` (the root's ``row_tag`` children) and ``parsed_ok`` for an XML text column."""
     ship_package(df.sparkSession)

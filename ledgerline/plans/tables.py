@@ -8,6 +8,7 @@ RECORDS = "contract_records"
 CSV_LANDING = "csv_landing"
 JSON_LANDING = "json_landing"
 XML_LANDING = "xml_landing"
+PARTNER_LANDING = "partner_landing"
 READER_CONFIGS = "reader_configs"
 EXPECTED_VALUES = "expected_values"
 
