@@ -93,7 +93,7 @@ def sure_hits(draws: int, share: float, most_missed: float = 1e-15) -> int:
 
 
 def inverted_lists(sets: DataFrame, size: int, percent: int) -> DataFrame:
-    """Rows (value, key, n): under each sketch value, the sets that have it among their rarest.
+    """Rows (value, set, n): under each sketch value, the sets that have it among their rarest.
 
     A similar set shares ``need`` of a set's sketch values. All but need - 1 of
     them, from the rarest on, are therefore enough to meet it. Values that only
@@ -101,48 +101,53 @@ def inverted_lists(sets: DataFrame, size: int, percent: int) -> DataFrame:
     """
     # A small set's partners are small enough to have whole sketches, so what they share is known exactly.
     need = F.when(F.col("n") * 100 <= size * percent, F.ceil(F.col("n") * percent / 100)).otherwise(sure_hits(size, percent / 100))
-    values = sets.select("key", "n", F.size("sketch").alias("m"), need.alias("need"), F.explode("sketch").alias("value"))
+    values = sets.select("set", "n", F.size("sketch").alias("m"), need.alias("need"), F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("many")).where("many > 1").checkpoint()
     ranked = (
         values.join(shared, "value")
-        .groupBy("key", "n", "m", "need")
+        .groupBy("set", "n", "m", "need")
         .agg(F.sort_array(F.collect_list(F.struct("many", "value"))).alias("known"))  # at most ``size`` values
         .where(F.size("known") >= F.col("need"))
     )
-    return ranked.select(F.explode(F.slice("known", F.lit(1), F.size("known") - F.col("need").cast("int") + 1)["value"]).alias("value"), "key", "n")
+    return ranked.select(F.explode(F.slice("known", F.lit(1), F.size("known") - F.col("need").cast("int") + 1)["value"]).alias("value"), "set", "n")
 
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int, also: Column | None = None) -> DataFrame:
-    """Distinct pairs (a, b) of sets in the same lists whose sizes and ``flips`` allow them to be similar."""
-    other = right.withColumnsRenamed({"key": "other", "n": "other_n", "flips": "other_flips", "component": "other_component"})
+    """Distinct pairs (a, b) of sets in the same lists whose sizes allow them to be similar."""
+    other = right.withColumnsRenamed({"set": "other", "n": "other_n", "flips": "other_flips", "component": "other_component"})
     sizes = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
+    met = left.join(other, "value").where(sizes & (F.col("set") != F.col("other")))
+    return (met if also is None else met.where(also)).select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
+
+
+def _few_flips(percent: int) -> Column:
+    """Whether the bits in which two sets' ``flips`` differ leave room for their similarity."""
     both = F.col("n") + F.col("other_n")
     differ = sum(F.bit_count(F.col("flips")[i].bitwiseXOR(F.col("other_flips")[i])) for i in range(_FLIPS // 64))
-    close = differ <= both - 2 * F.ceil(both * percent / (100 + percent))
-    met = left.join(other, "value").where(sizes & (F.col("key") != F.col("other")) & close)
-    return (met if also is None else met.where(also)).select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
+    return differ <= both - 2 * F.ceil(both * percent / (100 + percent))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, k: int, size: int, percent: int, filter_bits: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar."""
-    side = lambda name: sets.select(F.col("key").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "first", "sketch")))
+    side = lambda name: sets.select(F.col("set").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "first", "key", "sketch")))
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, size)
     hits = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
     whole = (F.col("n_a") <= size) & (F.col("n_b") <= size)
     shared = F.size(F.array_intersect("sketch_a", "sketch_b"))
     exact = shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent
     likely = F.when(whole, exact).otherwise(hits >= F.least(F.lit(sure_hits(size, percent / 100)), F.size(union)))
-    judged = pairs.join(side("a"), "a").join(side("b"), "b").where(likely).select("a", "b", "first_a", "first_b", whole.alias("sure")).checkpoint()
+    judged = pairs.join(side("a"), "a").join(side("b"), "b").where(likely)
+    judged = judged.select("a", "b", *(f"{c}_{x}" for c in ("first", "key") for x in "ab"), whole.alias("sure")).checkpoint()
 
     open_pairs = judged.where("not sure")
     ids = open_pairs.select(F.explode(F.array("first_a", "first_b")).alias("set")).distinct()
     wanted = texts.sparkSession.sparkContext.broadcast(id_filter(ids, filter_bits))
     bit = F.pmod(F.xxhash64("id"), F.lit(filter_bits)).alias("bit")
     full = texts.select("text", bit).mapInArrow(_whole_sets(k, wanted), "key binary, shingles array<long>")
-    of = lambda name: full.select(F.col("key").alias(name), F.col("shingles").alias(f"set_{name}"))
+    of = lambda name: full.select(F.col("key").alias(f"key_{name}"), F.col("shingles").alias(f"set_{name}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     alike = both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent
-    compared = open_pairs.select("a", "b").join(of("a"), "a").join(of("b"), "b").where(alike)
+    compared = open_pairs.join(of("a"), "key_a").join(of("b"), "key_b").where(alike)
     return judged.where("sure").select("a", "b").unionByName(compared.select("a", "b")).checkpoint()
 
 
@@ -177,19 +182,19 @@ def near_copies(
     id_type = docs.select(id_col).schema[0].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = texts.mapInArrow(_sketches(k, size), f"id {id_type}, n long, key binary, sketch array<long>, flips array<long>").checkpoint()
-    sets = rows.where("n > 0").groupBy("key", "n").agg(F.min("id").alias("first"), *(F.any_value(c).alias(c) for c in ("sketch", "flips"))).checkpoint()
+    equal = rows.where("n > 0").groupBy("key", "n").agg(F.min("id").alias("first"), *(F.any_value(c).alias(c) for c in ("sketch", "flips")))
+    sets = equal.withColumn("set", F.monotonically_increasing_id()).checkpoint()
     similar = lambda pairs: _similar(pairs, sets, texts, k, size, percent, filter_bits)
 
-    flips = sets.select("key", "flips")
-    lists = inverted_lists(sets, size, percent).join(flips, "key").checkpoint()
+    lists = inverted_lists(sets, size, percent).checkpoint()
     # Another member in each list, so that a set which differs too much from one of its copies meets others.
-    leader = F.min(F.struct(F.xxhash64("key", "value"), "key", "n", "flips")).alias("leader")
+    leader = F.min(F.struct(F.xxhash64("set", "value"), "set", "n")).alias("leader")
     leaders = lists.groupBy("value").agg(leader, F.count(F.lit(1)).alias("many")).where("many > 1")
-    links = similar(_pairs(lists, leaders.select("value", "leader.key", "leader.n", "leader.flips").checkpoint(), percent))
+    links = similar(_pairs(lists, leaders.select("value", "leader.set", "leader.n").checkpoint(), percent))
 
-    nodes = lists.select(F.col("key").alias("node")).distinct()
-    groups = connected_components(nodes, links).withColumnRenamed("node", "key").checkpoint()
-    grouped = lists.join(groups, "key")
+    nodes = lists.select(F.col("set").alias("node")).distinct()
+    groups = connected_components(nodes, links).withColumnRenamed("node", "set").checkpoint()
+    grouped = lists.join(groups, "set")
     largest = (
         grouped.groupBy("value", "component")
         .count()
@@ -199,14 +204,14 @@ def near_copies(
         .select("value", "largest")
         .checkpoint()
     )
-    mixed = grouped.join(largest, "value").checkpoint()
-    apart = F.col("component") != F.col("other_component")
+    mixed = grouped.join(largest, "value").join(sets.select("set", "flips"), "set").checkpoint()
+    apart = (F.col("component") != F.col("other_component")) & _few_flips(percent)
     rest = _pairs(mixed.where("component != largest").drop("largest"), mixed.drop("largest"), percent, apart)
     links = links.unionByName(similar(rest))
 
     reached = connected_components(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), links)
-    members = sets.select("key", "first").join(reached.withColumnRenamed("node", "key"), "key", "left")
-    members = members.withColumn("component", F.coalesce("component", "key")).checkpoint()
+    members = sets.select("key", "set", "first").join(reached.withColumnRenamed("node", "set"), "set", "left")
+    members = members.withColumn("component", F.coalesce("component", "set")).checkpoint()
     smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
     found = members.join(smallest, "component").select("key", "component_id", F.lit(True).alias("linked")).checkpoint()
     component = F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("id"))

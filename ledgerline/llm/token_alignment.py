@@ -16,6 +16,7 @@ import hashlib
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,28 @@ def align(start_a: np.ndarray, end_a: np.ndarray, start_b: np.ndarray, end_b: np
     return in_a[last], in_b[last], in_a[heads], in_b[heads] + 1
 
 
+class _Vocabulary:
+    """The bytes that each id stands for, in one array, and the ids as text followed by a sign."""
+
+    def __init__(self, entries: list[bytes], signs: str):
+        self.data = np.frombuffer(b"".join(entries), np.uint8)
+        self.size = np.array([len(e) for e in entries])
+        self.begin = np.cumsum(self.size) - self.size
+        self.text = np.array([f"{i}{sign}" for i in range(len(entries)) for sign in signs], object)
+
+    def joined(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of all ids, one after the other."""
+        size = self.size[ids]
+        before = np.cumsum(size) - size
+        return self.data[np.repeat(self.begin[ids] - before, size) + np.arange(size.sum())]
+
+
+def _flat_ids(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids, and the list that each belongs to."""
+    many = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, many.sum()), np.repeat(np.arange(len(lists)), many)
+
+
 class Aligner:
     """Alignments of stretches of text, each distinct one being tokenised once; up to about ``most`` are kept."""
 
@@ -75,13 +98,12 @@ class Aligner:
         self.b = SentencePieceProcessor(model_proto=second)
         letters = _byte_level_letters()
         entries = (self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size()))
-        self.bytes_a = [bytes(letters[c] for c in entry) if all(c in letters for c in entry) else b"" for entry in entries]
+        bytes_a = [bytes(letters[c] for c in entry) if all(c in letters for c in entry) else b"" for entry in entries]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any(_SPACE in p.lstrip(_SPACE) for p in pieces):
             raise ValueError("a vocabulary with pieces that go on after a space cannot be aligned by words")
-        self.bytes_b = [
-            bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)
-        ]
+        bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.words_a, self.words_b = _Vocabulary(bytes_a, ",|"), _Vocabulary(bytes_b, ",;")
         self.most = most
         self.forget()
 
@@ -93,33 +115,39 @@ class Aligner:
         self.groups: list[str] = []
 
     def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        ids_a = [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
-        ids_b = self.b.encode([t[1:] for t in texts], num_threads=1)  # it puts the space before a text itself
+        a, of_a = _flat_ids([x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)])
+        b, of_b = _flat_ids(self.b.encode([t[1:] for t in texts], num_threads=1))  # it puts the space before a text itself
+        bodies = [t.encode() for t in texts]
+        size = np.fromiter(map(len, bodies), np.int64, len(bodies))
         whole = np.ones(len(texts), bool)
-        for i, text in enumerate(texts):
-            body = text.encode()
-            if b"".join([self.bytes_a[x] for x in ids_a[i]]) != body or b"".join([self.bytes_b[x] for x in ids_b[i]]) != body:
-                whole[i], ids_a[i], ids_b[i] = False, [], []
-        spans, many = [], []
-        for ids, entries in ((ids_a, self.bytes_a), (ids_b, self.bytes_b)):
-            ends = np.cumsum([0, *(len(entries[x]) for own in ids for x in own)])
-            spans += [ends[:-1], ends[1:]]
-            many.append(np.array([len(own) for own in ids]))
-        link_a, link_b, head_a, head_b = align(*spans)
-        flat_a, flat_b = [x for own in ids_a for x in own], [x for own in ids_b for x in own]
-        text_a = np.repeat(np.arange(len(texts)), many[0])
-        self.links = np.concatenate([self.links, np.array(flat_a, np.int64)[link_a] * len(self.bytes_b) + np.array(flat_b, np.int64)[link_b]])
-        self.link_ends = np.concatenate([self.link_ends, self.link_ends[-1] + np.cumsum(np.bincount(text_a[link_a], minlength=len(texts)))])
-        groups = np.bincount(text_a[head_a], minlength=len(texts))
-        self.counts = np.concatenate([self.counts, np.stack([*many, groups, whole], 1)])
-        joined = [
-            ",".join(map(str, flat_a[a:next_a])) + "|" + ",".join(map(str, flat_b[b:next_b]))
-            for a, next_a, b, next_b in zip(
-                head_a.tolist(), [*head_a[1:].tolist(), len(flat_a)], head_b.tolist(), [*head_b[1:].tolist(), len(flat_b)], strict=True
-            )
-        ]
-        ends = np.cumsum([0, *groups]).tolist()
-        self.groups += [";".join(joined[i:j]) for i, j in zip(ends, ends[1:], strict=False)]
+        for ids, of, words in ((a, of_a, self.words_a), (b, of_b, self.words_b)):
+            whole &= np.bincount(of, words.size[ids], len(texts)) == size
+        for ids, of, words in ((a, of_a, self.words_a), (b, of_b, self.words_b)):
+            data = np.frombuffer(b"".join([x for x, ok in zip(bodies, whole.tolist(), strict=True) if ok]), np.uint8)
+            differ = words.joined(ids[whole[of]]) != data
+            whole[np.repeat(np.flatnonzero(whole), size[whole])[differ]] = False
+        a, of_a, b, of_b = a[whole[of_a]], of_a[whole[of_a]], b[whole[of_b]], of_b[whole[of_b]]
+        ends = [np.cumsum(words.size[ids]) for ids, words in ((a, self.words_a), (b, self.words_b))]
+        link_a, link_b, head_a, head_b = align(ends[0] - self.words_a.size[a], ends[0], ends[1] - self.words_b.size[b], ends[1])
+
+        rows = lambda of: np.bincount(of, minlength=len(texts))
+        self.links = np.concatenate([self.links, a[link_a] * len(self.words_b.size) + b[link_b]])
+        self.link_ends = np.concatenate([self.link_ends, self.link_ends[-1] + np.cumsum(rows(of_a[link_a]))])
+        self.counts = np.concatenate([self.counts, np.stack([rows(of_a), rows(of_b), rows(of_a[head_a]), whole], 1)])
+
+        # Every id as text with the sign that follows it: a comma within a group, else the end of its side.
+        parts, groups = [], []
+        for ids, heads, words in ((a, head_a, self.words_a), (b, head_b, self.words_b)):
+            begins = np.zeros(len(ids) + 1, np.int64)
+            begins[heads] = 1
+            begins[-1] = 1
+            parts.append(words.text[ids * 2 + begins[1:]])
+            groups.append(np.cumsum(begins[:-1]))
+        order = np.argsort(np.concatenate([groups[0] * 2, groups[1] * 2 + 1]), kind="stable")
+        parts = np.concatenate(parts)[order].tolist()
+        length = np.bincount(np.concatenate([of_a, of_b])[order], np.fromiter(map(len, parts), np.int64, len(parts)), len(texts))
+        joined, cuts = "".join(parts), np.cumsum([0, *length.astype(np.int64)]).tolist()
+        self.groups += [joined[i : max(i, j - 1)] for i, j in zip(cuts, cuts[1:], strict=False)]
         self.known.add(hashes)
 
     def stretches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
