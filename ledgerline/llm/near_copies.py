@@ -33,6 +33,8 @@ from ledgerline.workspace import checkpoint_root
 _FIRST_BIT = np.uint64(1 << 63)
 #: Bits that a set's shingles flip, one each.
 _FLIPS = 256
+#: Up to so many pairs, 16 bytes each, are sent to all tasks.
+_MOST_SENT_PAIRS = 500_000
 
 
 def _ordered(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -112,12 +114,12 @@ def inverted_lists(sets: DataFrame, size: int, percent: int) -> DataFrame:
     return ranked.select(F.explode(F.slice("known", F.lit(1), F.size("known") - F.col("need").cast("int") + 1)["value"]).alias("value"), "set", "n")
 
 
-def _pairs(left: DataFrame, right: DataFrame, percent: int, also: Column | None = None) -> DataFrame:
+def _pairs(left: DataFrame, right: DataFrame, percent: int, also: Column) -> DataFrame:
     """Distinct pairs (a, b) of sets in the same lists whose sizes allow them to be similar."""
     other = right.withColumnsRenamed({"set": "other", "n": "other_n", "flips": "other_flips", "component": "other_component"})
     sizes = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
-    met = left.join(other, "value").where(sizes & (F.col("set") != F.col("other")))
-    return (met if also is None else met.where(also)).select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
+    met = left.join(other, "value").where(sizes & (F.col("set") != F.col("other")) & also)
+    return met.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
 
 
 def _few_flips(percent: int) -> Column:
@@ -136,6 +138,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, k: int, size:
     shared = F.size(F.array_intersect("sketch_a", "sketch_b"))
     exact = shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent
     likely = F.when(whole, exact).otherwise(hits >= F.least(F.lit(sure_hits(size, percent / 100)), F.size(union)))
+    pairs = pairs.checkpoint()
+    if pairs.count() <= _MOST_SENT_PAIRS:  # then the sets need no shuffle to meet them
+        pairs = F.broadcast(pairs)
     judged = pairs.join(side("a"), "a").join(side("b"), "b").where(likely)
     judged = judged.select("a", "b", *(f"{c}_{x}" for c in ("first", "key") for x in "ab"), whole.alias("sure")).checkpoint()
 
@@ -157,7 +162,7 @@ def near_copies(
     text_col: str = "text",
     k: int = 4,
     percent: int = 80,
-    size: int = 64,
+    size: int = 48,
     filter_bits: int = 1 << 26,
 ) -> DataFrame:
     """For each document: (id, n_shingles, component_id, kept).
@@ -190,7 +195,9 @@ def near_copies(
     # Another member in each list, so that a set which differs too much from one of its copies meets others.
     leader = F.min(F.struct(F.xxhash64("set", "value"), "set", "n")).alias("leader")
     leaders = lists.groupBy("value").agg(leader, F.count(F.lit(1)).alias("many")).where("many > 1")
-    links = similar(_pairs(lists, leaders.select("value", "leader.set", "leader.n").checkpoint(), percent))
+    flips = sets.select("set", "flips")
+    leaders = leaders.select("value", "leader.set", "leader.n").join(flips, "set").checkpoint()
+    links = similar(_pairs(lists.join(flips, "set"), leaders, percent, _few_flips(percent)))
 
     nodes = lists.select(F.col("set").alias("node")).distinct()
     groups = connected_components(nodes, links).withColumnRenamed("node", "set").checkpoint()
@@ -204,7 +211,7 @@ def near_copies(
         .select("value", "largest")
         .checkpoint()
     )
-    mixed = grouped.join(largest, "value").join(sets.select("set", "flips"), "set").checkpoint()
+    mixed = grouped.join(largest, "value").join(flips, "set").checkpoint()
     apart = (F.col("component") != F.col("other_component")) & _few_flips(percent)
     rest = _pairs(mixed.where("component != largest").drop("largest"), mixed.drop("largest"), percent, apart)
     links = links.unionByName(similar(rest))

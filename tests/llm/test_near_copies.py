@@ -60,7 +60,7 @@ def test_groups_match_all_pairs(spark):
 def test_short_sketches_find_the_same(spark):
     docs = list(enumerate(_texts()))
     table = spark.createDataFrame(docs, "doc_id long, text string").repartition(7)
-    assert {tuple(r) for r in near_copies(table, size=48).collect()} == expected(docs)
+    assert {tuple(r) for r in near_copies(table, size=64).collect()} == expected(docs)
 
 
 def test_repeated_rows_missing_ids_and_empty_table(spark):
