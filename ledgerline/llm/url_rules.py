@@ -44,11 +44,11 @@ def host_and_path(url: str) -> tuple[Column, Column]:
 
 
 def _tokens() -> Column:
-    """Parts of a URL that may tell its kind: domain ending, each label of the host, first folders and file ending."""
+    """Parts of a URL that may tell its kind: domain ending, each label of the host, each folder and file ending."""
     labels = F.reverse(F.split("host", r"\."))
-    folders = F.slice(F.filter(F.split("path", "/"), lambda x: x != ""), 1, 2)
+    folders = F.filter(F.split("path", "/"), lambda x: x != "")
     named = [
-        F.transform(F.slice(labels, 1, 4), lambda x, i: F.concat(F.lit("host"), i.cast("string"), F.lit(":"), x)),
+        F.transform(labels, lambda x, i: F.concat(F.lit("host"), i.cast("string"), F.lit(":"), x)),
         F.transform(folders, lambda x, i: F.concat(F.lit("path"), i.cast("string"), F.lit(":"), x)),
         F.array(F.concat(F.lit("ending:"), F.regexp_extract("path", r"\.(\w+)$", 1))),
     ]

@@ -34,3 +34,10 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert texts == clean | {24: faulty[24].split("\n")[0]}
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == set(texts)
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "ein Text", None), (2, None, None), (3, "12 !", None), (4, "текст", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
+    assert corpus_pipeline.known_language(spark, docs.limit(0), "").collect() == []

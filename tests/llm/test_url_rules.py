@@ -30,3 +30,13 @@ def test_mined_rules(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages).collect()}
     assert found[120] == (None, "block") and found[121] == (None, "allow")
+
+
+def test_mined_rules_of_deep_folders_and_long_hosts(spark):
+    """The made-up pages differ only in their fifth folder, or in the fifth label of their host."""
+    urls = [f"http://h{i}.com/{lang}/{i}/x/y/{kind}" for i in range(60) for lang, kind in (("de", "bin"), ("fr", "lib"))]
+    urls += [f"http://{kind}.a.b.c.com/{lang}/{i}" for i in range(60) for lang, kind in (("de", "ads"), ("fr", "www"))]
+    urls += ["http://h.net/q/1/x/y/bin", "http://h.net/q/1/x/y/lib", "http://ads.a.b.c.net/q", "http://www.a.b.c.net/q"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages).collect()}
+    assert [found[i] for i in range(240, 244)] == [(None, "block"), (None, "allow")] * 2
