@@ -31,9 +31,15 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in one of the languages that the table labels; texts without any letter go."""
+    """Documents in one of the languages that the table labels; null texts and texts without any letter go.
+
+    Where the table labels none, no other document goes.
+    """
     ship_package(spark)
-    return _without(docs, identify(docs, fit(docs)).where(F.col("lang_pred") == UNKNOWN))
+    model = fit(docs)
+    if not model.family:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return _without(docs, identify(docs, model).where(F.col("lang_pred") == UNKNOWN))
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
