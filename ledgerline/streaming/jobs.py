@@ -8,7 +8,7 @@ otherwise the query keeps running on a processing-time trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,7 @@ from ledgerline.operators.aggregates import expiring_contracts_window
 from ledgerline.operators.records import RECORD_COLUMNS, merge_current_contracts
 from ledgerline.operators.report import contract_report
 from ledgerline.sources.sinks import write_table
+from ledgerline.streaming.sources import RECORD_SCHEMA
 from ledgerline.workspace import latest_complete_version, version_path
 
 REPORT_COLUMNS = [
@@ -32,6 +33,8 @@ REPORT_COLUMNS = [
     "received_at",
 ]
 
+_ARRIVAL = "arrival_date"
+
 
 def _trigger(writer, trigger_once: bool, interval: str):
     return writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime=interval)
@@ -99,25 +102,41 @@ def start_dedup(
 ) -> StreamingQuery:
     """Pass each record unless an identical one was already passed.
 
-    Each batch is compared with the records at ``output``, so records may
-    arrive in any order and however late. A batch replayed after a failure
-    adds only what it had not written yet.
+    A copy has the arrival time of its original, so the table at ``output`` is
+    kept by arrival date, and a batch is compared only with the dates that it
+    holds: its cost follows the batch, however much was passed before. Records
+    may arrive in any order and however late. A batch replayed after a failure
+    adds only what it had not written yet. ``passed_records`` reads the table.
     """
     spark = records.sparkSession
 
     def add_new(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select(*RECORD_COLUMNS).dropDuplicates()
+        fresh = batch.select(*RECORD_COLUMNS).dropDuplicates().withColumn(_ARRIVAL, F.to_date("received_at"))
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(output)
         if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-            passed = spark.read.schema(fresh.schema).parquet(output).toDF(*(f"_passed_{c}" for c in RECORD_COLUMNS))
+            days = [r[0] for r in batch.select(F.to_date("received_at")).distinct().collect()]
+            passed = _passed_on(spark, output, days).select(*(F.col(c).alias(f"_passed_{c}") for c in RECORD_COLUMNS))
             same = [F.col(c).eqNullSafe(F.col(f"_passed_{c}")) for c in RECORD_COLUMNS]
             fresh = fresh.join(passed, same, "left_anti")
-        fresh.write.mode("append").parquet(output)
+        fresh.hint("rebalance", _ARRIVAL).write.mode("append").partitionBy(_ARRIVAL).parquet(output)
 
     writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_new)
     return _trigger(writer, trigger_once, interval).start()
 
 
+def _passed_on(spark: SparkSession, output: str, days: list) -> DataFrame:
+    """Passed records that arrived on these dates (None: without an arrival time); other dates' files are not read."""
+    table = spark.read.schema(f"{RECORD_SCHEMA}, {_ARRIVAL} date").parquet(output)
+    known = [d for d in days if d is not None]
+    wanted = F.col(_ARRIVAL).isin(known) if known else F.lit(False)
+    return table.where(wanted | F.col(_ARRIVAL).isNull() if None in days else wanted)
+
+
+def passed_records(spark: SparkSession, output: str) -> DataFrame:
+    """The records that ``start_dedup`` has passed."""
+    return spark.read.schema(f"{RECORD_SCHEMA}, {_ARRIVAL} date").parquet(output).drop(_ARRIVAL)
+
+
 def start_daily_sent_counts(
     records: DataFrame,
     changes: str,
@@ -128,9 +147,9 @@ def start_daily_sent_counts(
 ) -> StreamingQuery:
     """Per sent day and client, the running record count, as a change log.
 
-    A day's per-client counts are kept in state until the watermark on
-    ``sent_at`` (max seen minus ``allowed_lateness``) passes the end of the
-    day, then finalised and dropped. Each batch's updated counts are written
+    A day's per-client counts are kept in state until the newest day seen is
+    more than ``allowed_lateness`` after the end of the day, then finalised and
+    dropped. Each batch's updated counts are written
     to ``<changes>/batch_id=<n>`` (replaced if the batch is replayed);
     ``daily_sent_counts`` folds the log into one row per day.
     """
@@ -138,7 +157,7 @@ def start_daily_sent_counts(
     # (day, client) holds until the day can no longer receive rows.
     event = records.withColumn("_day_start", F.to_date("sent_at").cast("timestamp"))
     counts = (
-        event.withWatermark("_day_start", allowed_lateness)
+        event.withWatermark("_day_start", f"{allowed_lateness} 1 day")  # a day's last record is a day behind its start
         .groupBy("_day_start", "Id_Client")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.to_date("_day_start").alias("day"), "Id_Client", "n")

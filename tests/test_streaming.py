@@ -65,7 +65,7 @@ def test_report_stream_equals_batch(spark, feed_table, tmp_path):
 def test_dedup_stream_equals_distinct(spark, feed_table, tmp_path):
     out = str(tmp_path / "dedup")
     _run(spark, feed_table, str(tmp_path), lambda s, c: jobs.start_dedup(s, out, c))
-    assert _rows(spark.read.parquet(out)) == _rows(rec.dedup_records(feed_table))
+    assert _rows(jobs.passed_records(spark, out)) == _rows(rec.dedup_records(feed_table))
 
 
 def test_dedup_stream_keeps_late_records(spark, feed_table, tmp_path):
@@ -75,7 +75,7 @@ def test_dedup_stream_keeps_late_records(spark, feed_table, tmp_path):
     for part in (newest, ~newest, newest):
         feed_table.where(part).coalesce(1).write.mode("append").parquet(feed)
         jobs.start_dedup(record_stream(spark, feed, max_files_per_trigger=1), out, checkpoint).awaitTermination()
-    assert _rows(spark.read.parquet(out)) == _rows(rec.dedup_records(feed_table))
+    assert _rows(jobs.passed_records(spark, out)) == _rows(rec.dedup_records(feed_table))
 
 
 def test_status_counts_stream(spark, feed_table, tmp_path):
@@ -105,3 +105,24 @@ def test_expiring_alerts_stream(spark, feed_table, tmp_path):
     out = str(tmp_path / "alerts")
     _run(spark, feed_table, str(tmp_path), lambda s, c: jobs.start_expiring_alerts(s, out, c, days=30))
     assert _rows(spark.read.parquet(out)) == _rows(agg.expiring_contracts_window(feed_table, days=30))
+
+
+def test_dedup_reads_only_the_dates_of_a_batch(spark, feed_table, tmp_path):
+    out = str(tmp_path / "dedup")
+    _run(spark, feed_table, str(tmp_path), lambda s, c: jobs.start_dedup(s, out, c))
+    day = dt.date(2024, 3, 2)
+    found = jobs._passed_on(spark, out, [day])
+    assert {r.received_at.date() for r in found.collect()} == {day}
+    assert all("arrival_date=2024-03-02" in f for r in found.select("_metadata.file_path").collect() for f in r)
+
+
+def test_daily_counts_wait_for_the_whole_allowance(spark, tmp_path):
+    """With a day allowed, a record of the day before that comes an hour behind the newest one counts."""
+    feed, changes, checkpoint = (str(tmp_path / x) for x in ("feed", "changes", "checkpoint"))
+    at = dt.datetime(2024, 5, 10, 0, 30)
+    for i, sent in enumerate([at, at, at - dt.timedelta(hours=1)]):  # the watermark moves after the first batch
+        row = (str(i), None, None, "csv", "f", sent, sent)
+        spark.createDataFrame([row], RECORD_SCHEMA).write.mode("append").parquet(feed)
+        jobs.start_daily_sent_counts(record_stream(spark, feed), changes, checkpoint, "1 day").awaitTermination()
+    got = jobs.daily_sent_counts(spark.read.option("basePath", changes).parquet(changes))
+    assert sorted((r.day.day, r.rows) for r in got.collect()) == [(9, 1), (10, 2)]

@@ -132,4 +132,5 @@ def test_file_sinks_recover_from_a_failed_batch(spark, table, tmp_path, job):
     query.awaitTermination()
     assert query.exception() is None
     want = contract_report(table).select(*jobs.REPORT_COLUMNS) if job == "report" else rec.dedup_records(table)
-    assert _rows(spark.read.parquet(out)) == _rows(want)
+    got = spark.read.parquet(out) if job == "report" else jobs.passed_records(spark, out)
+    assert _rows(got) == _rows(want)
