@@ -30,34 +30,40 @@ def _canonical(edges: DataFrame) -> DataFrame:
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")).unionByName(
-        edges.select(F.col("hi").alias("u"), F.col("lo").alias("v"))
-    )
+    """Rows (u, v): every edge as seen from each of its ends."""
+    seen = lambda u, v: F.struct(F.col(u).alias("u"), F.col(v).alias("v"))
+    return edges.select(F.inline(F.array(seen("lo", "hi"), seen("hi", "lo"))))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than u to the least of u's closed neighbourhood."""
     both = _both_directions(edges)
-    least = both.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m"))
-    out = both.join(least, "u").where(F.col("v") > F.col("u"))
+    # Stored, so that the join can deal the neighbours of one node to several tasks.
+    least = both.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m")).checkpoint()
+    out = both.where(F.col("v") > F.col("u")).join(least, "u")
     return _canonical(out.select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the least of them."""
-    both = _both_directions(edges).where(F.col("v") < F.col("u"))
-    least = both.groupBy("u").agg(F.min("v").alias("m"))
-    members = both.join(least, "u")
-    out = members.select(F.col("v").alias("a"), F.col("m").alias("b")).unionByName(
-        least.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    )
-    return _canonical(out)
+    least = edges.groupBy("hi").agg(F.min("lo").alias("m")).checkpoint()
+    out = edges.join(least, "hi")
+    ends = F.explode(F.array("lo", "hi")).alias("a")
+    return _canonical(out.select(ends, F.col("m").alias("b")))
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether each component is a star: every node but its least one has one edge, which leads there."""
+    ends = edges.select(F.inline(F.array(*(F.struct(F.col(c).alias("node"), F.lit(c == "hi").cast("int").alias("up")) for c in ("lo", "hi")))))
+    per_node = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+    return per_node.where("ups > 1 or (ups = 1 and least = 0)").isEmpty()
 
 
 def star_edges(members: DataFrame, key_cols: list[str], node: str = "node") -> DataFrame:
     """Edges linking each member of a key group to the group's least member."""
-    pairs = members.select(*key_cols, node).distinct()
-    least = pairs.groupBy(*key_cols).agg(F.min(node).alias("_root"))
+    pairs = members.select(*key_cols, node).distinct().checkpoint()
+    # Stored, so that the join can deal one large group to several tasks.
+    least = pairs.groupBy(*key_cols).agg(F.min(node).alias("_root"), F.count(F.lit(1)).alias("_many")).where("_many > 1").checkpoint()
     return pairs.join(least, key_cols).select(F.col(node).alias("a"), F.col("_root").alias("b"))
 
 
@@ -66,21 +72,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``a`` and ``b``. Returns (node, component).
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(nodes.sparkSession)
     current = _canonical(edges).checkpoint()
-    size = current.count()
-    while True:
-        nxt = _small_star(_large_star(current)).checkpoint()
-        # Both are sets of distinct edges: equal sizes plus an intersection of
-        # that size means equal sets (one join instead of two set differences).
-        nxt_size = nxt.count()
-        same = nxt_size == size and nxt.join(current, ["lo", "hi"]).count() == size
-        current, size = nxt, nxt_size
-        if same:
-            break
-    # At convergence each component is a star centred on its least node.
-    roots = current.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("component"))
+    while not _settled(current):
+        current = _small_star(_large_star(current)).checkpoint()
+    roots = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return nodes.select("node").join(roots, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component")
     )
@@ -99,6 +95,7 @@ def record_digest(*cols: str) -> F.Column:
 
 def client_record_linkage(records: DataFrame) -> DataFrame:
     """(Id_Client, group_id, group_size) for every distinct client id text."""
+    checkpoint_root(records.sparkSession)
     ids = records.select(F.col("Id_Client").alias("node")).distinct()
     by_id = star_edges(
         records.select(normalized_id("Id_Client").alias("_k"), F.col("Id_Client").alias("node")),
