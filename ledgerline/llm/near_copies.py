@@ -116,7 +116,7 @@ def inverted_lists(sets: DataFrame, size: int, percent: int) -> DataFrame:
 
 def _pairs(left: DataFrame, right: DataFrame, percent: int, also: Column) -> DataFrame:
     """Distinct pairs (a, b) of sets in the same lists whose sizes allow them to be similar."""
-    other = right.withColumnsRenamed({"set": "other", "n": "other_n", "flips": "other_flips", "component": "other_component"})
+    other = right.withColumnsRenamed({"set": "other"} | {c: f"other_{c}" for c in right.columns if c not in ("set", "value")})
     sizes = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
     met = left.join(other, "value").where(sizes & (F.col("set") != F.col("other")) & also)
     return met.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
@@ -211,13 +211,23 @@ def near_copies(
         .select("value", "largest")
         .checkpoint()
     )
-    mixed = grouped.join(largest, "value").join(flips, "set").checkpoint()
-    apart = (F.col("component") != F.col("other_component")) & _few_flips(percent)
+    # A pair is formed in the first list that both sets are in, so each row has its set's lists before it.
+    by_set = grouped.join(largest, "value").groupBy("set", "n", "component")
+    by_set = by_set.agg(F.sort_array(F.collect_list(F.struct("value", "largest"))).alias("own"))  # at most ``size`` lists
+    mixed = (
+        by_set.join(flips, "set")
+        .select("*", F.posexplode("own").alias("before", "x"))
+        .select("set", "n", "component", "flips", "x.*", F.slice("own.value", F.lit(1), F.col("before")).alias("earlier"))
+        .checkpoint()
+    )
+    apart = (F.col("component") != F.col("other_component")) & _few_flips(percent) & ~F.arrays_overlap("earlier", "other_earlier")
     rest = _pairs(mixed.where("component != largest").drop("largest"), mixed.drop("largest"), percent, apart)
-    links = links.unionByName(similar(rest))
+    of = lambda name: groups.select(F.col("set").alias(name), F.col("component").alias(f"group_{name}"))
+    bridges = similar(rest).join(of("a"), "a").join(of("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).checkpoint()
 
-    reached = connected_components(links.select(F.explode(F.array("a", "b")).alias("node")).distinct(), links)
-    members = sets.select("key", "set", "first").join(reached.withColumnRenamed("node", "set"), "set", "left")
+    joined = connected_components(bridges.select(F.explode(F.array("a", "b")).alias("node")).distinct(), bridges)
+    reached = groups.join(joined.select(F.col("node").alias("component"), F.col("component").alias("wider")), "component", "left")
+    members = sets.select("key", "set", "first").join(reached.select("set", F.coalesce("wider", "component").alias("component")), "set", "left")
     members = members.withColumn("component", F.coalesce("component", "set")).checkpoint()
     smallest = members.groupBy("component").agg(F.min("first").alias("component_id"))
     found = members.join(smallest, "component").select("key", "component_id", F.lit(True).alias("linked")).checkpoint()
