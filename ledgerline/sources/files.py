@@ -2,9 +2,8 @@
 
 Every reader takes a folder, glob or file path that Spark can read (local,
 HDFS, object store) and returns a lazy DataFrame of text columns, plus the
-name of the file each row came from. JSON Lines, and CSV read with a schema or
-without header lines, split within a file; other CSV, one-document-per-file
-JSON and XML scale by file count.
+name of the file each row came from. JSON Lines and large CSV files split
+within a file; one-document-per-file JSON and XML scale by file count.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.landing import csv_header_names, csv_records
+from ledgerline.operators.landing import csv_first_lines, csv_header_names, csv_headers, csv_line_records, csv_records
 from ledgerline.operators.nested import flatten_record, parse_documents, raw_clients
 
 CONTRACT_JSON_SCHEMA = "Id_Client string, HTT_TVA string, MetaData string, Canal string"
@@ -27,6 +26,22 @@ def _with_file(df: DataFrame, file_column: str | None) -> DataFrame:
     return df.withColumn(file_column, F.col("_metadata.file_name"))
 
 
+def _lines_of_large_files(spark: SparkSession, path: str, more_than: int) -> DataFrame:
+    """Lines that are not empty of files above a size: (file_path, file_name, at_start, place, line).
+
+    ``place`` ascends within the part of a file that one task reads, and is the
+    same in every pass over this table.
+    """
+    text = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > more_than)
+    return text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        (F.col("_metadata.file_block_start") == 0).alias("at_start"),
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
+    ).where("line != ''")
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -36,6 +51,7 @@ def read_csv(
     quote: str = "",
     file_column: str | None = None,
     columns: Sequence[str] | None = None,
+    whole_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Delimited text files as an all-text table.
 
@@ -48,17 +64,24 @@ def read_csv(
     because landed files never quote, so a value that starts with a double
     quote is kept as written.
 
-    A file is read whole by one task. For files too large for that, or with
-    quotes, give a ``schema``: they are then split, each file's header must
-    name the schema's columns in its order or is an error, and lines of
-    delimiters and white space only are skipped.
+    Files of up to ``whole_bytes`` are read whole, in one pass. Larger ones are
+    read as lines, which Spark splits among tasks, after a pass that finds
+    their header lines; the result is the same.
+
+    For files with quotes, give a ``quote`` or a ``schema``: each file's header
+    must then name the schema's columns in its order or is an error, and lines
+    of delimiters and white space only are skipped.
     """
     if header and not schema and not quote:
         name = [F.col("file_name").alias(file_column)] if file_column else []
-        files = read_whole_files(spark, path)
-        names = list(columns) if columns else csv_header_names(files, delimiter)
-        records = csv_records(files.select(*name, "body"), names, delimiter)
-        return records.select(*names, *([file_column] if file_column else []))
+        files = read_whole_files(spark, path).where(F.col("bytes") <= whole_bytes)
+        lines = _lines_of_large_files(spark, path, whole_bytes)
+        heads = csv_first_lines(lines, delimiter)
+        names = list(columns) if columns else csv_header_names(csv_headers(files, delimiter).unionByName(heads.select("header")))
+        small = csv_records(files.select(*name, "body"), names, delimiter)
+        kept = [file_column] if file_column else []
+        large = csv_line_records(lines.select("*", *name), heads, kept, names, delimiter)
+        return small.unionByName(large).select(*names, *kept)
     reader = spark.read.options(
         sep=delimiter,
         header=str(bool(header)).lower(),

@@ -6,6 +6,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators.landing import csv_short_rows, json_corrupt_lines
 from ledgerline.operators.report import EMPTY_MESSAGE, contract_report, require_rows
@@ -199,3 +200,25 @@ def test_failing_descriptors_do_not_stop_the_others(spark, tmp_path):
     assert {r.config_name for r in failures.collect()} == {name for name, _, _ in bad}
     report, failures = landing.config_contract_report(spark, bad[:2], str(tmp_path), output=str(tmp_path / "none"))
     assert report.count() == 0 and failures.count() == 2
+
+
+def test_large_csv_files_are_split_and_read_alike(spark, tmp_path):
+    """Made-up files: reordered headers, a repeated header line, blank and empty-valued lines, CR LF."""
+    (tmp_path / "a.csv").write_bytes(b"\r\nb\ta\r\n" + b"".join(b"%d\tx %d\r\n\n" % (i, i) for i in range(3000)) + b"b\ta\n\t\n")
+    (tmp_path / "b.csv").write_bytes(b"A\tc\n" + b"".join(b"y%d\t\n" % i for i in range(2000)) + b"last")
+    (tmp_path / "c.csv").write_bytes(b"a\n1\n")
+    (tmp_path / "empty.csv").write_bytes(b"")
+    rows = lambda df: sorted(map(repr, df.collect()))
+    whole = read_csv(spark, str(tmp_path), "\t", file_column="file")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4096")
+    try:
+        split = read_csv(spark, str(tmp_path), "\t", file_column="file", whole_bytes=100)
+        assert split.columns == whole.columns
+        assert rows(split) == rows(whole)
+        assert len(rows(whole)) == 3002 + 2001 + 1
+        one = read_csv(spark, f"{tmp_path}/a.csv", "\t", columns=["a"], whole_bytes=100)
+        assert one.select(F.spark_partition_id()).distinct().count() > 3
+    finally:
+        spark.conf.set(setting, before)
