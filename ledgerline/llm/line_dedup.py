@@ -2,9 +2,11 @@
 
 Winnowing over line hashes. Every run of ``gram`` lines is hashed, and of each
 ``window`` consecutive hashes the smallest is a fingerprint. Equal runs of
-gram + window - 1 lines therefore always have a fingerprint in common. Every
-fingerprint is joined with its first occurrence, the match is extended both
-ways as far as the lines agree, and the later run is deleted.
+gram + window - 1 lines therefore always have a fingerprint in common. A
+fingerprint's first occurrence may stand among other lines than a later one, so
+each is also taken together with the lines of the windows that chose it. Both
+are joined with their first occurrence, the match is extended both ways as far
+as the lines agree, and the later run is deleted.
 """
 
 from __future__ import annotations
@@ -45,18 +47,20 @@ def _fingerprints(
                 ends = np.repeat(first[1:], np.diff(first))
                 inside = np.arange(len(runs)) + gram <= ends[: len(runs)]
                 chosen = np.zeros(len(hashes), bool)
+                windows = np.zeros(0, np.int64)
                 rank = np.where(inside, runs, np.uint64(2**64 - 1))
                 if len(rank) >= window:
                     least = np.lib.stride_tricks.sliding_window_view(rank, window).argmin(axis=1) + np.arange(len(rank) - window + 1)
                     whole = np.arange(len(least)) + window - 1 + gram <= ends[: len(least)]
                     chosen[least[whole]] = True
+                    windows = np.flatnonzero(whole)
                 # Texts with fewer runs than a window: all of them.
                 few = np.repeat(np.diff(first) < gram + window - 1, np.diff(first))
                 chosen[: len(runs)] |= few[: len(runs)] & inside
                 at = np.flatnonzero(chosen)
                 alone = np.flatnonzero(sizes >= long_line)
-                places = np.concatenate([at, alone])
-                prints = np.concatenate([runs[at], hashes[alone]])
+                places = np.concatenate([at, windows, alone])
+                prints = np.concatenate([runs[at], w.run_hashes(hashes, gram + window - 1)[windows], hashes[alone]])
                 order = np.argsort(places, kind="stable")
                 places, prints = places[order], prints[order]
                 cuts = np.searchsorted(places, first)
@@ -74,33 +78,45 @@ def _fingerprints(
     return choose
 
 
-def _runs(own: np.ndarray, old: np.ndarray, matches: list[dict], same_text: bool) -> Iterator[tuple[int, int]]:
-    """Runs of equal lines (first, end) around matched places."""
-    known: dict[int, int] = {}  # for each distance between the texts' places, how far they have been compared
+def _agreeing(own: np.ndarray, old: np.ndarray) -> int:
+    """How many elements agree before the first that differ, or before the shorter one ends."""
+    most = min(len(own), len(old))
+    at, step = 0, 16
+    while at < most:
+        end = min(at + step, most)
+        differ = np.flatnonzero(own[at:end] != old[at:end])
+        if len(differ):
+            return at + int(differ[0])
+        at, step = end, 2 * step
+    return most
+
+
+def _runs(own: np.ndarray, old: np.ndarray, matches: list[dict], widest: int) -> Iterator[tuple[int, int]]:
+    """Runs of equal lines (first, end) around matched places; a match is at most ``widest`` lines."""
     done = 0
     for a, b in sorted((m["place"], m["other_place"]) for m in matches):
-        if (same_text and a < done) or known.get(a - b, 0) > a:
+        if a + widest <= done:
             continue
-        back = min(a, b) if not same_text else min(b, a - b - 1)
-        ahead = min(len(own) - a, len(old) - b) if not same_text else min(len(own) - a, a - b)
-        before = np.flatnonzero(own[a - back : a][::-1] != old[b - back : b][::-1])
-        after = np.flatnonzero(own[a : a + ahead] != old[b : b + ahead])
-        first = a - (int(before[0]) if len(before) else back)
-        done = known[a - b] = a + (int(after[0]) if len(after) else ahead)
-        yield first, done
+        end = a + _agreeing(own[a:], old[b:])
+        yield a - _agreeing(own[:a][::-1], old[:b][::-1]), end
+        done = max(done, end)
 
 
-def _extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extend(widest: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows (id, version, runs): what two texts have in common around their matches, as numbers of lines."""
-    for batch in batches:
-        out = []
-        columns = (batch.column(c) for c in ("lines", "numbers", "other_lines", "matches", "same_text"))
-        for lines, numbers, other, matches, same_text in zip(*columns, strict=True):
-            number = numbers.values.to_numpy()
-            found = _runs(lines.values.to_numpy(), other.values.to_numpy(), matches.as_py(), same_text.as_py())
-            out.append([{"first": int(number[a]), "last": int(number[b - 1])} for a, b in found])
-        runs = pa.array(out, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
-        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("version"), runs], names=["id", "version", "runs"])
+
+    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            columns = (batch.column(c) for c in ("lines", "numbers", "other_lines", "matches"))
+            for lines, numbers, other, matches in zip(*columns, strict=True):
+                number = numbers.values.to_numpy()
+                found = _runs(lines.values.to_numpy(), other.values.to_numpy(), matches.as_py(), widest)
+                out.append([{"first": int(number[a]), "last": int(number[b - 1])} for a, b in found])
+            runs = pa.array(out, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("version"), runs], names=["id", "version", "runs"])
+
+    return extend
 
 
 def _delete(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,16 +178,18 @@ def without_repeated_lines(
         .select(*key, F.explode(F.arrays_zip("prints", "places")).alias("x"))
         .select(*key, F.col("x.prints").alias("print"), F.col("x.places").alias("place"))
     )
+    # Stored, so that the join can deal a very common line to several tasks.
     first = (
         prints.groupBy("print")
         .agg(F.min(F.struct(*key, "place")).alias("o"), F.count(F.lit(1)).alias("many"))
         .where("many > 1")
         .select("print", *(F.col(f"o.{c}").alias(f"other_{c}") for c in (*key, "place")))
+        .checkpoint()
     )
-    same_text = F.expr("id = other_id and version = other_version")
+    itself = F.expr("id = other_id and version = other_version and place = other_place")
     matches = (
         prints.join(first, "print")
-        .where(~(same_text & (F.col("place") == F.col("other_place"))))
+        .where(~itself)
         .groupBy(*key, "other_id", "other_version")
         .agg(F.collect_set(F.struct("place", "other_place")).alias("matches"))
     )
@@ -180,8 +198,8 @@ def without_repeated_lines(
     runs = (
         matches.join(lines, key)
         .join(other, ["other_id", "other_version"])
-        .select(*key, "lines", "numbers", "other_lines", "matches", same_text.alias("same_text"))
-        .mapInArrow(_extend, f"id {id_type}, version long, runs array<struct<first: int, last: int>>")
+        .select(*key, "lines", "numbers", "other_lines", "matches")
+        .mapInArrow(_extend(gram + window - 1), f"id {id_type}, version long, runs array<struct<first: int, last: int>>")
         .groupBy(*key)
         .agg(F.array_distinct(F.flatten(F.collect_list("runs"))).alias("runs"))
     )

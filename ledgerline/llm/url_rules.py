@@ -123,14 +123,10 @@ def judge_urls(
         .where(F.size(F.array_except("tokens", "own")) == 0)
         .groupBy("own")
         .agg(F.max(F.struct("confidence", "support", "verdict")).alias("mined"))
+        .checkpoint()  # stored, so that the join can deal a very common token set to several tasks
     )
-    return (
-        judged.withColumn("own", F.when(F.col("given").isNull(), F.array_sort("tokens")))
-        .join(best, "own", "left")
-        .select(
-            *columns,
-            F.coalesce("given.verdict", "mined.verdict", F.lit(default)).alias("verdict"),
-            F.col("mined.confidence").alias("confidence"),
-        )
-        .withColumnRenamed("id", id_col)
-    )
+    verdict = F.coalesce("given.verdict", "mined.verdict", F.lit(default)).alias("verdict")
+    result = [*columns, verdict, F.col("mined.confidence").alias("confidence")]
+    decided = judged.where("given is not null").withColumn("mined", F.lit(None).cast(best.schema["mined"].dataType))
+    others = judged.where("given is null").withColumn("own", F.array_sort("tokens")).join(best, "own", "left")
+    return decided.select(*result).unionByName(others.select(*result)).withColumnRenamed("id", id_col)

@@ -66,11 +66,24 @@ def docs():
 def test_runs(spark, docs):
     found = deleted(spark, docs)
     assert found <= repeated(docs, 2)
-    assert repeated(docs, 3) <= found | {(i, n) for i, n in found for n in (n - 1, n + 1)}
+    assert repeated(docs, 3) <= found
     whole = len(docs) - 4
     assert {n for i, n in found if i == whole} == {n for n, _ in lines_of(docs[3][1])}
 
 
+def test_runs_whose_parts_occur_earlier(spark):
+    """A run goes whole wherever earlier documents have a part of it among other lines."""
+    lines = [[f"{x}{n}" for x in "abcd"] for n in range(12)]
+    docs = []
+    for a, b, c, d in lines:
+        docs += [f"x {a}\n{b}\n{c}", f"{a}\n{b}\ny {a}", f"z\n{b}\n{c}\n{d}"]
+    for a, b, c, d in lines:
+        docs += [f"p {a}\n{a}\n{b}\n{c}\n{d}\nq {a}", f"r {a}\n{a}\n{b}\n{c}\n{d}\n{a}\n{b}\n{c}"]
+    docs = list(enumerate(docs))
+    found = deleted(spark, docs)
+    assert repeated(docs, 3) <= found <= repeated(docs, 2)
+
+
 def test_long_lines(spark, docs):
     long = "one two three four five six seven eight nine ten"
     docs = [(1, f"a\n{long}\nb"), (2, f"c\n{long}\nd"), (3, long), (4, "a\nx"), (5, long[:-3])]
