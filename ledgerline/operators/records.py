@@ -9,6 +9,7 @@ from ledgerline import DEFAULT_AS_OF
 from ledgerline.functions import as_of_column, end_date_text, price_incl_tax_expr, status_expr
 from ledgerline.operators.linkage import record_digest
 from ledgerline.operators.report import contract_report
+from ledgerline.workspace import checkpoint_root
 
 RECORD_COLUMNS = [
     "Id_Client",
@@ -55,70 +56,62 @@ def conflicting_client_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _nulls_first(cols):
-    return [F.col(c).asc_nulls_first() for c in cols]
+def timeline_slices(records: DataFrame, slices: int | None = None) -> DataFrame:
+    """Distinct records (Id_Client, sent_at, received_at, HTT_TVA, TTC, slice), cut evenly along client and time.
+
+    The other columns are compared by digest, so no metadata text is shuffled.
+    ``slices`` defaults to the session's number of shuffle partitions.
+    """
+    checkpoint_root(records.sparkSession)
+    columns = ["Id_Client", "sent_at", "received_at", "HTT_TVA"]
+    digest = record_digest("MetaData", "source_file", "source_kind").alias("_digest")
+    distinct = records.select(*columns, digest).distinct()
+    keys = [*columns, "_digest"]
+    cut = distinct.repartitionByRange(slices, *keys) if slices else distinct.repartitionByRange(*keys)
+    # Stored: a record must stay in its slice however often the table is read.
+    return cut.select(*columns, price_incl_tax_expr().alias("TTC"), F.spark_partition_id().alias("slice")).checkpoint()
 
 
-def record_versions(records: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def record_versions(records: DataFrame, slices: int | None = None) -> DataFrame:
     """Number each client's distinct records in time order, with the previous TTC.
 
-    Order within a client: sent_at, received_at, HTT_TVA, MetaData,
-    source_file, NULL first. A client may hold a large share of all rows, so
-    rows are never windowed per client alone. Each client's timeline is cut
-    into ``bucket_seconds`` slices of ``sent_at`` (the leading sort key). One
-    shuffle and sort on (client, slice) drops exact repeats (identical rows
-    sort next to each other) and numbers positions inside each slice; the
-    per-slice distinct counts and last prices come from hash aggregates.
-    Only that small per-slice summary is windowed per client, to offset the
-    positions and carry the previous price across slice boundaries.
+    Order within a client: sent_at, received_at, HTT_TVA, NULL first. Records
+    that differ only in other columns are versions of their own.
+
+    A client may hold a large share of all rows, so rows are never windowed per
+    client alone but numbered inside even slices (``timeline_slices``). Only
+    clients that go on from one slice into the next, at most one per cut, need
+    an offset and the price carried over.
     """
-    order = ["sent_at", "received_at", "HTT_TVA", "MetaData", "source_file"]
-    all_cols = [*order, "source_kind"]
-    # Non-nullable slice key: both sides of the final join then share the
-    # same (client, slice) shuffle, which Spark reuses instead of redoing.
-    base = records.select("Id_Client", *all_cols).withColumn(
-        "_slice", F.coalesce(F.floor(F.unix_timestamp("sent_at") / int(bucket_seconds)), F.lit(-1))
-    )
-    in_slice = Window.partitionBy("Id_Client", "_slice").orderBy(*_nulls_first(all_cols))
-    repeat = F.lit(True)
-    for c in all_cols:
-        repeat = repeat & F.col(c).eqNullSafe(F.lag(c).over(in_slice))
-    distinct = (
-        base.withColumn("_repeat", F.coalesce(repeat, F.lit(False)))
-        .where(~F.col("_repeat"))
-        .drop("_repeat")
-        .withColumn("TTC", price_incl_tax_expr())
+    order = ["sent_at", "received_at", "HTT_TVA"]
+    table = timeline_slices(records, slices)
+    spread = (
+        table.groupBy("Id_Client")
+        .agg(F.min("slice").alias("_from"), F.max("slice").alias("_to"))
+        .where("_from < _to")
+        .select(F.col("Id_Client").alias("_client"))
     )
-    ranked = distinct.withColumns(
-        {"_pos": F.row_number().over(in_slice), "_prev": F.lag("TTC").over(in_slice)}
+    parts = (
+        table.join(F.broadcast(spread), F.col("Id_Client").eqNullSafe(F.col("_client")))
+        .groupBy("Id_Client", "slice")
+        .agg(F.count(F.lit(1)).alias("_n"), F.max_by("TTC", F.struct(*order)).alias("_last"))
     )
-    # The per-slice summary is taken from the input with hash aggregates
-    # (distinct count, max_by), which repeats neither the sort nor the window.
-    last_key = F.struct(*[F.col(c) for c in all_cols])
-    slices = (
-        base.withColumn("TTC", price_incl_tax_expr())
-        .groupBy("Id_Client", "_slice")
-        .agg(
-            F.count_distinct(last_key).alias("_n"),
-            F.max_by("TTC", last_key).alias("_last_ttc"),
-        )
-    )
-    per_client = Window.partitionBy("Id_Client").orderBy("_slice")
-    offsets = slices.select(
-        "Id_Client",
-        "_slice",
-        (F.sum("_n").over(per_client) - F.col("_n")).alias("_offset"),
-        F.lag("_last_ttc").over(per_client).alias("_carry_ttc"),
+    earlier = Window.partitionBy("Id_Client").orderBy("slice")
+    offsets = parts.select(
+        F.col("Id_Client").alias("_client"),
+        F.col("slice").alias("_part"),
+        (F.sum("_n").over(earlier) - F.col("_n")).alias("_offset"),
+        F.lag("_last").over(earlier).alias("_carried"),
     )
-    joined = ranked.join(offsets, ["Id_Client", "_slice"])
-    return joined.select(
+    in_slice = Window.partitionBy("Id_Client", "slice").orderBy(*(F.col(c).asc_nulls_first() for c in order))
+    ranked = table.withColumns({"_place": F.row_number().over(in_slice), "_previous": F.lag("TTC").over(in_slice)})
+    same = F.col("Id_Client").eqNullSafe(F.col("_client")) & (F.col("slice") == F.col("_part"))
+    return ranked.join(F.broadcast(offsets), same, "left").select(
         "Id_Client",
-        (F.col("_offset") + F.col("_pos")).cast("int").alias("version"),
-        "sent_at",
-        "received_at",
-        "HTT_TVA",
+        (F.coalesce("_offset", F.lit(0)) + F.col("_place")).cast("int").alias("version"),
+        *order,
         "TTC",
-        F.when(F.col("_pos") == 1, F.col("_carry_ttc")).otherwise(F.col("_prev")).alias("previous_ttc"),
+        F.when(F.col("_place") == 1, F.col("_carried")).otherwise(F.col("_previous")).alias("previous_ttc"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import duckdb
 import pytest
@@ -15,14 +16,39 @@ from ledgerline.plans import contracts
 from ledgerline.plans.tables import records
 
 
-@pytest.mark.parametrize("bucket", [60, 86400 * 400])
-def test_record_versions_independent_of_slicing(spark, odd, bucket):
+@pytest.mark.parametrize("slices", [1, 40])
+def test_record_versions_independent_of_slicing(spark, odd, slices):
     recs = records(spark, odd)
     base = sorted(map(tuple, rec.record_versions(recs).collect()), key=str)
-    other = sorted(map(tuple, rec.record_versions(recs, bucket_seconds=bucket).collect()), key=str)
+    other = sorted(map(tuple, rec.record_versions(recs, slices=slices).collect()), key=str)
     assert base == other
 
 
+def test_busy_client_spreads_over_slices(spark):
+    """A made-up client with half of all rows is numbered as if in one piece, by several tasks."""
+    rows = []
+    for n in range(2000):
+        client = "busy" if n % 2 else (None if n % 10 == 0 else f"c{n % 300}")
+        price = None if n % 7 == 0 else f"{n % 50}|0.5"
+        sent = datetime(2024, 1, 1) + timedelta(hours=n * 37 % 1000)
+        rows += [(client, price, f"m{n % 900}", "csv", "f", sent, sent)] * (2 if n % 11 == 0 else 1)
+    columns = "Id_Client string, HTT_TVA string, MetaData string, source_kind string, source_file string, sent_at timestamp_ntz, received_at timestamp_ntz"
+    table = spark.createDataFrame(rows, columns)
+
+    expected, last = [], {}
+    for client, price, _, _, _, sent, _ in sorted(set(rows), key=lambda r: (r[5], r[1] is not None, r[1] or "")):
+        ttc = int(price.split("|")[0]) * 1.5 if price else None
+        version, previous = last.get(client, (0, None))
+        last[client] = (version + 1, ttc)
+        expected.append((client, version + 1, sent, price, ttc, previous))
+    found = rec.record_versions(table, slices=16).collect()
+    assert Counter((r.Id_Client, r.version, r.sent_at, r.HTT_TVA, r.TTC, r.previous_ttc) for r in found) == Counter(expected)
+
+    sizes = rec.timeline_slices(table, 16).groupBy("slice").agg(F.count("*").alias("n"), F.count_if(F.col("Id_Client") == "busy").alias("busy")).collect()
+    assert max(r.n for r in sizes) < len(set(rows)) / 5
+    assert sum(r.busy > 0 for r in sizes) >= 6
+
+
 def _union_find_groups(rows):
     parent = {}
 
