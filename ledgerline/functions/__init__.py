@@ -11,12 +11,14 @@ from ledgerline.functions.prices import (
     rate_text,
     parse_decimal,
     price_incl_tax_expr,
+    lenient_price_expr,
     decimal_style,
     price_failure_reason,
 )
 from ledgerline.functions.metadata import (
     metadata_value,
     end_date_text,
+    lenient_end_date_text,
     date_failure_reason,
     is_json_object,
     parsed_metadata,
@@ -34,10 +36,12 @@ __all__ = [
     "rate_text",
     "parse_decimal",
     "price_incl_tax_expr",
+    "lenient_price_expr",
     "decimal_style",
     "price_failure_reason",
     "metadata_value",
     "end_date_text",
+    "lenient_end_date_text",
     "date_failure_reason",
     "is_json_object",
     "parsed_metadata",

@@ -21,6 +21,8 @@ END_DATE_KEY = "Date_End_contrat"
 # yyyy-MM-dd HH:mm:ss with two-digit fields and a 24-hour clock.
 _DATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
+_LENIENT_DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T]([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9])?\z"
+
 # Each MetaTransaction entry; ``produit`` stays raw text because it is a
 # list in most records and a lone string in others.
 ENTRY_SCHEMA = "Ville string, Date_End_contrat string, TypeProd string, produit string"
@@ -57,6 +59,18 @@ def end_date_text(metadata: Column | str = "MetaData") -> Column:
     return F.when(_valid_date_time(value), F.substring(value, 1, 10))
 
 
+def lenient_end_date_text(metadata: Column | str = "MetaData") -> Column:
+    """``end_date_text`` that also reads other ways to write a real date.
+
+    White space may surround the colon after the key. The date may have single
+    digits and stand alone, or be followed by a space or ``T`` and a time.
+    """
+    value = F.regexp_extract(_col(metadata), re.escape(END_DATE_KEY) + r'"\s*:\s*"(.*?)"', 1)
+    part = lambda n: F.regexp_extract(value, _LENIENT_DATE_PATTERN, n)
+    date = F.concat_ws("-", part(1), F.lpad(part(2), 2, "0"), F.lpad(part(3), 2, "0"))
+    return F.when(value.rlike(_LENIENT_DATE_PATTERN) & F.try_to_date(date, "yyyy-MM-dd").isNotNull(), date)
+
+
 def date_failure_reason(metadata: Column | str = "MetaData") -> Column:
     """First reason the end date is missing, or ``ok``."""
     m = _col(metadata)

@@ -53,6 +53,23 @@ def price_incl_tax_expr(packed: Column | str = "HTT_TVA") -> Column:
     return F.round(htt + tva * htt, 2)
 
 
+def _with_one_mark(text: Column) -> Column:
+    """Where text has both ',' and '.', the one that comes last is the decimal mark; the other is dropped."""
+    comma, point = (F.instr(F.reverse(text), mark) for mark in (",", "."))
+    both = (comma > 0) & (point > 0)
+    return F.when(both & (comma < point), F.replace(text, F.lit("."))).when(both, F.replace(text, F.lit(","))).otherwise(text)
+
+
+def lenient_price_expr(packed: Column | str = "HTT_TVA") -> Column:
+    """``price_incl_tax_expr`` that also reads thousands separators and rates in per cent (``1.234,5|20%``)."""
+    rate = rate_text(packed)
+    is_percent = rate.rlike(r"%\s*\z")
+    number = parse_decimal(_with_one_mark(F.regexp_replace(rate, r"%\s*\z", "")))
+    tva = F.when(is_percent, number / 100).otherwise(number)
+    htt = parse_decimal(_with_one_mark(net_text(packed)))
+    return F.round(htt + tva * htt, 2)
+
+
 def decimal_style(packed: Column | str = "HTT_TVA") -> Column:
     """Which decimal separators the packed text uses."""
     c = _col(packed)

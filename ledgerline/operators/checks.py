@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF
-from ledgerline.functions import end_date_text, price_incl_tax_expr, status_expr
+from ledgerline.functions import (
+    end_date_text,
+    lenient_end_date_text,
+    lenient_price_expr,
+    price_incl_tax_expr,
+    status_expr,
+)
 from ledgerline.operators.report import EMPTY_MESSAGE, contract_report
 
 
@@ -53,9 +59,10 @@ def validate_records(records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     ``reasons`` lists ``price`` when TTC is NULL and ``end_date`` when the
     end date is NULL, in that order; a row is valid when it has none.
     """
-    out = records.withColumns(
-        {"TTC": price_incl_tax_expr(), "Date_End_contrat": end_date_text("MetaData")}
-    )
+    return _with_verdict(records.withColumns({"TTC": price_incl_tax_expr(), "Date_End_contrat": end_date_text("MetaData")}), as_of)
+
+
+def _with_verdict(priced: DataFrame, as_of) -> DataFrame:
     reasons = F.filter(
         F.array(
             F.when(F.col("TTC").isNull(), F.lit("price")),
@@ -63,11 +70,25 @@ def validate_records(records: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         ),
         lambda r: r.isNotNull(),
     )
-    return out.withColumns(
+    return priced.withColumns(
         {"Contrat_Status": status_expr("Date_End_contrat", as_of), "reasons": reasons}
     ).withColumn("is_valid", F.size("reasons") == 0)
 
 
+def repair_records(validated: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Read the missing prices and end dates of ``validate_records`` again, by wider rules.
+
+    Values that were there stay. ``was_valid`` is the first verdict; status,
+    ``reasons`` and ``is_valid`` are those after the repair.
+    """
+    read = {
+        "was_valid": F.col("is_valid"),
+        "TTC": F.coalesce("TTC", lenient_price_expr()),
+        "Date_End_contrat": F.coalesce("Date_End_contrat", lenient_end_date_text("MetaData")),
+    }
+    return _with_verdict(validated.withColumns(read), as_of)
+
+
 def expected_values_check(expected: DataFrame, records: DataFrame) -> DataFrame:
     """Compare expected TTC, end date and status per client with the report.
 

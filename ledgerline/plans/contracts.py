@@ -319,6 +319,24 @@ def contract_validation_quarantine(
     return staged.select("Id_Client", "HTT_TVA", "MetaData", "source_file", "received_at", "is_valid", "reasons")
 
 
+def quarantine_repair(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, output: str | None = None) -> DataFrame:
+    """Bring quarantined records into the report whose price or end date is readable after all.
+
+    Each run writes one new version of the table under ``output``, in which
+    ``is_valid=true`` is the report, with the repaired records, and
+    ``is_valid=false`` the quarantine, with the reasons that remain. Both
+    change together once the version is complete, so a job that runs again
+    adds no record twice. Returns the records that were set aside.
+    """
+    root = _out(spark, output, "repair")
+    repaired = checks.repair_records(checks.validate_records(records(spark, tables_dir), as_of), as_of)
+    latest = latest_complete_version(spark, root)
+    table = write_table(repaired, version_path(root, 0 if latest is None else latest + 1), partition_by=["is_valid"])
+    return table.where(~F.col("was_valid")).select(
+        *rec.RECORD_COLUMNS, "TTC", "Date_End_contrat", "Contrat_Status", "reasons"
+    )
+
+
 def expected_values_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected TTC, end date and status per client compared with the report."""
     expected = read_table(spark, tables_dir, EXPECTED_VALUES)

@@ -246,6 +246,41 @@ CONTRACT_VALIDATION_QUARANTINE_SQL = with_report(
     "list_filter([CASE WHEN TTC IS NULL THEN 'price' END, CASE WHEN Date_End_contrat IS NULL THEN 'end_date' END], lambda r: r IS NOT NULL) AS reasons "
     "FROM report"
 )
+_ONE_MARK = (
+    "CASE WHEN contains({0}, ',') AND contains({0}, '.') THEN "
+    "CASE WHEN instr(reverse({0}), ',') < instr(reverse({0}), '.') THEN replace({0}, '.', '') ELSE replace({0}, ',', '') END "
+    "ELSE {0} END"
+)
+QUARANTINE_REPAIR_SQL = with_report(
+    rf""", again AS (
+  SELECT *, {_ONE_MARK.format("htt_text")} AS net_again,
+    regexp_replace({_ONE_MARK.format("tva_text")}, '%\s*$', '') AS rate_again,
+    CASE WHEN regexp_matches(tva_text, '%\s*$') THEN 100 ELSE 1 END AS part,
+    regexp_extract(MetaData, 'Date_End_contrat"\s*:\s*"([^"{_LINE_ENDS}]*)"', 1) AS value_again
+  FROM report WHERE TTC IS NULL OR end_date IS NULL
+),
+numbers AS (
+  SELECT *, regexp_replace(replace(net_again, ',', '.'), {_TRIM}) AS net, regexp_replace(replace(rate_again, ',', '.'), {_TRIM}) AS rate,
+    CASE WHEN regexp_full_match(value_again, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}([ T]([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9])?')
+      THEN strftime(try_strptime(regexp_extract(value_again, '^[0-9-]+'), '%Y-%m-%d'), '%Y-%m-%d') END AS date_again
+  FROM again
+),
+prices AS (
+  SELECT *, CASE WHEN regexp_full_match(net, '{_NUMBER}') THEN TRY_CAST(net AS DOUBLE) END AS n,
+    CASE WHEN regexp_full_match(rate, '{_NUMBER}') THEN TRY_CAST(rate AS DOUBLE) END / part AS r
+  FROM numbers
+),
+repaired AS (
+  SELECT * EXCLUDE (TTC, end_date),
+    coalesce(TTC, CAST(round(TRY_CAST(CAST(n + r * n AS VARCHAR) AS DECIMAL(38,18)), 2) AS DOUBLE)) AS TTC,
+    coalesce(end_date, date_again) AS end_date
+  FROM prices
+)
+SELECT Id_Client, HTT_TVA, MetaData, source_kind, source_file, sent_at, received_at, TTC, end_date AS Date_End_contrat,
+  CASE WHEN CAST(end_date AS DATE) < DATE '2025-01-01' THEN 'Expired' ELSE 'Active' END AS Contrat_Status,
+  list_filter([CASE WHEN TTC IS NULL THEN 'price' END, CASE WHEN end_date IS NULL THEN 'end_date' END], lambda r: r IS NOT NULL) AS reasons
+FROM repaired"""
+)
 EXPECTED_VALUES_CHECK_SQL = with_report(
     """, exp AS (SELECT row_number() OVER () AS rid, * FROM expected_values),
 j AS (
