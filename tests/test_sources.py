@@ -8,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators.landing import csv_short_rows, json_corrupt_lines
+from ledgerline.operators.landing import cross_format_consistency, csv_short_rows, json_corrupt_lines
 from ledgerline.operators.report import EMPTY_MESSAGE, contract_report, require_rows
+from ledgerline.plans.landing import landing_records
 from ledgerline.sources.config import ConfigError, parse_descriptor, scan
 from ledgerline.sources.files import read_csv, read_json, read_xml
 from ledgerline.sources.sinks import write_json_lines
@@ -66,6 +67,13 @@ def test_csv_binds_by_each_files_header(spark, tmp_path):
     assert every.where("Canal = 'web'").count() == 1
 
 
+@pytest.mark.parametrize("whole_bytes", [0, 1 << 20])
+@pytest.mark.parametrize("column", ["file_name", "file_path"])
+def test_csv_rows_name_their_file(spark, landing, column, whole_bytes):
+    rows = read_csv(spark, f"{landing}/csv", "#", file_column=column, columns=["Id_Client"], whole_bytes=whole_bytes)
+    assert sorted(tuple(r) for r in rows.collect()) == [(" 2 ", "a.csv"), ("1", "a.csv"), ("3", "a.csv"), ("4", "a.csv")]
+
+
 def test_csv_report_flagship_values(spark, landing):
     out = {r.Id_Client: r for r in contract_report(read_csv(spark, f"{landing}/csv", "#"), "2023-12-23").collect()}
     assert out["1"].TTC == 119.6 and out["1"].Date_End_contrat == "2020-12-23" and out["1"].Contrat_Status == "Expired"
@@ -222,3 +230,10 @@ def test_large_csv_files_are_split_and_read_alike(spark, tmp_path):
         assert one.select(F.spark_partition_id()).distinct().count() > 3
     finally:
         spark.conf.set(setting, before)
+
+
+def test_consistency_across_formats(spark, landing):
+    sources = [parse_descriptor("csv", {"path": "csv", "delimiter": "#"}), parse_descriptor("xml", {"path": "xml"})]
+    report = contract_report(landing_records(spark, sources, landing), "2023-12-23")
+    got = cross_format_consistency(report).select("Id_Client", "kinds", "consistent").collect()
+    assert [tuple(r) for r in got] == [("2", 2, True)]
