@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.landing import cross_format_consistency, csv_short_rows, json_corrupt_lines
 from ledgerline.operators.report import EMPTY_MESSAGE, contract_report, require_rows
-from ledgerline.plans.landing import landing_records
+from ledgerline.plans.landing import landing_file_audit, landing_records
 from ledgerline.sources.config import ConfigError, parse_descriptor, scan
 from ledgerline.sources.files import read_csv, read_json, read_xml
 from ledgerline.sources.sinks import write_json_lines
@@ -237,3 +237,13 @@ def test_consistency_across_formats(spark, landing):
     report = contract_report(landing_records(spark, sources, landing), "2023-12-23")
     got = cross_format_consistency(report).select("Id_Client", "kinds", "consistent").collect()
     assert [tuple(r) for r in got] == [("2", 2, True)]
+
+
+def test_audit_counts_the_records_of_csv_files(spark, landing):
+    manifest = spark.createDataFrame(
+        [(1, "csv", "csv", "a.csv"), (2, "csv", "csv", "b.csv")], "file_id int, source_kind string, folder string, file_name string"
+    )
+    got = landing_file_audit(spark, manifest, [parse_descriptor("csv", {"path": "csv", "delimiter": "#"})], landing)
+    size = {name: os.path.getsize(f"{landing}/csv/{name}") for name in ("a.csv", "b.csv")}
+    rows = [tuple(r) for r in got.select("file_id", "bytes", "records", "readable").orderBy("file_id").collect()]
+    assert rows == [(1, size["a.csv"], 4, True), (2, size["b.csv"], 0, True)]
