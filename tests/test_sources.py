@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.landing import cross_format_consistency, csv_short_rows, json_corrupt_lines
 from ledgerline.operators.report import EMPTY_MESSAGE, contract_report, require_rows
-from ledgerline.plans.landing import landing_file_audit, landing_records
+from ledgerline.plans.landing import landing_file_audit, landing_records, multi_source_contract_report
 from ledgerline.sources.config import ConfigError, parse_descriptor, scan
 from ledgerline.sources.files import read_csv, read_json, read_xml
 from ledgerline.sources.sinks import write_json_lines
@@ -247,3 +247,16 @@ def test_audit_counts_the_records_of_csv_files(spark, landing):
     size = {name: os.path.getsize(f"{landing}/csv/{name}") for name in ("a.csv", "b.csv")}
     rows = [tuple(r) for r in got.select("file_id", "bytes", "records", "readable").orderBy("file_id").collect()]
     assert rows == [(1, size["a.csv"], 4, True), (2, size["b.csv"], 0, True)]
+
+
+def test_report_over_several_formats(spark, landing, tmp_path):
+    sources = [
+        parse_descriptor("csv", {"path": "csv", "delimiter": "#"}),
+        parse_descriptor("json", {"path": "json_lines", "multiline": False}),
+        parse_descriptor("xml", {"path": "xml"}),
+    ]
+    report = multi_source_contract_report(spark, sources, landing, "2023-12-23", str(tmp_path))
+    got = {(r.source_kind, r.file_name, r.Id_Client) for r in report.collect()}
+    csv = {("csv", "a.csv", x) for x in ("1", " 2 ", "3", "4")}
+    assert got == csv | {("json", "a.json", "8"), ("json", "a.json", None), ("xml", "a.xml", "007"), ("xml", "a.xml", "2")}
+    assert [r.file_name for r in spark.read.parquet(f"{tmp_path}/bad_files").collect()] == ["b.xml"]
