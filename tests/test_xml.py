@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import duckdb
+import pandas as pd
 import pytest
 
 from ledgerline.operators import nested
@@ -144,3 +145,9 @@ def test_every_leaf_tag_in_document_order(spark):
     assert {r.file_id: r.parsed_ok for r in parsed.collect()} == {5: True, 6: False, 7: False}
     text = nested.flatten_record(nested.raw_clients(parsed)).first().MetaData
     assert list(json.loads(text)["MetaTransaction"][0]) == ["Old_Date_End_contrat", "Segment", "Date_End_contrat"]
+
+
+def test_parsed_documents_leave_in_pieces():
+    texts = ["<a><b/></a>", None, "<a>", "<a/>", "<a><b/><b/></a>"]
+    pieces = nested._in_pieces(len, most_characters=12)(iter([pd.Series(texts)]))
+    assert [list(x) for x in pieces] == [[1, None, None], [0, 2], []]
