@@ -149,14 +149,14 @@ def ttc_anomaly_scores(
     still gets a score. Rows without TTC score NULL. ``is_anomaly`` flags
     score > ``threshold``.
     """
-    entries = parsed_metadata("MetaData")
-    base = records.select(
+    # The entries are a column of their own, so that each text is parsed once.
+    base = records.select("Id_Client", "HTT_TVA", "source_file", parsed_metadata("MetaData").alias("entries")).select(
         "Id_Client",
         "HTT_TVA",
         "source_file",
         price_incl_tax_expr().alias("TTC"),
-        product_type_expr(entries).alias("product_type"),
-        city_expr(entries).alias("city"),
+        product_type_expr().alias("product_type"),
+        city_expr().alias("city"),
         parse_decimal(rate_text("HTT_TVA")).alias("tva"),
     )
     keys = ["product_type", "city", "tva"]
