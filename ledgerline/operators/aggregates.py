@@ -341,9 +341,10 @@ def metadata_key_inventory(records: DataFrame, metadata: str = "MetaData") -> Da
     keyed = records.select(
         F.when(is_json_object(m), paths).otherwise(F.array(F.lit(None).cast("string"))).alias("paths")
     )
-    return keyed.select(F.explode("paths").alias("key_path")).groupBy("key_path").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+    # A plain explode first filters out empty lists, which would work out the paths of each record again.
+    paths = F.transform("paths", lambda p: F.struct(p.alias("key_path")))
+    each = keyed.select(F.explode_outer(paths).alias("path")).where("path is not null").select("path.key_path")
+    return each.groupBy("key_path").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def monthly_sent_value(records: DataFrame) -> DataFrame:
