@@ -84,12 +84,12 @@ def kmeans_price_segments(records: DataFrame, k: int = 6, seed: int = 7, as_of=D
 
 def type_training_rows(records: DataFrame) -> DataFrame:
     """Rows usable to learn the product type: products, city, folded label, arrival time."""
-    entries = parsed_metadata("MetaData")
-    base = records.select(
+    # The entries are a column of their own, so that each text is parsed once.
+    base = records.select("received_at", parsed_metadata("MetaData").alias("entries")).select(
         "received_at",
-        products_expr(entries).alias("products"),
-        F.coalesce(city_expr(entries), F.lit("")).alias("city"),
-        raw_product_type_expr(entries).alias("raw_type"),
+        products_expr().alias("products"),
+        F.coalesce(city_expr(), F.lit("")).alias("city"),
+        raw_product_type_expr().alias("raw_type"),
     ).where(F.col("raw_type").isNotNull() & (F.size("products") > 0))
     folds = spelling_folds(records).select(F.col("raw").alias("raw_type"), F.col("folded").alias("label_text"))
     return base.join(folds, "raw_type")
