@@ -11,8 +11,9 @@ tell which documents may be similar, and the whole sets decide.
 3. The members of a list are paired with one of them; what stays apart after
    that is paired with the other groups of its list. Pairs within a group are
    never formed, as only groups are wanted.
-4. The sketch of each pair's union estimates its similarity, and the pairs left
-   are compared by all their shingles.
+4. The sketch of each pair's union estimates its similarity. Maps of all
+   shingles, far smaller than these, then rule out nearly all pairs that differ
+   too much, and the pairs left are compared by all their shingles.
 """
 
 from __future__ import annotations
@@ -26,13 +27,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm import words as w
-from ledgerline.llm.jaccard_join import id_filter, shingle_sets
+from ledgerline.llm.jaccard_join import bitmap, id_filter, shingle_sets
 from ledgerline.operators.linkage import connected_components
 from ledgerline.workspace import checkpoint_root
 
 _FIRST_BIT = np.uint64(1 << 63)
 #: Bits that a set's shingles flip, one each.
 _FLIPS = 256
+#: As many for the sets of likely pairs, which few bits cannot tell apart if they are large.
+_MANY_FLIPS = 4096
 #: Up to so many pairs, 16 bytes each, are sent to all tasks.
 _MOST_SENT_PAIRS = 500_000
 
@@ -49,12 +52,25 @@ def _ordered(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, pa.Array]
     return (hashes ^ _FIRST_BIT).view(np.int64), begins, binary
 
 
-def _sketches(k: int, size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (id, n, key, sketch, flips) of all texts.
+def _flipped(hashes: np.ndarray, begins: np.ndarray, bits: int) -> pa.ListArray:
+    """For each set so many bits, each shingle having flipped one of them.
 
-    ``flips`` are bits, each shingle having flipped one of them: two sets differ
-    in at least as many shingles as their ``flips`` do in bits.
+    Two sets differ in at least as many shingles as in bits.
     """
+    sets, packed = len(begins) - 1, [np.zeros(0, np.uint8)]
+    for first in range(0, sets, 1024):  # bounds the memory for counts
+        own = begins[first : first + 1025]
+        bit = (hashes[own[0] : own[-1]] % bits) + np.repeat(np.arange(len(own) - 1) * bits, np.diff(own))
+        packed.append(np.packbits((np.bincount(bit, minlength=(len(own) - 1) * bits) & 1).astype(np.uint8)))
+    return w.list_array(np.concatenate(packed).view(np.int64), np.arange(sets + 1) * (bits // 64))
+
+
+def _is_on(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return ((bits[at // 32] >> (at % 32).astype(np.uint32)) & np.uint32(1)).astype(bool)
+
+
+def _sketches(k: int, size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (id, n, key, sketch, flips) of all texts."""
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -63,29 +79,36 @@ def _sketches(k: int, size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterato
                 taken = np.minimum(np.diff(begins), size)
                 ends = np.concatenate([[0], np.cumsum(taken)])
                 at = np.repeat(begins[:-1] - ends[:-1], taken) + np.arange(ends[-1])
-                bit = (hashes % _FLIPS) + np.repeat(np.arange(piece.num_rows) * _FLIPS, np.diff(begins))
-                odd = (np.bincount(bit, minlength=piece.num_rows * _FLIPS) & 1).astype(np.uint8)
-                flips = w.list_array(np.packbits(odd).view(np.int64), np.arange(piece.num_rows + 1) * (_FLIPS // 64))
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("id"), pa.array(np.diff(begins)), keys, w.list_array(hashes[at], ends), flips],
+                    [piece.column("id"), pa.array(np.diff(begins)), keys, w.list_array(hashes[at], ends), _flipped(hashes, begins, _FLIPS)],
                     names=["id", "n", "key", "sketch", "flips"],
                 )
 
     return sketch
 
 
-def _whole_sets(k: int, wanted) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (key, shingles) of the texts whose bit is on in the bitmap."""
+def _sets_again(k: int, wanted, bits: int | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (key, set) of the texts whose bit is on in the bitmap: all shingles, or so many ``bits`` that they flip."""
 
-    def whole(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bit = batch.column("bit").to_numpy()
-            on = (wanted.value[bit // 32] >> (bit % 32).astype(np.uint32)) & np.uint32(1)
-            for piece in w.pieces(batch.filter(pa.array(on.astype(bool))), "text"):
+            on = _is_on(wanted.value, batch.column("bit").to_numpy())
+            for piece in w.pieces(batch.filter(pa.array(on)), "text"):
                 hashes, begins, keys = _ordered(piece.column("text"), k)
-                yield pa.RecordBatch.from_arrays([keys, w.list_array(hashes, begins)], names=["key", "shingles"])
+                found = _flipped(hashes, begins, bits) if bits else w.list_array(hashes, begins)
+                yield pa.RecordBatch.from_arrays([keys, found], names=["key", "set"])
+
+    return read
 
-    return whole
+
+def _with_sets(pairs: DataFrame, texts: DataFrame, k: int, filter_bits: int, bits: int | None = None) -> DataFrame:
+    """Add the two sets of each pair, as ``_sets_again`` reads them, as ``set_a`` and ``set_b``."""
+    ids = pairs.select(F.explode(F.array("first_a", "first_b")).alias("set")).distinct()
+    wanted = texts.sparkSession.sparkContext.broadcast(id_filter(ids, filter_bits))
+    bit = F.pmod(F.xxhash64("id"), F.lit(filter_bits)).alias("bit")
+    sets = texts.select("text", bit).mapInArrow(_sets_again(k, wanted, bits), "key binary, set array<long>")
+    of = lambda name: sets.select(F.col("key").alias(f"key_{name}"), F.col("set").alias(f"set_{name}"))
+    return pairs.join(of("a"), "key_a").join(of("b"), "key_b")
 
 
 def sure_hits(draws: int, share: float, most_missed: float = 1e-15) -> int:
@@ -94,7 +117,23 @@ def sure_hits(draws: int, share: float, most_missed: float = 1e-15) -> int:
     return int(np.searchsorted(np.cumsum(chances), most_missed, side="right"))
 
 
-def inverted_lists(sets: DataFrame, size: int, percent: int) -> DataFrame:
+def sketch_values(sets: DataFrame, wanted: DataFrame, filter_bits: int) -> DataFrame:
+    """Rows (set, n, value) of the sketch values that may be among the wanted ones: all that are, and few others."""
+    on = sets.sparkSession.sparkContext.broadcast(bitmap(wanted.select(F.pmod("value", F.lit(filter_bits)).alias("bit")), filter_bits))
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketch = batch.column("sketch")
+            values = sketch.flatten().to_numpy()
+            kept = _is_on(on.value, values % filter_bits)
+            owner = np.repeat(np.arange(batch.num_rows), sketch.value_lengths().to_numpy())[kept]
+            own = [pa.array(batch.column(c).to_numpy()[owner]) for c in ("set", "n")]
+            yield pa.RecordBatch.from_arrays([*own, pa.array(values[kept])], names=["set", "n", "value"])
+
+    return sets.select("set", "n", "sketch").mapInArrow(keep, "set long, n long, value long")
+
+
+def inverted_lists(sets: DataFrame, size: int, percent: int, filter_bits: int = 1 << 26) -> DataFrame:
     """Rows (value, set, n): under each sketch value, the sets that have it among their rarest.
 
     A similar set shares ``need`` of a set's sketch values. All but need - 1 of
@@ -103,11 +142,11 @@ def inverted_lists(sets: DataFrame, size: int, percent: int) -> DataFrame:
     """
     # A small set's partners are small enough to have whole sketches, so what they share is known exactly.
     need = F.when(F.col("n") * 100 <= size * percent, F.ceil(F.col("n") * percent / 100)).otherwise(sure_hits(size, percent / 100))
-    values = sets.select("set", "n", F.size("sketch").alias("m"), need.alias("need"), F.explode("sketch").alias("value"))
-    shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("many")).where("many > 1").checkpoint()
+    shared = sets.select(F.explode("sketch").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("many")).where("many > 1").checkpoint()
     ranked = (
-        values.join(shared, "value")
-        .groupBy("set", "n", "m", "need")
+        sketch_values(sets, shared, filter_bits)
+        .join(shared, "value")
+        .groupBy("set", "n", need.alias("need"))
         .agg(F.sort_array(F.collect_list(F.struct("many", "value"))).alias("known"))  # at most ``size`` values
         .where(F.size("known") >= F.col("need"))
     )
@@ -122,10 +161,10 @@ def _pairs(left: DataFrame, right: DataFrame, percent: int, also: Column) -> Dat
     return met.select(F.least("set", "other").alias("a"), F.greatest("set", "other").alias("b")).distinct()
 
 
-def _few_flips(percent: int) -> Column:
+def _few_flips(percent: int, n=("n", "other_n"), flips=("flips", "other_flips"), bits: int = _FLIPS) -> Column:
     """Whether the bits in which two sets' ``flips`` differ leave room for their similarity."""
-    both = F.col("n") + F.col("other_n")
-    differ = sum(F.bit_count(F.col("flips")[i].bitwiseXOR(F.col("other_flips")[i])) for i in range(_FLIPS // 64))
+    both = F.col(n[0]) + F.col(n[1])
+    differ = sum(F.bit_count(F.col(flips[0])[i].bitwiseXOR(F.col(flips[1])[i])) for i in range(bits // 64))
     return differ <= both - 2 * F.ceil(both * percent / (100 + percent))
 
 
@@ -138,21 +177,19 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, k: int, size:
     shared = F.size(F.array_intersect("sketch_a", "sketch_b"))
     exact = shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent
     likely = F.when(whole, exact).otherwise(hits >= F.least(F.lit(sure_hits(size, percent / 100)), F.size(union)))
-    pairs = pairs.checkpoint()
-    if pairs.count() <= _MOST_SENT_PAIRS:  # then the sets need no shuffle to meet them
+    pairs, others = pairs.checkpoint(), side("b")
+    if pairs.count() <= _MOST_SENT_PAIRS:  # then only sets that are in pairs need a shuffle
         pairs = F.broadcast(pairs)
-    judged = pairs.join(side("a"), "a").join(side("b"), "b").where(likely)
-    judged = judged.select("a", "b", *(f"{c}_{x}" for c in ("first", "key") for x in "ab"), whole.alias("sure")).checkpoint()
+        others = others.join(F.broadcast(pairs.select("b")), "b", "left_semi")
+    judged = pairs.join(side("a"), "a").join(others, "b").where(likely)
+    judged = judged.select("a", "b", *(f"{c}_{x}" for c in ("first", "key", "n") for x in "ab"), whole.alias("sure")).checkpoint()
 
-    open_pairs = judged.where("not sure")
-    ids = open_pairs.select(F.explode(F.array("first_a", "first_b")).alias("set")).distinct()
-    wanted = texts.sparkSession.sparkContext.broadcast(id_filter(ids, filter_bits))
-    bit = F.pmod(F.xxhash64("id"), F.lit(filter_bits)).alias("bit")
-    full = texts.select("text", bit).mapInArrow(_whole_sets(k, wanted), "key binary, shingles array<long>")
-    of = lambda name: full.select(F.col("key").alias(f"key_{name}"), F.col("shingles").alias(f"set_{name}"))
+    possible = _few_flips(percent, ("n_a", "n_b"), ("set_a", "set_b"), _MANY_FLIPS)
+    mapped = _with_sets(judged.where("not sure"), texts, k, filter_bits, _MANY_FLIPS).where(possible)
+    close = mapped.select(*judged.columns).dropDuplicates(["a", "b"]).checkpoint()
     both = F.size(F.array_intersect("set_a", "set_b"))
     alike = both * 100 >= (F.size("set_a") + F.size("set_b") - both) * percent
-    compared = open_pairs.join(of("a"), "key_a").join(of("b"), "key_b").where(alike)
+    compared = _with_sets(close, texts, k, filter_bits).where(alike)
     return judged.where("sure").select("a", "b").unionByName(compared.select("a", "b")).checkpoint()
 
 
@@ -174,8 +211,8 @@ def near_copies(
     that has it is kept. ``size`` is the number of values in a sketch.
 
     Links are confirmed on whole sets. A similar pair is overlooked with a
-    probability of 1e-15. ``filter_bits`` sizes a bitmap that spares the whole
-    sets of most unlinked documents a shuffle; it changes no result.
+    probability of 1e-15. ``filter_bits`` sizes bitmaps that spare most values and
+    sets without a partner a shuffle; it changes no result.
 
     Null texts and texts without words have no set, are linked with nothing and
     kept. Every row is judged by its own text, also if it repeats an id. A row
@@ -191,7 +228,7 @@ def near_copies(
     sets = equal.withColumn("set", F.monotonically_increasing_id()).checkpoint()
     similar = lambda pairs: _similar(pairs, sets, texts, k, size, percent, filter_bits)
 
-    lists = inverted_lists(sets, size, percent).checkpoint()
+    lists = inverted_lists(sets, size, percent, filter_bits).checkpoint()
     # Another member in each list, so that a set which differs too much from one of its copies meets others.
     leader = F.min(F.struct(F.xxhash64("set", "value"), "set", "n")).alias("leader")
     leaders = lists.groupBy("value").agg(leader, F.count(F.lit(1)).alias("many")).where("many > 1")

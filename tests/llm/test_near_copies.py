@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from ledgerline.llm.near_copies import near_copies, sure_hits
+from ledgerline.llm.near_copies import near_copies, sketch_values, sure_hits
 
 
 def shingles(text, k=4):
@@ -76,3 +76,9 @@ def test_sure_hits():
     assert sure_hits(10, 1.0) == 10
     assert 15 < sure_hits(64, 0.8) < 40
     assert sure_hits(64, 0.8, 1e-3) > sure_hits(64, 0.8)
+
+
+def test_values_of_one_set_stay_where_they_are(spark):
+    sets = spark.createDataFrame([(i, 3, [-7, 1000 + i, -5000 - i]) for i in range(300)], "set long, n long, sketch array<long>")
+    kept = sketch_values(sets, spark.createDataFrame([(-7,)], "value long"), 1 << 20)
+    assert sorted(tuple(r) for r in kept.collect()) == [(i, 3, -7) for i in range(300)]
