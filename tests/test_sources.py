@@ -172,6 +172,27 @@ def test_descriptor_run_lists_failures(spark, landing):
     assert rows.where("config_name = 'csv_ok'").count() == 4
 
 
+def test_descriptors_of_one_table_read_it_once(spark, landing):
+    from ledgerline.plans import landing as jobs
+
+    configs = [
+        ("arrays", "json", '{"path": "json_arrays", "multiline": true}'),
+        ("arrays_default", "json", '{"path": "json_arrays"}'),
+        ("arrays_as_lines", "json", '{"path": "json_arrays", "multiline": false}'),
+        ("xml", "xml", '{"path": "xml"}'),
+        ("xml_export", "xml", '{"path": "xml", "testPath": "export"}'),
+        ("xml_tag", "xml", '{"path": "xml", "rowTag": "Row"}'),
+    ]
+    rows, failures = jobs.scan_from_config(spark, configs, landing)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan json") == 2 and plan.count("FileScan text") == 2
+    got = {name: sorted(map(repr, rows.where(F.col("config_name") == name).drop("config_name").collect())) for name, _, _ in configs}
+    for name, kind, descriptor in configs:
+        alone = scan(spark, parse_descriptor(kind, descriptor), landing).select("Id_Client", "HTT_TVA", "MetaData")
+        assert got[name] == sorted(map(repr, alone.collect()))
+    assert len(got["arrays"]) == 3 and len(got["xml"]) == 2 and failures.count() == 0
+
+
 def test_command_line_run(spark, landing, tmp_path):
     from ledgerline import run
 
