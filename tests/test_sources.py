@@ -253,6 +253,26 @@ def test_large_csv_files_are_split_and_read_alike(spark, tmp_path):
         spark.conf.set(setting, before)
 
 
+def test_tiny_csv_files_share_tasks(spark, tmp_path):
+    """Made-up files: one row each, one without rows, an empty one and one that is not tiny."""
+    for i in range(64):
+        _write(str(tmp_path), f"{i}.csv", f"Id_Client#HTT_TVA\n{i}#\n")
+    _write(str(tmp_path), "header.csv", "Id_Client#MetaData\r\n")
+    _write(str(tmp_path), "empty.csv", "")
+    _write(str(tmp_path), "larger.csv", "Id_Client\n" + "".join(f"{i:0200}\n" for i in range(64, 2064)))
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "4194304")  # a task for each file
+    try:
+        rows = read_csv(spark, str(tmp_path), "#", file_column="file").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert rows[0].__fields__ == ["Id_Client", "HTT_TVA", "MetaData", "file", "task"]
+    assert sorted(int(r.Id_Client) for r in rows) == list(range(2064))
+    assert all(r.HTT_TVA is None and r.MetaData is None for r in rows)
+    assert len({r.task for r in rows if r.file != "larger.csv"}) == 8
+
+
 def test_consistency_across_formats(spark, landing):
     sources = [parse_descriptor("csv", {"path": "csv", "delimiter": "#"}), parse_descriptor("xml", {"path": "xml"})]
     report = contract_report(landing_records(spark, sources, landing), "2023-12-23")
