@@ -193,6 +193,33 @@ def test_descriptors_of_one_table_read_it_once(spark, landing):
     assert len(got["arrays"]) == 3 and len(got["xml"]) == 2 and failures.count() == 0
 
 
+def test_descriptors_of_one_table_share_its_report(spark, landing, tmp_path, monkeypatch):
+    from ledgerline.plans import landing as jobs
+
+    plans = {}
+    write = jobs.write_table
+
+    def planned(df, path, **options):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, path, **options)
+
+    monkeypatch.setattr(jobs, "write_table", planned)
+    configs = [
+        ("xml", "xml", '{"path": "xml"}'),
+        ("xml_export", "xml", '{"path": "xml", "testPath": "export"}'),
+        ("xml_other_export", "xml", '{"path": "xml", "testPath": "other"}'),
+        ("arrays", "json", '{"path": "json_arrays"}'),
+        ("arrays_again", "json", '{"path": "json_arrays", "multiline": true}'),
+    ]
+    report, failures = jobs.config_contract_report(spark, configs, landing, "2023-12-23", str(tmp_path))
+    assert plans["report"].count("FileScan json") == 3 and "FileScan text" not in plans["report"]
+    assert failures.count() == 0
+    for name, kind, descriptor in configs:
+        alone = contract_report(scan(spark, parse_descriptor(kind, descriptor), landing), "2023-12-23").drop("Canal")
+        got = report.where(F.col("config_name") == name).drop("config_name")
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, alone.collect())) != []
+
+
 def test_command_line_run(spark, landing, tmp_path):
     from ledgerline import run
 
